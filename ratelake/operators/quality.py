@@ -116,8 +116,8 @@ def silver_verdict(
     return audit.select(
         *keys,
         (F.size(failing) == 0).alias("passed"),
-        F.element_at(failing, 1)["gate"].alias("failed_gate"),
-        F.element_at(failing, 1)["observed"].alias("failed_observed"),
+        F.try_element_at(failing, F.lit(1))["gate"].alias("failed_gate"),
+        F.try_element_at(failing, F.lit(1))["observed"].alias("failed_observed"),
         F.col("complete_rows").alias("silver_rows"),
     )
 
@@ -238,8 +238,8 @@ def gold_verdict(audit: DataFrame, rules: GoldRules = GoldRules()) -> DataFrame:
     return audit.select(
         "series_id",
         (F.size(failing) == 0).alias("passed"),
-        F.element_at(failing, 1)["gate"].alias("failed_gate"),
-        F.element_at(failing, 1)["observed"].alias("failed_observed"),
+        F.try_element_at(failing, F.lit(1))["gate"].alias("failed_gate"),
+        F.try_element_at(failing, F.lit(1))["observed"].alias("failed_observed"),
         "monthly_rows",
         "annual_rows",
     )
