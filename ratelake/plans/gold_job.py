@@ -53,9 +53,11 @@ def run_gold(
     monthly, annual = spark.read.parquet(m_stage), spark.read.parquet(a_stage)
 
     audit = gold_audit(monthly, annual, rules)
+    v_stage = store.staging("gold_verdict")
+    write_table(gold_verdict(audit, rules), v_stage)
+    verdict = spark.read.parquet(v_stage)
     write_table(gold_quality_report(audit, rules), store.gold_report)
-    write_table(gold_verdict(audit, rules), store.gold_verdict)
-    verdict = spark.read.parquet(store.gold_verdict)
+    write_table(verdict, store.gold_verdict)
 
     passing = verdict.where("passed").select("series_id")
     overwrite_series(monthly.join(passing, "series_id", "left_semi").select(*MONTHLY_COLUMNS), store.gold_monthly, ["data_inicio"])
@@ -73,7 +75,7 @@ def run_gold(
         monthly_rows=int(s["m"] or 0),
         annual_rows=int(s["a"] or 0),
         verdict=verdict,
-        report=spark.read.parquet(store.gold_report),
+        report=gold_quality_report(audit, rules),
     )
     if raise_on_failure and result.failed_series:
         sample = verdict.where("NOT passed").orderBy("series_id").limit(20).collect()

@@ -60,9 +60,13 @@ def run_silver(
     current = spark.read.parquet(stage)
 
     audit = silver_audit(current, rules)
+    # This run's verdict is kept in its own folder, so the result stays
+    # readable after a later run replaces the published report.
+    v_stage = store.staging("silver_verdict")
+    write_table(silver_verdict(audit, rules), v_stage)
+    verdict = spark.read.parquet(v_stage)
     write_table(series_quality_report(audit, rules), store.silver_report)
-    write_table(silver_verdict(audit, rules), store.silver_verdict)
-    verdict = spark.read.parquet(store.silver_verdict)
+    write_table(verdict, store.silver_verdict)
 
     overwrite_series(gated_silver(current, verdict).select(*SILVER_OUTPUT), store.silver, ["data"])
     failing = verdict.where("NOT passed").select("series_id")
@@ -78,7 +82,7 @@ def run_silver(
         failed_series=int(s["bad"] or 0),
         written_rows=int(s["rows"] or 0),
         verdict=verdict,
-        report=spark.read.parquet(store.silver_report),
+        report=series_quality_report(audit, rules),
     )
     if raise_on_failure and result.failed_series:
         sample = verdict.where("NOT passed").orderBy("series_id").limit(20).collect()

@@ -26,12 +26,24 @@ MONTHLY_STREAM_COLUMNS = [
 
 
 def bronze_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Bronze log as a stream, with its schema, one or more files per micro-batch."""
-    return (
-        spark.readStream.schema(BRONZE_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(path)
-    )
+    """Bronze log as a stream, with its schema, one or more files per micro-batch.
+
+    ``path`` is the log's folder, into which loads are appended as new files.
+    A log stored as one Parquet file is streamed from its parent folder,
+    filtered to that file's name.
+    """
+    reader = spark.readStream.schema(BRONZE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_file(spark, path):
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(parent)
+    return reader.parquet(path)
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
 def _batch_path(root: str, batch_id: int) -> str:
