@@ -441,7 +441,7 @@ def layer_output_order(spark, root):
 
     def check(path: str, layer: str, key: str):
         df = spark.read.parquet(path).select(
-            "series_id", F.col(key).cast("string").alias("k"),
+            F.col("series_id").cast("bigint").alias("series_id"), F.col(key).cast("string").alias("k"),
             F.input_file_name().alias("_f"), F.monotonically_increasing_id().alias("_pos"),
         )
         prev = F.lag("k").over(Window.partitionBy("_f").orderBy("_pos"))
