@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -25,13 +26,13 @@ def _trim(x):
     return None if x is None else x.strip()
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc_strip(s: pd.Series) -> pd.Series:
     """Trim surrounding white space (any Unicode space) and compose to NFC."""
     return s.map(_nfc)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def strip_text(s: pd.Series) -> pd.Series:
     """Trim surrounding white space, any Unicode space included."""
     return s.map(_trim)
