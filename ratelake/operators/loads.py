@@ -71,21 +71,39 @@ def restart_duplicate_rows(bronze: DataFrame) -> DataFrame:
     return per_load.withColumn("surplus_rows", F.col("rows") - F.col("records")).where("surplus_rows > 0")
 
 
-def late_loads(bronze: DataFrame, requests: DataFrame, late_after_seconds: int = 86400) -> DataFrame:
+def _time_bucket(ts: str, bucket_seconds: int):
+    return F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000))
+
+
+def late_loads(
+    bronze: DataFrame, requests: DataFrame, late_after_seconds: int = 86400, bucket_seconds: int = 3600
+) -> DataFrame:
     """Delay from request to append per load; flags late and overtaken loads.
 
     A load is overtaken when another load of its series was requested strictly
-    later but appended earlier: the earliest append among later requests,
-    taken over a range frame of the series' loads (one row per load, not per
-    record), is compared with this load's append.
+    later but appended earlier, i.e. when the earliest append among later
+    requests precedes its own.  A hot series can hold millions of loads, so
+    that suffix minimum is not taken over one window per series: loads are
+    split into buckets of request time, each bucket takes the minimum over its
+    own later requests, and the minimum over all later buckets comes from one
+    row per bucket.
     """
     loads = bronze.groupBy("load_id").agg(
         F.first("series_id").alias("series_id"), F.max("loaded_at").alias("loaded_at")
     )
     req = requests.select(F.col("request_id").alias("load_id"), "requested_at")
-    j = loads.join(req, "load_id", "left").withColumn("_req_us", F.unix_micros("requested_at"))
-    later = Window.partitionBy("series_id").orderBy("_req_us").rangeBetween(1, Window.unboundedFollowing)
-    earliest_later_append = F.min(F.when(F.col("_req_us").isNotNull(), F.col("loaded_at"))).over(later)
+    j = (
+        loads.join(req, "load_id", "left")
+        .withColumn("_req_us", F.unix_micros("requested_at"))
+        .withColumn("_b", _time_bucket("requested_at", bucket_seconds))
+    )
+    later_in_bucket = Window.partitionBy("series_id", "_b").orderBy("_req_us").rangeBetween(1, Window.unboundedFollowing)
+    j = j.withColumn("_later_in_bucket", F.min("loaded_at").over(later_in_bucket))
+    per_bucket = j.where(F.col("_b").isNotNull()).groupBy("series_id", "_b").agg(F.min("loaded_at").alias("_first"))
+    later_buckets = Window.partitionBy("series_id").orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
+    per_bucket = per_bucket.select("series_id", "_b", F.min("_first").over(later_buckets).alias("_later_buckets"))
+    j = j.join(per_bucket, ["series_id", "_b"], "left")
+    earliest_later_append = F.least("_later_in_bucket", "_later_buckets")
     delay = F.floor((F.unix_micros("loaded_at") - F.col("_req_us")) / F.lit(1_000_000)).cast("bigint")
     return j.select(
         "load_id",
@@ -133,12 +151,33 @@ def merge_latest_observations(bronze: DataFrame) -> DataFrame:
     )
 
 
-def revised_observations(bronze: DataFrame) -> DataFrame:
-    """Values a later load changed for a date an earlier load delivered."""
-    recs = complete_load_records(bronze)
-    w = Window.partitionBy("series_id", "data").orderBy("loaded_at", "load_id")
+def revised_observations(bronze: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Values a later load changed for a date an earlier load delivered.
+
+    Each load holding a date is compared with the load before it (by
+    ``loaded_at``, then ``load_id``).  A hot series is reloaded so often that
+    the loads of one date would crowd a single window, so they are split into
+    buckets of append time: loads are ordered within their bucket, and the
+    first load of a bucket takes its predecessor from the last load of the
+    previous non-empty bucket, which a partial aggregate gives as one row per
+    bucket.
+    """
+    keys = ["series_id", "data"]
+    recs = complete_load_records(bronze).withColumn("_b", _time_bucket("loaded_at", bucket_seconds))
+    in_bucket = Window.partitionBy(*keys, "_b").orderBy("loaded_at", "load_id")
     prev = recs.withColumns(
-        {"previous_load_id": F.lag("load_id").over(w), "previous_valor": F.lag("valor").over(w)}
+        {"_prev_id": F.lag("load_id").over(in_bucket), "_prev_valor": F.lag("valor").over(in_bucket)}
+    )
+    last = recs.groupBy(*keys, "_b").agg(F.max(F.struct("loaded_at", "load_id", "valor")).alias("_last"))
+    buckets = Window.partitionBy(*keys).orderBy("_b")
+    before = last.select(*keys, "_b", F.lag("_last").over(buckets).alias("_before"))
+    prev = prev.join(before, [*keys, "_b"], "left")
+    first_in_bucket = F.col("_prev_id").isNull()
+    prev = prev.withColumns(
+        {
+            "previous_load_id": F.when(first_in_bucket, F.col("_before.load_id")).otherwise(F.col("_prev_id")),
+            "previous_valor": F.when(first_in_bucket, F.col("_before.valor")).otherwise(F.col("_prev_valor")),
+        }
     )
     changed = prev.where(
         F.col("previous_load_id").isNotNull() & ~F.col("valor").eqNullSafe(F.col("previous_valor"))

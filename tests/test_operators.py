@@ -347,3 +347,18 @@ def test_approx_distinct_dates_within_tolerance(spark):
     rows = [(1, 1, fmt(d), "0.01") for d in days] + [(1, 2, fmt(d), "0.02") for d in days[:300]]
     r = analytics.approx_distinct_dates(bronze(spark, rows)).first()
     assert abs(r["distinct_dates_approx"] - 600) <= 0.05 * 600 and r["raw_rows"] == 900
+
+
+# ----------------------------------------------------------------- hot-series splitting
+
+
+@pytest.mark.parametrize("op", ["revised_observations", "late_loads"])
+def test_time_buckets_do_not_change_results(spark, data_dir, op):
+    from ratelake.sources.tables import RateTables
+
+    t = RateTables(spark, f"{data_dir}/sf0.01")
+    args = (t.bronze,) if op == "revised_observations" else (t.bronze, t.requests)
+    fine = getattr(loads, op)(*args, bucket_seconds=1)
+    whole = getattr(loads, op)(*args, bucket_seconds=10**9)
+    got, want = sorted(map(tuple, fine.collect()), key=str), sorted(map(tuple, whole.collect()), key=str)
+    assert len(want) > 0 and got == want
