@@ -149,21 +149,37 @@ def accepted_records(parsed: DataFrame, audit: DataFrame) -> DataFrame:
     )
 
 
-def request_retry_outcome(requests: DataFrame, responses: DataFrame, bronze: DataFrame) -> DataFrame:
+def request_retry_outcome(
+    requests: DataFrame, responses: DataFrame, bronze: DataFrame, bucket_seconds: int = 86400
+) -> DataFrame:
     """Retry chains of request attempts: attempts used and how each chain ended.
 
     An attempt after the first joins the latest earlier first attempt of the
-    same series and window text.  The window runs over the requests of one
-    series and window, not over records.
+    same series and window text.  A hot series requests the same window again
+    and again, so the requests of one window are split into buckets of request
+    time: each bucket carries its latest first attempt forward, and a request
+    with none earlier in its bucket takes the latest first attempt of the
+    earlier buckets, which comes from one row per bucket.
     """
-    w = (
-        Window.partitionBy("series_id", "date_from", "date_to")
+    keys = ["series_id", "date_from", "date_to"]
+    req = requests.withColumn("_b", F.floor(F.unix_micros("requested_at") / F.lit(bucket_seconds * 1_000_000)))
+    first_attempt = F.when(F.col("attempt") == 1, F.col("request_id"))
+    in_bucket = (
+        Window.partitionBy(*keys, "_b")
         .orderBy("requested_at", "attempt", "request_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    chained = requests.withColumn(
-        "first_request_id", F.last(F.when(F.col("attempt") == 1, F.col("request_id")), ignorenulls=True).over(w)
-    ).where(F.col("first_request_id").isNotNull())
+    req = req.withColumn("_in_bucket", F.last(first_attempt, ignorenulls=True).over(in_bucket))
+    per_bucket = req.groupBy(*keys, "_b").agg(
+        F.max(F.when(F.col("attempt") == 1, F.struct("requested_at", "request_id"))).getField("request_id").alias("_last")
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.select(*keys, "_b", F.last("_last", ignorenulls=True).over(earlier).alias("_earlier"))
+    chained = (
+        req.join(per_bucket, [*keys, "_b"], "left")
+        .withColumn("first_request_id", F.coalesce("_in_bucket", "_earlier"))
+        .where(F.col("first_request_id").isNotNull())
+    )
     chains = chained.groupBy("first_request_id", "series_id", "date_from", "date_to").agg(
         F.count(F.lit(1)).cast("int").alias("attempts"),
         F.max(F.struct("attempt", "requested_at", "request_id")).getField("request_id").alias("final_request_id"),

@@ -362,3 +362,13 @@ def test_time_buckets_do_not_change_results(spark, data_dir, op):
     whole = getattr(loads, op)(*args, bucket_seconds=10**9)
     got, want = sorted(map(tuple, fine.collect()), key=str), sorted(map(tuple, whole.collect()), key=str)
     assert len(want) > 0 and got == want
+
+
+def test_retry_chains_do_not_depend_on_buckets(spark, data_dir):
+    from ratelake.sources.tables import RateTables
+
+    t = RateTables(spark, f"{data_dir}/sf0.01")
+    fine = ingest.request_retry_outcome(t.requests, t.responses, t.bronze, bucket_seconds=1)
+    whole = ingest.request_retry_outcome(t.requests, t.responses, t.bronze, bucket_seconds=10**9)
+    got, want = sorted(map(tuple, fine.collect()), key=str), sorted(map(tuple, whole.collect()), key=str)
+    assert len(want) > 0 and got == want
