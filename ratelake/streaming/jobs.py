@@ -5,7 +5,8 @@ checkpoint folder, so a restarted query resumes where it stopped, neither
 skipping nor repeating input files.  Sinks are written with ``foreachBatch``
 into one folder per micro-batch id, replaced if a batch is replayed, so a
 replay after a failure never duplicates rows.  Readers take, per key, the
-row of the newest batch (a merge-on-read table).
+row of the newest batch (a merge-on-read table), so no stream has to keep
+every record it has seen in its state.
 """
 
 from __future__ import annotations
@@ -64,13 +65,15 @@ def start_typed_records(
 ) -> StreamingQuery:
     """Type and enrich records as they arrive; incomplete ones go to ``quarantine``.
 
-    A restarted append repeats ``(load_id, record_no)``; the stream keeps one.
-    No gate applies and nothing is dropped for lateness.
+    A restarted append repeats ``(load_id, record_no)``: copies inside a
+    micro-batch are dropped there, and copies in different micro-batches are
+    collapsed by the reader, so the stream holds no per-record state however
+    long it runs.  No gate applies and nothing is dropped for lateness.
     """
-    typed = type_records(stream.dropDuplicates(["load_id", "record_no"])).withColumn("_complete", is_complete())
+    typed = type_records(stream).withColumn("_complete", is_complete())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = batch.dropDuplicates(["load_id", "record_no"]).persist()
         add_calendar(batch.where("_complete")).select(*TYPED_COLUMNS).write.mode("overwrite").parquet(
             _batch_path(sink, batch_id)
         )
@@ -83,7 +86,8 @@ def start_typed_records(
 
 
 def read_typed_records(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select(*TYPED_COLUMNS)
+    """Typed records written so far, one per ``(load_id, record_no)``."""
+    return spark.read.parquet(sink).select(*TYPED_COLUMNS).dropDuplicates(["load_id", "record_no"])
 
 
 # ----------------------------------------------------------------- latest values and monthly rates
@@ -97,8 +101,10 @@ def start_latest_values(
     A streaming aggregation keeps, per ``(series_id, data)``, the record of the
     latest load (by ``loaded_at``, then ``load_id``, then ``record_no``) in the
     state store; a late load with an older ``loaded_at`` cannot win.  Each
-    micro-batch writes the keys it changed, then recomputes only the months
-    those keys fall in from the merged table and writes them.
+    micro-batch writes the keys it changed, partitioned by month, then
+    recomputes only the months those keys fall in: the list of touched months
+    is bounded by the calendar, so it prunes the merged table's partitions and
+    a refresh reads those months only, not the whole history.
     """
     t = type_records(stream).where(is_complete())
     latest = t.groupBy("series_id", "data").agg(
@@ -109,16 +115,23 @@ def start_latest_values(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(_batch_path(latest_sink, batch_id))
-        changed = spark.read.parquet(_batch_path(latest_sink, batch_id)).select(
-            "series_id", F.date_format("data", "yyyy-MM").alias("ano_mes")
-        ).distinct()
-        raw = spark.read.schema(LATEST_SCHEMA + ", batch_id bigint").parquet(latest_sink)
-        touched = raw.withColumn("ano_mes", F.date_format("data", "yyyy-MM")).join(
-            changed, ["series_id", "ano_mes"], "left_semi"
+        (
+            batch.withColumns({"ano_mes": F.date_format("data", "yyyy-MM"), "batch_id": F.lit(batch_id)})
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("ano_mes", "batch_id")
+            .parquet(latest_sink)
         )
-        months = monthly_from_latest(_newest(touched.drop("ano_mes"), ["series_id", "data"]))
-        months.write.mode("overwrite").parquet(_batch_path(monthly_sink, batch_id))
+        written = _read_latest_raw(spark, latest_sink).where(F.col("batch_id") == batch_id)
+        changed = written.select("series_id", "ano_mes").distinct()
+        months = [r["ano_mes"] for r in changed.select("ano_mes").distinct().collect()]
+        touched = (
+            _read_latest_raw(spark, latest_sink)
+            .where(F.col("ano_mes").isin(months))
+            .join(changed, ["series_id", "ano_mes"], "left_semi")
+        )
+        monthly = monthly_from_latest(_newest(touched.drop("ano_mes"), ["series_id", "data"]))
+        monthly.write.mode("overwrite").parquet(_batch_path(monthly_sink, batch_id))
 
     return _start(latest, write, checkpoint, available_now, mode="update")
 
@@ -129,10 +142,13 @@ def _newest(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_b.{c}").alias(c) for c in cols])
 
 
+def _read_latest_raw(spark: SparkSession, sink: str) -> DataFrame:
+    return spark.read.schema(LATEST_SCHEMA + ", ano_mes string, batch_id bigint").parquet(sink)
+
+
 def read_latest_values(spark: SparkSession, sink: str) -> DataFrame:
     """The merged latest-value table: the newest batch's row per series and date."""
-    raw = spark.read.schema(LATEST_SCHEMA + ", batch_id bigint").parquet(sink)
-    return _newest(raw, ["series_id", "data"])
+    return _newest(_read_latest_raw(spark, sink).drop("ano_mes"), ["series_id", "data"])
 
 
 def monthly_from_latest(latest: DataFrame) -> DataFrame:
