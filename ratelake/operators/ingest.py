@@ -54,8 +54,12 @@ def expected_row_bounds(requests: DataFrame, rules: IngestRules = IngestRules())
 
 
 def landed_responses(responses: DataFrame) -> DataFrame:
-    """Responses with re-landed identical copies removed, decoded."""
-    return parse_responses(responses.dropDuplicates(["request_id"]))
+    """Responses with re-landed identical copies removed, decoded.
+
+    Re-landed rows are exact copies, so ``distinct`` (a hash aggregate)
+    removes them without sorting the bodies.
+    """
+    return parse_responses(responses.distinct())
 
 
 def _non_empty_observed() -> Column:
@@ -184,9 +188,9 @@ def request_retry_outcome(
         F.count(F.lit(1)).cast("int").alias("attempts"),
         F.max(F.struct("attempt", "requested_at", "request_id")).getField("request_id").alias("final_request_id"),
     )
-    status = responses.dropDuplicates(["request_id"]).select(
+    status = responses.select(
         F.col("request_id").alias("final_request_id"), F.col("http_status").alias("final_status")
-    )
+    ).distinct()
     loaded = bronze.select(F.col("load_id").alias("final_request_id")).distinct().withColumn("loaded", F.lit(True))
     return (
         chains.join(status, "final_request_id", "left")

@@ -16,19 +16,27 @@ from ratelake.operators.typed import silver_clean, type_records
 
 
 def distinct_records(bronze: DataFrame) -> DataFrame:
-    """One row per ``(load_id, record_no)``; restart copies collapse."""
-    return bronze.dropDuplicates(["load_id", "record_no"])
+    """One row per ``(load_id, record_no)``; restart copies collapse.
+
+    Rows repeated by a restarted append are exact copies, so ``distinct``
+    removes them with a hash aggregate, partially on each task, instead of
+    sorting the log to pick one row per key.
+    """
+    return bronze.distinct()
 
 
 def current_loads(bronze: DataFrame) -> DataFrame:
     """``(series_id, load_id, loaded_at)`` of each series' latest load.
 
-    Latest by ``loaded_at``, ties to the greater ``load_id``.  A single
-    aggregation over a struct: each task emits one partial maximum per series,
-    so a series holding a large share of the rows does not skew the shuffle.
+    Latest by ``loaded_at``, ties to the greater ``load_id``.  Records are
+    first reduced to one row per load by a hash aggregate (partial on each
+    task); only that small table is searched for each series' maximum, and
+    partial maxima per task keep a series with a large share of the loads
+    from gathering in one place.
     """
+    per_load = bronze.groupBy("series_id", "load_id").agg(F.max("loaded_at").alias("loaded_at"))
     best = F.max(F.struct("loaded_at", "load_id")).alias("best")
-    return bronze.groupBy("series_id").agg(best).select(
+    return per_load.groupBy("series_id").agg(best).select(
         "series_id", F.col("best.load_id").alias("load_id"), F.col("best.loaded_at").alias("loaded_at")
     )
 
@@ -122,15 +130,17 @@ def complete_load_records(bronze: DataFrame) -> DataFrame:
     """Typed records of all loads with a valid date and a value, one per load and date.
 
     Within a load a repeated date keeps the record with the greatest
-    ``record_no``.  Partial aggregation keeps the shuffle one row per
-    ``(series, load, date)`` per task.
+    ``record_no``.  ``max_by`` keeps fixed-width buffers, so this runs as a
+    hash aggregate, partial on each task: the shuffle carries one row per
+    ``(series, load, date)`` per task.  Restart copies need no separate pass,
+    since a copy has the same ``record_no`` and value.
     """
-    typed = type_records(distinct_records(bronze)).where("data_status = 'valid' AND valor IS NOT NULL")
-    best = F.max(F.struct("record_no", "valor")).alias("best")
-    return typed.groupBy("series_id", "load_id", "data").agg(best, F.max("loaded_at").alias("loaded_at")).select(
-        "series_id", "load_id", "data", F.col("best.valor").alias("valor"),
-        F.col("best.record_no").alias("record_no"), "loaded_at",
-    )
+    typed = type_records(bronze).where("data_status = 'valid' AND valor IS NOT NULL")
+    return typed.groupBy("series_id", "load_id", "data").agg(
+        F.max_by("valor", "record_no").alias("valor"),
+        F.max("record_no").alias("record_no"),
+        F.max("loaded_at").alias("loaded_at"),
+    ).select("series_id", "load_id", "data", "valor", "record_no", "loaded_at")
 
 
 def merge_latest_observations(bronze: DataFrame) -> DataFrame:

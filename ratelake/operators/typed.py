@@ -29,8 +29,12 @@ def require_columns(df: DataFrame, columns=REQUIRED_COLUMNS) -> DataFrame:
 
 
 def type_dates(records: DataFrame) -> DataFrame:
-    """``(load_id, record_no, data_text, data, status)`` per distinct record."""
-    r = records.dropDuplicates(["load_id", "record_no"])
+    """``(load_id, record_no, data_text, data, status)`` per distinct record.
+
+    Rows repeated by a restarted append are exact copies, so a plain
+    ``distinct`` (a hash aggregate) collapses them.
+    """
+    r = records.select("load_id", "record_no", "data").distinct()
     return r.select(
         "load_id",
         "record_no",
@@ -42,7 +46,7 @@ def type_dates(records: DataFrame) -> DataFrame:
 
 def type_values(records: DataFrame) -> DataFrame:
     """``(load_id, record_no, valor_text, valor)`` per distinct record."""
-    r = records.dropDuplicates(["load_id", "record_no"])
+    r = records.select("load_id", "record_no", "valor").distinct()
     return r.select("load_id", "record_no", F.col("valor").alias("valor_text"), parse_rate("valor").alias("valor"))
 
 
