@@ -201,3 +201,81 @@ def approx_distinct_dates(bronze: DataFrame, rsd: float = 0.01) -> DataFrame:
     return bronze.groupBy("series_id").agg(
         F.approx_count_distinct(d, rsd).alias("distinct_dates_approx"), F.count(F.lit(1)).alias("raw_rows")
     )
+
+
+# Rates above this many percent a day are read as annual percentages: no daily
+# interest rate in the catalogue comes near 1 % a day.
+ANNUAL_SCALE_THRESHOLD = 1.0
+
+
+def _squeezed(c: str):
+    """Lower-case text with all white space removed."""
+    return F.regexp_replace(F.lower(F.col(c)), r"\s+", "")
+
+
+def normalise_catalog_labels(catalog: DataFrame) -> DataFrame:
+    """Catalogue labels reduced to comparable values, one row per series.
+
+    ``unit_norm``: 'percent_per_day' for `% a.d.`, `% p.d.` and `percent per
+    day` in any case or spacing, 'percent_per_year' for `% a.a.` and
+    `% p.a.`, 'other' for anything else, null when the unit is missing.
+    ``periodicity_norm``: 'daily' for `D` or `daily` in any case.
+    ``publisher_norm``: trimmed and lower-cased.
+    """
+    unit = _squeezed("unit")
+    unit_norm = (
+        F.when(F.col("unit").isNull(), F.lit(None).cast("string"))
+        .when(unit.isin("%a.d.", "%p.d.", "percentperday"), "percent_per_day")
+        .when(unit.isin("%a.a.", "%p.a.", "percentperyear"), "percent_per_year")
+        .otherwise("other")
+    )
+    per = _squeezed("periodicity")
+    periodicity_norm = F.when(per.isin("d", "daily"), "daily").otherwise(per)
+    return catalog.select(
+        "series_id",
+        "series_code",
+        "unit",
+        unit_norm.alias("unit_norm"),
+        periodicity_norm.alias("periodicity_norm"),
+        F.lower(F.trim("publisher")).alias("publisher_norm"),
+    )
+
+
+def catalog_unit_profile(catalog: DataFrame, latest: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Each catalogue series' normalised labels beside the scale of its observed rates.
+
+    ``latest`` holds one value per series and date (the merged observations).
+    The median comes from ``percentile_approx``, whose memory per series is
+    bounded however many dates a series holds.  ``rate_scale`` is 'annual'
+    when the median exceeds 1 % a day, else 'daily'; ``unit_conflict`` marks
+    series whose catalogue unit says otherwise (an annual series catalogued
+    per day, or the reverse), the usual reason a series fails the daily range
+    gate.  ``constant_zero`` marks series whose every value is 0.
+    """
+    observed = latest.where(~F.isnan("valor") & ~F.col("valor").isin(float("inf"), float("-inf"))).groupBy(
+        "series_id"
+    ).agg(
+        F.count("valor").alias("observations"),
+        F.percentile_approx("valor", 0.5, accuracy).alias("median_rate"),
+        F.min("valor").alias("_min"),
+        F.max("valor").alias("_max"),
+    )
+    scale = F.when(F.col("median_rate") > ANNUAL_SCALE_THRESHOLD, "annual").when(
+        F.col("median_rate").isNotNull(), "daily"
+    )
+    expected = F.when(F.col("unit_norm") == "percent_per_day", "daily").when(
+        F.col("unit_norm") == "percent_per_year", "annual"
+    )
+    return normalise_catalog_labels(catalog).join(observed, "series_id", "left").select(
+        "series_id",
+        "series_code",
+        "unit",
+        "unit_norm",
+        "periodicity_norm",
+        "publisher_norm",
+        F.coalesce("observations", F.lit(0)).alias("observations"),
+        "median_rate",
+        scale.alias("rate_scale"),
+        F.coalesce(expected != scale, F.lit(False)).alias("unit_conflict"),
+        F.coalesce((F.col("_min") == 0) & (F.col("_max") == 0), F.lit(False)).alias("constant_zero"),
+    )

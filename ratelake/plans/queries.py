@@ -345,6 +345,11 @@ def approx_rate_quantiles(spark, root):
     return analytics.approx_rate_quantiles(_latest(spark, root))
 
 
+def catalog_unit_profile(spark, root):
+    """Catalogue labels normalised, beside the observed scale of each series' rates."""
+    return analytics.catalog_unit_profile(_t(spark, root).catalog, _latest(spark, root))
+
+
 def approx_distinct_dates(spark, root):
     return analytics.approx_distinct_dates(_t(spark, root).bronze)
 

@@ -372,3 +372,37 @@ def test_retry_chains_do_not_depend_on_buckets(spark, data_dir):
     whole = ingest.request_retry_outcome(t.requests, t.responses, t.bronze, bucket_seconds=10**9)
     got, want = sorted(map(tuple, fine.collect()), key=str), sorted(map(tuple, whole.collect()), key=str)
     assert len(want) > 0 and got == want
+
+
+# ----------------------------------------------------------------- catalogue profile
+
+CATALOG = "series_id bigint, series_code string, title string, unit string, periodicity string, publisher string"
+
+
+def test_catalog_unit_profile_flags_conflicts(spark):
+    cat = spark.createDataFrame(
+        [
+            (1, "RS.1", "A", " % A.D. ", " D", "Statistics Office"),
+            (2, "RS.2", "B", "%a.d.", "daily", "statistics office"),
+            (3, "RS.3", "C", "% p.a.", "Daily", None),
+            (4, "RS.4", "D", None, "d", "Monetary Dept."),
+            (5, "RS.5", "E", "percent per day", "D", "Monetary Dept."),
+        ],
+        CATALOG,
+    )
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(30)]
+    latest = spark.createDataFrame(
+        [(1, d, 0.03) for d in days] + [(2, d, 11.5) for d in days] + [(3, d, 10.0) for d in days]
+        + [(5, d, 0.0) for d in days],
+        "series_id bigint, data date, valor double",
+    )
+    got = {r["series_id"]: r for r in analytics.catalog_unit_profile(cat, latest).collect()}
+    assert [got[i]["unit_norm"] for i in range(1, 6)] == [
+        "percent_per_day", "percent_per_day", "percent_per_year", None, "percent_per_day"
+    ]
+    assert {got[i]["periodicity_norm"] for i in got} == {"daily"}
+    assert got[1]["publisher_norm"] == got[2]["publisher_norm"] == "statistics office"
+    assert [got[i]["rate_scale"] for i in range(1, 6)] == ["daily", "annual", "annual", None, "daily"]
+    assert [got[i]["unit_conflict"] for i in range(1, 6)] == [False, True, False, False, False]
+    assert [got[i]["constant_zero"] for i in range(1, 6)] == [False, False, False, False, True]
+    assert got[4]["observations"] == 0 and got[1]["observations"] == 30
