@@ -60,8 +60,20 @@ def run_gold(
     write_table(verdict, store.gold_verdict)
 
     passing = verdict.where("passed").select("series_id")
-    overwrite_series(monthly.join(passing, "series_id", "left_semi").select(*MONTHLY_COLUMNS), store.gold_monthly, ["data_inicio"])
-    overwrite_series(annual.join(passing, "series_id", "left_semi").select(*ANNUAL_COLUMNS), store.gold_annual, ["ano"])
+    overwrite_series(
+        monthly.join(passing, "series_id", "left_semi").select(*MONTHLY_COLUMNS),
+        store.gold_monthly,
+        ["data_inicio"],
+        written=passing,
+        staging=store.staging("gold_monthly_rows"),
+    )
+    overwrite_series(
+        annual.join(passing, "series_id", "left_semi").select(*ANNUAL_COLUMNS),
+        store.gold_annual,
+        ["ano"],
+        written=passing,
+        staging=store.staging("gold_annual_rows"),
+    )
 
     s = verdict.agg(
         F.count_if("passed").alias("ok"),

@@ -1,9 +1,11 @@
 """Where layers live and how they are written.
 
-Layer tables are Parquet datasets partitioned by ``series_id``.  A gated
-write replaces only the partitions of the series being written (dynamic
-partition overwrite), so a series that fails a gate keeps its previous output
-untouched while the others are refreshed.
+Layer tables are Parquet datasets partitioned by ``series_bucket``, a hash of
+``series_id`` into a fixed number of buckets: a million series make that many
+buckets of well-sized files, not a million folders of tiny ones.  A gated
+write rewrites only the buckets that hold a written series, carrying over the
+previous rows of every other series in them, so a series that fails a gate
+keeps its previous output exactly while the others are refreshed.
 """
 
 from __future__ import annotations
@@ -13,17 +15,29 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
-SILVER_SCHEMA = "data date, valor double, ano int, mes int, ano_mes string, dia_semana string, series_id bigint"
+SILVER_SCHEMA = (
+    "series_id bigint, data date, valor double, ano int, mes int, ano_mes string, dia_semana string, "
+    "series_bucket int"
+)
 MONTHLY_SCHEMA = (
-    "ano_mes string, media_diaria_mensal double, taxa_acumulada_mensal double, dias_uteis bigint, "
-    "data_inicio date, data_fim date, variacao_mensal_pp double, is_base_month boolean, series_id bigint"
+    "series_id bigint, ano_mes string, media_diaria_mensal double, taxa_acumulada_mensal double, "
+    "dias_uteis bigint, data_inicio date, data_fim date, variacao_mensal_pp double, is_base_month boolean, "
+    "series_bucket int"
 )
 ANNUAL_SCHEMA = (
-    "ano int, media_diaria_anual double, taxa_acumulada_anual double, dias_uteis bigint, series_id bigint"
+    "series_id bigint, ano int, media_diaria_anual double, taxa_acumulada_anual double, dias_uteis bigint, "
+    "series_bucket int"
 )
 
+# Buckets of series_id in a layer table.  A layer holds one row per series and
+# date at most, so buckets stay balanced whatever share of the raw log a
+# series has.
+SERIES_BUCKETS = 64
+
 
 @dataclass(frozen=True)
 class LayerStore:
@@ -107,18 +121,50 @@ def new_run_store(spark: SparkSession, name: str) -> LayerStore:
     return LayerStore(f"{root.rstrip('/')}/ratelake-runs/{name}-{uuid.uuid4().hex[:12]}")
 
 
-def overwrite_series(df: DataFrame, path: str, order: list[str]) -> None:
-    """Replace the partitions of the series in ``df``; other series stay.
+def series_bucket(buckets: int = SERIES_BUCKETS) -> Column:
+    """Bucket of ``series_id`` in a layer table."""
+    return F.pmod(F.xxhash64("series_id"), F.lit(buckets)).cast("int")
+
+
+def overwrite_series(
+    df: DataFrame,
+    path: str,
+    order: list[str],
+    written: DataFrame,
+    staging: str,
+    buckets: int = SERIES_BUCKETS,
+) -> None:
+    """Replace the rows of the ``written`` series by ``df``; every other series keeps its rows.
 
-    Each series is written by one task in ``order`` (a layer's rows per series
-    are bounded by the calendar), giving one sorted file per series.
+    ``written`` lists the series being written (a passing series with no rows
+    replaces its old rows by none).  Only buckets holding a written series are
+    rebuilt: new rows plus the previous rows of the bucket's other series.  The
+    rebuilt buckets are staged first, because a table cannot be overwritten
+    while it is being read, then swapped in with dynamic partition overwrite.
+    Rows are sorted by series and ``order`` inside each bucket.
     """
+    spark = df.sparkSession
+    w = written.select("series_id").distinct().withColumn("series_bucket", series_bucket(buckets))
+    rows = df.withColumn("series_bucket", series_bucket(buckets))
+    try:
+        old = spark.read.parquet(path)
+    except AnalysisException:
+        old = None
+    if old is not None:
+        carry = (
+            old.join(w.select("series_bucket").distinct(), "series_bucket", "left_semi")
+            .join(w.select("series_id"), "series_id", "left_anti")
+            .select(*rows.columns)
+        )
+        rows = rows.unionByName(carry)
+    rows.write.mode("overwrite").parquet(staging)
     (
-        df.repartition("series_id")
-        .sortWithinPartitions("series_id", *order)
+        spark.read.parquet(staging)
+        .repartition("series_bucket")
+        .sortWithinPartitions("series_bucket", "series_id", *order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("series_id")
+        .partitionBy("series_bucket")
         .parquet(path)
     )
 

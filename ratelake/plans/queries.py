@@ -449,7 +449,7 @@ def layer_output_order(spark, root):
             F.col("series_id").cast("bigint").alias("series_id"), F.col(key).cast("string").alias("k"),
             F.input_file_name().alias("_f"), F.monotonically_increasing_id().alias("_pos"),
         )
-        prev = F.lag("k").over(Window.partitionBy("_f").orderBy("_pos"))
+        prev = F.lag("k").over(Window.partitionBy("_f", "series_id").orderBy("_pos"))
         return df.withColumn("_bad", F.coalesce(F.col("k") < prev, F.lit(False))).groupBy("series_id").agg(
             F.count(F.lit(1)).alias("rows"), (F.count_if("_bad") == 0).alias("in_order")
         ).select(F.lit(layer).alias("layer"), "series_id", "rows", "in_order")

@@ -68,7 +68,13 @@ def run_silver(
     write_table(series_quality_report(audit, rules), store.silver_report)
     write_table(verdict, store.silver_verdict)
 
-    overwrite_series(gated_silver(current, verdict).select(*SILVER_OUTPUT), store.silver, ["data"])
+    overwrite_series(
+        gated_silver(current, verdict).select(*SILVER_OUTPUT),
+        store.silver,
+        ["data"],
+        written=verdict.where("passed"),
+        staging=store.staging("silver_rows"),
+    )
     failing = verdict.where("NOT passed").select("series_id")
     write_table(unparseable_values(current.join(failing, "series_id", "left_semi")), store.silver_rejects)
 

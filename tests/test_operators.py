@@ -406,3 +406,22 @@ def test_catalog_unit_profile_flags_conflicts(spark):
     assert [got[i]["unit_conflict"] for i in range(1, 6)] == [False, True, False, False, False]
     assert [got[i]["constant_zero"] for i in range(1, 6)] == [False, False, False, False, True]
     assert got[4]["observations"] == 0 and got[1]["observations"] == 30
+
+
+def test_series_absent_from_a_run_keeps_its_rows_in_a_shared_bucket(spark):
+    import os
+
+    from ratelake.plans.layers import SERIES_BUCKETS
+
+    store = new_run_store(spark, "test-buckets")
+    many = [row for sid in range(1, 200) for row in good_load(sid, sid)]
+    run_silver(spark, bronze(spark, many), store)
+    before = read_silver(spark, store).groupBy("series_id").count().collect()
+    assert len(before) == 199
+    # A later run sees only series 1; every other series shares buckets with it or not, and keeps its rows.
+    run_silver(spark, bronze(spark, good_load(1, 500, "0.02")), store)
+    after = read_silver(spark, store)
+    assert sorted(map(tuple, after.groupBy("series_id").count().collect())) == sorted(map(tuple, before))
+    assert after.where("series_id = 1").agg(F.max("valor")).first()[0] == pytest.approx(0.02)
+    folders = [d for d in os.listdir(store.silver.replace("file:", "")) if d.startswith("series_bucket=")]
+    assert 0 < len(folders) <= SERIES_BUCKETS
