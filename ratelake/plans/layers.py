@@ -140,7 +140,8 @@ def overwrite_series(
     replaces its old rows by none).  Only buckets holding a written series are
     rebuilt: new rows plus the previous rows of the bucket's other series.  The
     rebuilt buckets are staged first, because a table cannot be overwritten
-    while it is being read, then swapped in with dynamic partition overwrite.
+    while it is being read, then swapped in with dynamic partition overwrite;
+    the first write of a table goes straight to it.
     Rows are sorted by series and ``order`` inside each bucket.
     """
     spark = df.sparkSession
@@ -156,11 +157,11 @@ def overwrite_series(
             .join(w.select("series_id"), "series_id", "left_anti")
             .select(*rows.columns)
         )
-        rows = rows.unionByName(carry)
-    rows.write.mode("overwrite").parquet(staging)
+        rows.unionByName(carry).write.mode("overwrite").parquet(staging)
+        rows = spark.read.parquet(staging)
+    # A table written for the first time has nothing to carry and is not being read: no staging.
     (
-        spark.read.parquet(staging)
-        .repartition("series_bucket")
+        rows.repartition("series_bucket")
         .sortWithinPartitions("series_bucket", "series_id", *order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
