@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelake.operators.quality import silver_audit, silver_verdict
-from ratelake.operators.typed import silver_clean, type_records
+from ratelake.operators.typed import REQUIRED_COLUMNS, silver_clean, type_records
 
 
 def distinct_records(bronze: DataFrame) -> DataFrame:
@@ -105,10 +105,13 @@ def late_loads(
         .withColumn("_req_us", F.unix_micros("requested_at"))
         .withColumn("_b", _time_bucket("requested_at", bucket_seconds))
     )
-    later_in_bucket = Window.partitionBy("series_id", "_b").orderBy("_req_us").rangeBetween(1, Window.unboundedFollowing)
-    j = j.withColumn("_later_in_bucket", F.min("loaded_at").over(later_in_bucket))
+    # Latest first, so that each frame grows by its new rows only.
+    requested = j.where(F.col("_b").isNotNull()).withColumn("_back", -F.col("_req_us"))
+    later_in_bucket = Window.partitionBy("series_id", "_b").orderBy("_back").rangeBetween(Window.unboundedPreceding, -1)
+    requested = requested.withColumn("_later_in_bucket", F.min("loaded_at").over(later_in_bucket)).drop("_back")
+    j = requested.unionByName(j.where(F.col("_b").isNull()), allowMissingColumns=True)
     per_bucket = j.where(F.col("_b").isNotNull()).groupBy("series_id", "_b").agg(F.min("loaded_at").alias("_first"))
-    later_buckets = Window.partitionBy("series_id").orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
+    later_buckets = Window.partitionBy("series_id").orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.select("series_id", "_b", F.min("_first").over(later_buckets).alias("_later_buckets"))
     j = j.join(per_bucket, ["series_id", "_b"], "left")
     earliest_later_append = F.least("_later_in_bucket", "_later_buckets")
@@ -232,3 +235,35 @@ def last_good_silver(bronze: DataFrame) -> DataFrame:
     return silver_clean(good).select(
         "series_id", "load_id", "data", "valor", "ano", "mes", "ano_mes", "dia_semana"
     )
+
+
+def _required_columns_report(current: DataFrame, source: str) -> DataFrame:
+    """One row per series from its current load and the required columns that it has (``present``)."""
+    missing = F.filter(F.array(*map(F.lit, REQUIRED_COLUMNS)), lambda c: ~F.array_contains("present", c))
+    return current.withColumn("missing", missing).select(
+        F.lit(source).alias("source"),
+        "series_id",
+        "load_id",
+        F.lit("required_columns").alias("gate"),
+        "missing",
+        F.size("missing").cast("double").alias("observed"),
+        (F.size("missing") == 0).alias("passed"),
+    )
+
+
+def gate_required_columns(bronze: DataFrame, source: str) -> DataFrame:
+    """Judge the columns of a stored log, before any value is typed; the same for each of its series."""
+    present = F.array(*[F.lit(c) for c in bronze.columns]).alias("present")
+    return _required_columns_report(current_loads(bronze).select("series_id", "load_id", present), source)
+
+
+def gate_stored_fields(records: DataFrame, source: str) -> DataFrame:
+    """Judge loads whose records are stored with the ``fields`` they came with.
+
+    A column exists if any record of the load has a field of exactly that name, whatever its value.
+    """
+    names = [F.max(F.coalesce(F.array_contains("fields.name", c), F.lit(False))).alias(c) for c in REQUIRED_COLUMNS]
+    per_load = records.groupBy("series_id", "load_id").agg(*names)
+    present = F.array_compact(F.array(*[F.when(F.col(c), F.lit(c)) for c in REQUIRED_COLUMNS])).alias("present")
+    current = current_loads(records).select("series_id", "load_id")
+    return _required_columns_report(per_load.join(current, ["series_id", "load_id"]).select("series_id", "load_id", present), source)

@@ -11,13 +11,11 @@ keeps its previous output exactly while the others are refreshed.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 SILVER_SCHEMA = (
     "series_id bigint, data date, valor double, ano int, mes int, ano_mes string, dia_semana string, "
@@ -100,16 +98,13 @@ class LayerStore:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Only when the session names none (a local session, as in tests) is a
-    private temporary folder created and registered.
+    A session without one is refused: executors do not see each other's disks.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
-        d = tempfile.mkdtemp(prefix="ratelake-")
-        spark.sparkContext.setCheckpointDir(d)
-        spark.conf.set("spark.checkpoint.dir", d)
+        raise ValueError("start the session with spark.checkpoint.dir set to a folder that all executors share")
     return d
 
 
@@ -147,11 +142,8 @@ def overwrite_series(
     spark = df.sparkSession
     w = written.select("series_id").distinct().withColumn("series_bucket", series_bucket(buckets))
     rows = df.withColumn("series_bucket", series_bucket(buckets))
-    try:
+    if table_exists(spark, path):
         old = spark.read.parquet(path)
-    except AnalysisException:
-        old = None
-    if old is not None:
         carry = (
             old.join(w.select("series_bucket").distinct(), "series_bucket", "left_semi")
             .join(w.select("series_id"), "series_id", "left_anti")
@@ -161,7 +153,8 @@ def overwrite_series(
         rows = spark.read.parquet(staging)
     # A table written for the first time has nothing to carry and is not being read: no staging.
     (
-        rows.repartition("series_bucket")
+        # By range: a bucket may spread over several tasks, a series never does.
+        rows.repartitionByRange("series_bucket", "series_id")
         .sortWithinPartitions("series_bucket", "series_id", *order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -170,6 +163,13 @@ def overwrite_series(
     )
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Has a table been written to ``path``?  Errors other than a missing or empty folder are raised."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(folder) and any(not s.getPath().getName().startswith(("_", ".")) for s in files.listStatus(folder))
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a whole table (reports, staging and append-only logs)."""
     df.write.mode(mode).parquet(path)

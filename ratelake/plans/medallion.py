@@ -44,16 +44,22 @@ def run_medallion(
     ingest_rules: IngestRules = IngestRules(),
     silver_rules: SilverRules = SilverRules(),
     gold_rules: GoldRules = GoldRules(),
+    raise_on_failure: bool = False,
 ) -> RunResult:
-    """Run all layers.  ``requests`` carries the run's windows; ``bronze_log`` the loads so far."""
+    """Run all layers.  ``requests`` carries the run's windows; ``bronze_log`` the loads so far.
+
+    Running it again on one store changes nothing.  With ``raise_on_failure`` a layer that rejects a series
+    stops the run with an error, after that layer is written.
+    """
     cols = [c.split()[0] for c in BRONZE_SCHEMA.split(", ")]
     run_ingest(spark, requests, responses, store, existing_bronze=bronze_log, loaded_at=loaded_at, rules=ingest_rules)
-    bronze = bronze_log.select(*cols).unionByName(read_bronze(spark, store).select(*cols))
+    # The outside log may already hold what an earlier run of this store appended.
+    bronze = bronze_log.select(*cols).unionByName(read_bronze(spark, store).select(*cols)).distinct()
 
-    silver = run_silver(spark, bronze, store, silver_rules)
+    silver = run_silver(spark, bronze, store, silver_rules, raise_on_failure)
     passed = silver.verdict.where("passed").select("series_id")
     silver_rows = read_silver(spark, store).join(passed, "series_id", "left_semi")
-    gold = run_gold(spark, silver_rows, store, gold_rules)
+    gold = run_gold(spark, silver_rows, store, gold_rules, raise_on_failure)
 
     sv = silver.verdict.select(
         "series_id",

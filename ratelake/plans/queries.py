@@ -21,7 +21,7 @@ from ratelake.plans.silver_job import SILVER_OUTPUT, gated_silver, read_silver,
 from ratelake.sources.tables import RateTables
 
 # Base location of the statistics service; {series} is the series number.
-DEFAULT_BASE_URL = "https://api.example-statistics.org/dados/serie/bcdata.sgs.{series}/dados"
+DEFAULT_BASE_URL = "https://api.example.org/series/{series}/values"
 
 # Fixed load time of appended loads in the chained run, so reruns give the same layers.
 RUN_LOADED_AT = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
@@ -249,18 +249,10 @@ def weekend_observations(spark, root):
 
 
 def gate_required_columns(spark, root):
-    """Per series of the current loads: are the date and value columns present?
-
-    The check itself is on the stored schema and raises before typing when a
-    column is missing; this report states it per series for the layer log.
-    """
-    cur = _current(spark, root)
-    present = [c in cur.columns for c in typed.REQUIRED_COLUMNS]
-    return cur.select("series_id").distinct().select(
-        "series_id",
-        F.lit("required_columns").alias("gate"),
-        F.lit(float(present.count(False))).alias("observed"),
-        F.lit(all(present)).alias("passed"),
+    """Per series of both Bronze feeds: does its current load have the date and value columns?"""
+    t = _t(spark, root)
+    return loads.gate_required_columns(t.bronze, "bronze_observations").unionByName(
+        loads.gate_stored_fields(t.records, "bronze_records")
     )
 
 

@@ -14,11 +14,12 @@ BRONZE_SCHEMA = (
 
 @dataclass
 class RateTables:
-    """The four tables of a landing zone, each ``<root>/<name>.parquet``.
+    """The tables of a landing zone, each ``<root>/<name>.parquet``.
 
     ``rate_series`` is the series catalogue, ``fetch_requests`` the request log,
     ``fetch_responses`` the raw responses not loaded yet and
-    ``bronze_observations`` the append-only log of loaded records.
+    ``bronze_observations`` the append-only log of loaded records, and
+    ``bronze_records`` that of a second feed, stored with the fields it came with.
     """
 
     spark: SparkSession
@@ -43,6 +44,10 @@ class RateTables:
     def bronze(self) -> DataFrame:
         return self.table("bronze_observations")
 
+    @property
+    def records(self) -> DataFrame:
+        return self.table("bronze_records")
+
 
 def read_layer(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a stored table; a missing path raises ``FileNotFoundError``."""

@@ -3,7 +3,7 @@ WITH recs AS (
     SELECT DISTINCT series_id, load_id, record_no, data, valor, loaded_at FROM bronze_observations
 )
 SELECT request_id,
-       replace('https://api.example-statistics.org/dados/serie/bcdata.sgs.{series}/dados', '{series}',
+       replace('https://api.example.org/series/{series}/values', '{series}',
                CAST(series_id AS VARCHAR))
        || '?formato=json&dataInicial=' || date_from || '&dataFinal=' || date_to AS url
 FROM fetch_requests
