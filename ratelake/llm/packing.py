@@ -7,15 +7,17 @@ counted as one pattern. Pieces then find their places by their rank among the pi
 
 from __future__ import annotations
 
+import base64
 import math
 import os
 import re
 import zlib
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +31,20 @@ END_ID = 1
 SPARE = (0.0, 0.0005, 0.001, 0.002, 0.005, 0.01, 0.02, 0.05)
 #: Distinct words whose ids a Python worker remembers.
 REMEMBERED = 400_000
-#: The tokenizer never joins text across a single space between two visible characters.
+#: How the byte-level vocabulary's tokenizer splits a text before it merges bytes.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_TWO_SPACES = re.compile(r"\s\s")
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 
 
+def cut_at_spaces(text: str) -> list[str]:
+    """Parts of ``text`` that are tokenized on their own: it is cut before each single space between visible characters."""
+    if _TWO_SPACES.search(text):
+        return _CUT.split(text)
+    first, *rest = text.split(" ")
+    return [first, *(" " + part for part in rest)]
+
+
 def packing_plan(histogram: dict[int, int], room: int = SEQUENCE) -> list[tuple[int, int, int, int, int]]:
     """Places for pieces: ``(length, first rank, end rank, first sequence, offset)``.
 
@@ -72,26 +84,27 @@ def _shortest_first(histogram: dict[int, int], opened: int, room: int) -> list[t
     return [pack for fill in sorted(packs) if fill for pack in packs[fill]]
 
 
-def _pieces(tokenizer: str, room: int):
+def _pieces(ranks: bytes, room: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        encoder = Tokenizer.from_str(tokenizer)
-        encoder.encode_special_tokens = True
+        lines = (line.split() for line in ranks.splitlines())
+        encoder = tiktoken.Encoding(
+            "byte-level", pat_str=WORD_PATTERN, mergeable_ranks={base64.b64decode(w): int(r) for w, r in lines}, special_tokens={}
+        )
         known: dict[str, bytes] = {}
         end = END_ID.to_bytes(4, "little")
+
+        def ids_of(parts: list[str]) -> bytes:
+            for part in set(parts).difference(known):
+                known[part] = array("I", encoder.encode_ordinary(part)).tobytes()
+            return b"".join(map(known.__getitem__, parts))
+
         for whole in batches:
             for batch in text_slices(whole):
-                cut = [_CUT.split(t) if t else [] for t in batch.column("text").to_pylist()]
                 if len(known) > REMEMBERED:
                     known.clear()
-                new = list({w for words in cut for w in words if w not in known})
-                for word, got in zip(new, encoder.encode_batch_fast(new, add_special_tokens=False)):
-                    known[word] = np.array(got.ids, "<u4").tobytes()
                 rows = []
-                for doc, words in zip(batch.column("doc_id").to_pylist(), cut):
-                    ids = b"".join(map(known.__getitem__, words)) + end
+                for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                    ids = ids_of(cut_at_spaces(text or "")) + end
                     for at in range(0, len(ids), 4 * room):
                         piece = ids[at : at + 4 * room]
                         rows.append((doc, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
@@ -103,10 +116,11 @@ def _pieces(tokenizer: str, room: int):
     return run
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, room: int = SEQUENCE, scratch: Scratch | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks_file: str, room: int = SEQUENCE, scratch: Scratch | None = None) -> DataFrame:
     """Place the tokens of every row of ``docs`` (``doc_id``, ``text``) in sequences of at most ``room`` ids.
 
-    A document's ids are those of its text and one ``END_ID``; a null text counts as empty. Returns per piece
+    ``ranks_file`` lists the vocabulary of a byte-level tokenizer, a token in base 64 and its id on each line. A
+    document's ids are those of its text and one ``END_ID``; a null text counts as empty. Returns per piece
     ``doc_id``, ``start`` (ids of the document before it), ``length``, ``ids_crc32`` (of the ids as little-endian
     unsigned 32-bit numbers), ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence, gapless from 0.
     Repeated rows are packed as documents of their own.
@@ -115,11 +129,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, room: int = SEQUENCE, s
     """
     spark = docs.sparkSession
     scratch = scratch or Scratch(spark)
-    with open(tokenizer_file, encoding="utf-8") as file:
-        tokenizer = file.read()
+    with open(ranks_file, "rb") as file:
+        ranks = file.read()
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     pieces = scratch.write(
-        docs.mapInArrow(_pieces(tokenizer, room), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"),
+        docs.mapInArrow(_pieces(ranks, room), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"),
         "pieces",
     )
     histogram = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
@@ -141,4 +155,4 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, room: int = SEQUENCE, s
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document in packed sequences, tokenized by the byte-level vocabulary in ``TOKENIZER_DIR``."""
-    return pack_documents(read_documents(spark, root), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pack_documents(read_documents(spark, root), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
