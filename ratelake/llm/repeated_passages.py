@@ -171,24 +171,19 @@ def remove_repeated_passages(docs: DataFrame, scratch: Scratch | None = None) ->
     index = np.zeros((2, segments, 1 << (SEGMENT_BITS - 3)), np.uint8)
     for row in filled.toLocalIterator():
         index[0, row.segment], index[1, row.segment] = (np.frombuffer(b, np.uint8) for b in (row.once, row.twice))
-    runs = scratch.write(
-        docs.mapInArrow(
-            _probe(spark.sparkContext.broadcast(index), segments), "doc_id long, start int, run long, again boolean"
-        ),
-        "runs",
+    # Probed twice, which costs less than keeping all runs.
+    runs = docs.mapInArrow(
+        _probe(spark.sparkContext.broadcast(index), segments), "doc_id long, start int, run long, again boolean"
     )
-    # A run that repeats within its document is removed there in any case; the others meet those of other documents.
-    single = runs.where("not again")
-    first = single.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
-    later = single.join(first, "run").where("doc_id > first_id").select("doc_id", "start")
+    first = runs.where("not again").groupBy("run").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     repeats = scratch.write(
-        later.union(runs.where("again").select("doc_id", "start"))
+        runs.join(first.where("first_id < last_id"), "run", "left")
+        .where("again or doc_id > first_id")
         .groupBy("doc_id")
         .agg(F.collect_list("start").alias("starts"))
         .mapInArrow(_merge_runs, "repeat_id long, repeats binary"),
         "repeats",
     )
-    scratch.drop("runs")
     size = repeats.agg(F.sum(F.length("repeats") + 40)).first()[0] or 0
     return (
         docs.select("doc_id", F.col("text").cast("binary").alias("text"))
