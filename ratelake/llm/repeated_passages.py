@@ -176,8 +176,10 @@ def remove_repeated_passages(docs: DataFrame, scratch: Scratch | None = None) ->
         _probe(spark.sparkContext.broadcast(index), segments), "doc_id long, start int, run long, again boolean"
     )
     first = runs.where("not again").groupBy("run").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    # Runs that repeat within their document are removed in any case; a key of their own spreads them over all tasks.
+    spread = F.when(F.col("again"), F.xxhash64("doc_id", "start")).otherwise(F.col("run"))
     repeats = scratch.write(
-        runs.join(first.where("first_id < last_id"), "run", "left")
+        runs.withColumn("run", spread).join(first.where("first_id < last_id"), "run", "left")
         .where("again or doc_id > first_id")
         .groupBy("doc_id")
         .agg(F.collect_list("start").alias("starts"))
