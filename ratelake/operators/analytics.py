@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelake.functions.dates import day_first_date, weekday_count, weekday_label
-from ratelake.functions.rates import compound_from_product, growth_factor
+from ratelake.functions.rates import compound_from_product, compound_rate, growth_factor
+from ratelake.functions.values import parse_rate
 from ratelake.functions.text import nfc_strip, strip_text
 
 
@@ -68,6 +69,52 @@ def window_compound_rate(silver: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def constant_rate_periods(silver: DataFrame) -> DataFrame:
+    """Longest runs of observed dates with one rate, and the step from the run before.
+
+    Days without an observation don't end a run.  Windows see one row per series and date.
+    """
+    by_date = Window.partitionBy("series_id").orderBy("data")
+    changed = F.coalesce(F.col("valor") != F.lag("valor").over(by_date), F.lit(True))
+    runs = silver.withColumn("_changed", changed).withColumn("_run", F.count_if("_changed").over(by_date))
+    periods = runs.groupBy("series_id", "_run").agg(
+        F.min("data").alias("data_inicio"),
+        F.max("data").alias("data_fim"),
+        F.min("valor").alias("valor"),
+        F.count("valor").alias("dias_uteis"),
+        compound_rate("valor").alias("taxa_acumulada"),
+    )
+    step = F.col("valor") - F.lag("valor").over(Window.partitionBy("series_id").orderBy("_run"))
+    return periods.withColumn("variacao_pp", step).drop("_run")
+
+
+def refetch_plan(latest: DataFrame) -> DataFrame:
+    """Date windows of the business days that each series lacks between its first and last observation.
+
+    A business day is a weekday on which some series has an observation; other weekdays are holidays.  Business
+    days are numbered, so a hole is a jump in the numbers of a series' own days, and no missing day is generated.
+    The numbering sorts one row per calendar date, however many series there are.
+    """
+    business = F.weekday("data") < 5
+    days = latest.select("data").distinct().withColumn("no", F.count_if(business).over(Window.orderBy("data")))
+    series = Window.partitionBy("series_id")
+    # On a weekend only the first and last observation matter: holes begin after the one and end before the other.
+    held = (
+        latest.join(days, "data")
+        .withColumns({"first": F.min("data").over(series), "last": F.max("data").over(series)})
+        .where(business | F.col("data").isin(F.col("first"), F.col("last")))
+        .withColumn("after", F.lag("no").over(series.orderBy("data")) + 1)
+        .withColumn("before", F.when(business, F.col("no") - 1).otherwise(F.col("no")))
+        .where("before >= after")
+    )
+    numbered = days.where(business)
+    start = numbered.select(F.col("no").alias("after"), F.date_format("data", "dd/MM/yyyy").alias("date_from"))
+    end = numbered.select(F.col("no").alias("before"), F.date_format("data", "dd/MM/yyyy").alias("date_to"))
+    return held.join(start, "after").join(end, "before").select(
+        "series_id", "date_from", "date_to", (F.col("before") - F.col("after") + 1).alias("missing_days")
+    )
+
+
 def _month_index(ano_mes: str = "ano_mes"):
     return F.substring(ano_mes, 1, 4).cast("int") * 12 + F.substring(ano_mes, 6, 2).cast("int") - 1
 
@@ -213,6 +260,19 @@ def _squeezed(c: str):
     return F.regexp_replace(F.lower(F.col(c)), r"\s+", "")
 
 
+def annual_as_daily(bronze: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Bronze records of the series quoted in percent per year, with daily rates in place of the annual ones.
+
+    A year has 252 business days.  Below -100 % a year there is no daily rate; such a value becomes -100, which no
+    gate accepts.  Text that is no number stays as it is.
+    """
+    annual = catalog.where(_squeezed("unit").isin("%a.a.", "%p.a.")).select("series_id")
+    growth = growth_factor(parse_rate("valor"))
+    yearly = F.when(growth < 0, 0.0).otherwise(growth)
+    daily = (F.pow(yearly, F.lit(1 / 252)) - 1) * 100
+    return bronze.join(annual, "series_id", "left_semi").withColumn("valor", F.coalesce(daily.cast("string"), "valor"))
+
+
 def normalise_catalog_labels(catalog: DataFrame) -> DataFrame:
     """Catalogue labels reduced to comparable values, one row per series.
 

@@ -144,13 +144,13 @@ def source_json_records(parsed: DataFrame) -> DataFrame:
     return payload_records(parsed.where("is_success")).select("request_id", "record_no", "data", "valor", "has_valor")
 
 
-def accepted_records(parsed: DataFrame, audit: DataFrame) -> DataFrame:
-    """Bronze rows of accepted responses: ``(series_id, load_id, record_no, data, valor, fetched_at)``."""
-    ok = audit.where(F.col("outcome") == "accepted").select("request_id", "series_id")
-    recs = payload_records(parsed.join(ok, "request_id", "left_semi"))
-    return recs.join(ok, "request_id").select(
-        "series_id", F.col("request_id").alias("load_id"), "record_no", "data", "valor", "fetched_at"
-    )
+def accepted_records(parsed: DataFrame, loads: DataFrame) -> DataFrame:
+    """Bronze rows of the responses listed in ``loads`` (``series_id``, ``load_id``, ``loaded_at``).
+
+    Whole responses are joined, before they are expanded to records.
+    """
+    bodies = parsed.join(loads.withColumnRenamed("load_id", "request_id"), "request_id")
+    return payload_records(bodies).withColumnRenamed("request_id", "load_id")
 
 
 def request_retry_outcome(

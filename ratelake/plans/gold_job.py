@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ratelake.errors import QualityGateError
 from ratelake.operators.quality import gold_audit, gold_quality_report, gold_verdict
 from ratelake.operators.rollups import ANNUAL_COLUMNS, MONTHLY_COLUMNS, annual_rollup, gold_rows, monthly_rollup
-from ratelake.plans.layers import ANNUAL_SCHEMA, MONTHLY_SCHEMA, LayerStore, overwrite_series, write_table
+from ratelake.plans.layers import ANNUAL_SCHEMA, MONTHLY_SCHEMA, LayerStore, Staging, overwrite_series, write_table
 from ratelake.spec import GoldRules
 
 
@@ -47,15 +47,14 @@ def run_gold(
     raise_on_failure: bool = False,
 ) -> GoldResult:
     """Run the Gold layer over ``silver`` (the rows of series that passed Silver)."""
-    m_stage, a_stage = store.staging("gold_monthly"), store.staging("gold_annual")
-    write_table(monthly_rollup(silver), m_stage)
-    write_table(annual_rollup(silver), a_stage)
-    monthly, annual = spark.read.parquet(m_stage), spark.read.parquet(a_stage)
-
-    audit = gold_audit(monthly, annual, rules)
-    v_stage = store.staging("gold_verdict")
-    write_table(gold_verdict(audit, rules), v_stage)
-    verdict = spark.read.parquet(v_stage)
+    staging = Staging(spark, store)
+    monthly = staging.write(monthly_rollup(silver), "gold_monthly")
+    annual = staging.write(annual_rollup(silver), "gold_annual")
+
+    audited = store.staging("gold_audit")
+    write_table(gold_audit(monthly, annual, rules), audited)
+    audit = spark.read.parquet(audited)
+    verdict = gold_verdict(audit, rules)
     write_table(gold_quality_report(audit, rules), store.gold_report)
     write_table(verdict, store.gold_verdict)
 
@@ -65,15 +64,16 @@ def run_gold(
         store.gold_monthly,
         ["data_inicio"],
         written=passing,
-        staging=store.staging("gold_monthly_rows"),
+        staging=staging,
     )
     overwrite_series(
         annual.join(passing, "series_id", "left_semi").select(*ANNUAL_COLUMNS),
         store.gold_annual,
         ["ano"],
         written=passing,
-        staging=store.staging("gold_annual_rows"),
+        staging=staging,
     )
+    staging.clear()
 
     s = verdict.agg(
         F.count_if("passed").alias("ok"),

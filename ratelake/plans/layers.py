@@ -50,6 +50,10 @@ class LayerStore:
     def bronze(self) -> str:
         return self.path("bronze/observations")
 
+    @property
+    def landed(self) -> str:
+        return self.path("landed/answers")
+
     @property
     def quarantine(self) -> str:
         return self.path("bronze/quarantine")
@@ -95,6 +99,27 @@ class LayerStore:
         return self.path(f"_staging/{name}-{uuid.uuid4().hex}")
 
 
+class Staging:
+    """Intermediate tables of one run, each written once and read again, until the run clears them."""
+
+    def __init__(self, spark: SparkSession, store: LayerStore):
+        self._spark = spark
+        self._store = store
+        self._made: list[str] = []
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        path = self._store.staging(name)
+        self._made.append(path)
+        df.write.parquet(path)
+        return self._spark.read.parquet(path)
+
+    def clear(self) -> None:
+        """Delete the tables that this object wrote."""
+        while self._made:
+            folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._made.pop())
+            folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
@@ -126,13 +151,12 @@ def overwrite_series(
     path: str,
     order: list[str],
     written: DataFrame,
-    staging: str,
+    staging: Staging,
     buckets: int = SERIES_BUCKETS,
 ) -> None:
     """Replace the rows of the ``written`` series by ``df``; every other series keeps its rows.
 
-    ``written`` lists the series being written (a passing series with no rows
-    replaces its old rows by none).  Only buckets holding a written series are
+    ``written`` lists the series that have rows in ``df``.  Only buckets holding a written series are
     rebuilt: new rows plus the previous rows of the bucket's other series.  The
     rebuilt buckets are staged first, because a table cannot be overwritten
     while it is being read, then swapped in with dynamic partition overwrite;
@@ -149,8 +173,7 @@ def overwrite_series(
             .join(w.select("series_id"), "series_id", "left_anti")
             .select(*rows.columns)
         )
-        rows.unionByName(carry).write.mode("overwrite").parquet(staging)
-        rows = spark.read.parquet(staging)
+        rows = staging.write(rows.unionByName(carry), "rows")
     # A table written for the first time has nothing to carry and is not being read: no staging.
     (
         # By range: a bucket may spread over several tasks, a series never does.
@@ -162,7 +185,6 @@ def overwrite_series(
         .parquet(path)
     )
 
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Has a table been written to ``path``?  Errors other than a missing or empty folder are raised."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

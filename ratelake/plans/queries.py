@@ -140,6 +140,16 @@ def window_compound_rate(spark, root):
     return analytics.window_compound_rate(_silver(spark, root), _t(spark, root).requests)
 
 
+def constant_rate_periods(spark, root):
+    """Periods in which each series' rate stayed the same."""
+    return analytics.constant_rate_periods(_silver(spark, root))
+
+
+def refetch_plan(spark, root):
+    """Windows to request again, one per hole in a series."""
+    return analytics.refetch_plan(_latest(spark, root))
+
+
 def trailing_12m_compound(spark, root):
     return analytics.trailing_12m_compound(_monthly(spark, root))
 
@@ -356,16 +366,29 @@ def silver_transform_job(spark, root):
     return read_silver(spark, store)
 
 
-def gold_aggregate_job(spark, root):
-    """Run Silver then Gold into a fresh store; return the published Gold rows, long form."""
-    store = new_run_store(spark, "gold")
-    silver = run_silver(spark, _t(spark, root).bronze, store)
-    passed = silver.verdict.where("passed").select("series_id")
-    gold = run_gold(spark, read_silver(spark, store).join(passed, "series_id", "left_semi"), store)
+def _published_gold(spark, bronze, store):
+    _, gold = _run_layers(spark, bronze, store)
     m, a = read_gold(spark, store)
     return gated_gold(m, a, gold.verdict)
 
 
+def _run_layers(spark, bronze, store):
+    silver = run_silver(spark, bronze, store)
+    passed = silver.verdict.where("passed").select("series_id")
+    return silver, run_gold(spark, read_silver(spark, store).join(passed, "series_id", "left_semi"), store)
+
+
+def gold_aggregate_job(spark, root):
+    """Run Silver then Gold into a fresh store; return the published Gold rows, long form."""
+    return _published_gold(spark, _t(spark, root).bronze, new_run_store(spark, "gold"))
+
+
+def annual_series_gold_job(spark, root):
+    """Silver and Gold for the series quoted per year, on their daily rates; return the published Gold rows."""
+    t = _t(spark, root)
+    return _published_gold(spark, analytics.annual_as_daily(t.bronze, t.catalog), new_run_store(spark, "annual"))
+
+
 def medallion_run_job(spark, root):
     """Run ingest, Silver and Gold in sequence; return the per-series run report."""
     t = _t(spark, root)
@@ -405,20 +428,40 @@ def gold_from_last_good_silver(spark, root):
 def gated_overwrite_keeps_output(spark, root):
     """Two runs over the Bronze log: as it stood at an earlier time, then as it is now.
 
-    Series failing a gate in the second run keep what the first run wrote.
-    Returns the Silver rows after both runs with the run that wrote them
-    (``written_by`` 1 or 2) taken from the run reports.
+    A series that fails a gate in the second run keeps what the first run wrote.  One row per layer and series:
+    its ``rows``, the run that wrote them (``written_by`` 1 or 2), and whether the second run left them
+    ``unchanged``, compared by a hash of all their columns.
     """
     bronze = _t(spark, root).bronze
     store = new_run_store(spark, "rerun")
     cut = bronze.agg(F.percentile_approx("loaded_at", 0.5).alias("t")).first()["t"]
-    first = run_silver(spark, bronze.where(F.col("loaded_at") <= F.lit(cut)), store)
-    p1 = first.verdict.where("passed").select("series_id", F.lit(1).alias("w1"))
-    second = run_silver(spark, bronze, store)
-    p2 = second.verdict.where("passed").select("series_id", F.lit(2).alias("w2"))
-    silver = read_silver(spark, store)
-    return silver.join(p1, "series_id", "left").join(p2, "series_id", "left").select(
-        *SILVER_OUTPUT, F.coalesce("w2", "w1").alias("written_by")
+
+    def contents():
+        monthly, annual = read_gold(spark, store)
+        layers = {"silver": read_silver(spark, store), "gold_monthly": monthly, "gold_annual": annual}
+        parts = [
+            df.groupBy(F.lit(name).alias("layer"), "series_id").agg(
+                F.count("*").alias("rows"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("content")
+            )
+            for name, df in layers.items()
+        ]
+        return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+    _run_layers(spark, bronze.where(F.col("loaded_at") <= F.lit(cut)), store)
+    contents().write.parquet(store.path("first_contents"))
+    first = spark.read.parquet(store.path("first_contents")).select("layer", "series_id", F.col("content").alias("earlier"))
+    silver, gold = _run_layers(spark, bronze, store)
+    rewritten = silver.verdict.where("passed").select(F.lit("silver").alias("layer"), "series_id")
+    for name in ("gold_monthly", "gold_annual"):
+        rewritten = rewritten.union(gold.verdict.where("passed").select(F.lit(name), "series_id"))
+    return (
+        contents()
+        .join(first, ["layer", "series_id"], "left")
+        .join(rewritten.withColumn("again", F.lit(2)), ["layer", "series_id"], "left")
+        .select(
+            "layer", "series_id", "rows", F.coalesce("again", F.lit(1)).alias("written_by"),
+            F.coalesce(F.col("content") == F.col("earlier"), F.lit(False)).alias("unchanged"),
+        )
     )
 
 
@@ -432,9 +475,7 @@ def layer_output_order(spark, root):
     from pyspark.sql import Window
 
     store = new_run_store(spark, "order")
-    silver = run_silver(spark, _t(spark, root).bronze, store)
-    passed = silver.verdict.where("passed").select("series_id")
-    run_gold(spark, read_silver(spark, store).join(passed, "series_id", "left_semi"), store)
+    _run_layers(spark, _t(spark, root).bronze, store)
 
     def check(path: str, layer: str, key: str):
         df = spark.read.parquet(path).select(

@@ -19,7 +19,7 @@ from ratelake.errors import QualityGateError
 from ratelake.operators.loads import current_load_records
 from ratelake.operators.quality import series_quality_report, silver_audit, silver_verdict
 from ratelake.operators.typed import require_columns, silver_clean, unparseable_values
-from ratelake.plans.layers import SILVER_SCHEMA, LayerStore, overwrite_series, write_table
+from ratelake.plans.layers import SILVER_SCHEMA, LayerStore, Staging, overwrite_series, write_table
 from ratelake.spec import SilverRules
 
 SILVER_OUTPUT = ["series_id", "data", "valor", "ano", "mes", "ano_mes", "dia_semana"]
@@ -55,16 +55,15 @@ def run_silver(
 ) -> SilverResult:
     """Run the Silver layer over every series' current load in ``bronze``."""
     require_columns(bronze)
-    stage = store.staging("silver_current")
-    write_table(current_load_records(bronze), stage)
-    current = spark.read.parquet(stage)
-
-    audit = silver_audit(current, rules)
-    # This run's verdict is kept in its own folder, so the result stays
-    # readable after a later run replaces the published report.
-    v_stage = store.staging("silver_verdict")
-    write_table(silver_verdict(audit, rules), v_stage)
-    verdict = spark.read.parquet(v_stage)
+    staging = Staging(spark, store)
+    current = staging.write(current_load_records(bronze), "silver_current")
+
+    # The audit, one row per series, is kept in this run's own folder: verdict and report are derived from it, and
+    # the result stays readable after a later run replaces the published report.
+    audited = store.staging("silver_audit")
+    write_table(silver_audit(current, rules), audited)
+    audit = spark.read.parquet(audited)
+    verdict = silver_verdict(audit, rules)
     write_table(series_quality_report(audit, rules), store.silver_report)
     write_table(verdict, store.silver_verdict)
 
@@ -72,11 +71,12 @@ def run_silver(
         gated_silver(current, verdict).select(*SILVER_OUTPUT),
         store.silver,
         ["data"],
-        written=verdict.where("passed"),
-        staging=store.staging("silver_rows"),
+        written=verdict.where("passed AND silver_rows > 0"),
+        staging=staging,
     )
     failing = verdict.where("NOT passed").select("series_id")
     write_table(unparseable_values(current.join(failing, "series_id", "left_semi")), store.silver_rejects)
+    staging.clear()
 
     s = verdict.agg(
         F.count_if("passed").alias("ok"),

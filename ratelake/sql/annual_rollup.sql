@@ -1,114 +1,2 @@
 -- Annual mean and compounded rate from the daily rows.
-WITH recs AS (
-    SELECT DISTINCT series_id, load_id, record_no, data, valor, loaded_at FROM bronze_observations
-),
-typed AS (
-    SELECT
-        series_id, load_id, record_no, data AS data_text, valor AS valor_text, loaded_at,
-        CASE
-            WHEN data IS NULL OR data IN ('', 'NaT', 'nan') THEN 'missing'
-            WHEN regexp_full_match(data, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-                 AND try_strptime(data, '%d/%m/%Y') IS NOT NULL THEN 'valid'
-            ELSE 'malformed'
-        END AS status,
-        CASE WHEN regexp_full_match(data, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-             THEN CAST(try_strptime(data, '%d/%m/%Y') AS DATE) END AS d,
-        CASE WHEN regexp_full_match(regexp_replace(valor, '^\s+|\s+$', '', 'g'),
-                                    '(?i)[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf(inity)?)')
-             THEN CAST(regexp_replace(valor, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS v
-    FROM recs
-),
-cur AS (
-    SELECT series_id, load_id
-    FROM (SELECT DISTINCT series_id, load_id, loaded_at FROM recs)
-    QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY loaded_at DESC, load_id DESC) = 1
-),
-ct AS (
-    SELECT t.* FROM typed t JOIN cur USING (series_id, load_id)
-),
-clean AS (
-    SELECT
-        series_id, load_id, record_no, d AS data, v AS valor,
-        CAST(year(d) AS INTEGER) AS ano, CAST(month(d) AS INTEGER) AS mes, strftime(d, '%Y-%m') AS ano_mes,
-        (['Segunda', 'Terça', 'Quarta', 'Quinta', 'Sexta', 'Sábado', 'Domingo'])[isodow(d)] AS dia_semana
-    FROM ct
-    WHERE status = 'valid' AND v IS NOT NULL
-),
-gaps AS (
-    SELECT series_id, data,
-           CAST(datediff('day', lag(data) OVER (PARTITION BY series_id ORDER BY data), data) AS INTEGER) AS gap_days
-    FROM (SELECT DISTINCT series_id, data FROM clean)
-),
-series AS (
-    SELECT DISTINCT series_id FROM cur
-),
-g_df AS (
-    SELECT series_id, count(*) FILTER (WHERE status = 'malformed') AS o FROM ct GROUP BY series_id
-),
-g_nr AS (
-    SELECT series_id,
-           count(*) FILTER (WHERE status = 'missing') + count(*) FILTER (WHERE v IS NULL) AS cells,
-           count(*) AS n
-    FROM ct GROUP BY series_id
-),
-g_vr AS (
-    SELECT s.series_id, count(c.valor) FILTER (WHERE c.valor < 0 OR c.valor > 0.2) AS o
-    FROM series s LEFT JOIN clean c USING (series_id) GROUP BY s.series_id
-),
-g_ay AS (
-    SELECT s.series_id, count(DISTINCT c.ano) FILTER (WHERE c.ano NOT BETWEEN 2020 AND 2024) AS o
-    FROM series s LEFT JOIN clean c USING (series_id) GROUP BY s.series_id
-),
-g_ud AS (
-    SELECT s.series_id, count(c.data) - count(DISTINCT c.data) AS o
-    FROM series s LEFT JOIN clean c USING (series_id) GROUP BY s.series_id
-),
-g_mg AS (
-    SELECT s.series_id, max(g.gap_days) AS o
-    FROM series s LEFT JOIN gaps g USING (series_id) GROUP BY s.series_id
-),
-rep0 AS (
-    SELECT series_id, 'date_format' AS gate, 1 AS gate_order, CAST(o AS DOUBLE) AS observed, o = 0 AS passed FROM g_df
-    UNION ALL
-    SELECT series_id, 'null_ratio', 2, CAST(cells AS DOUBLE) / NULLIF(n, 0),
-           coalesce(CAST(cells AS DOUBLE) / NULLIF(n, 0) <= 0.01, true) FROM g_nr
-    UNION ALL
-    SELECT series_id, 'value_range', 3, CAST(o AS DOUBLE), o = 0 FROM g_vr
-    UNION ALL
-    SELECT series_id, 'allowed_years', 4, CAST(o AS DOUBLE), o = 0 FROM g_ay
-    UNION ALL
-    SELECT series_id, 'unique_dates', 5, CAST(o AS DOUBLE), o = 0 FROM g_ud
-    UNION ALL
-    SELECT series_id, 'max_gap', 6, CAST(o AS DOUBLE), coalesce(o <= 12, true) FROM g_mg
-),
-rep AS (
-    SELECT *, coalesce(gate_order = min(CASE WHEN NOT passed THEN gate_order END)
-                                     OVER (PARTITION BY series_id), false) AS first_failure
-    FROM rep0
-),
-verdict AS (
-    SELECT series_id, bool_and(passed) AS ok FROM rep GROUP BY series_id
-),
-silver AS (
-    SELECT c.series_id, c.data, c.valor, c.ano, c.mes, c.ano_mes, c.dia_semana
-    FROM clean c JOIN verdict v USING (series_id) WHERE v.ok
-),
-monthly0 AS (
-    SELECT series_id, ano_mes, avg(valor) AS media_diaria_mensal,
-           (product(1 + valor / 100) - 1) * 100 AS taxa_acumulada_mensal,
-           count(valor) AS dias_uteis, min(data) AS data_inicio, max(data) AS data_fim
-    FROM silver GROUP BY series_id, ano_mes
-),
-monthly AS (
-    SELECT *,
-           taxa_acumulada_mensal - lag(taxa_acumulada_mensal) OVER (PARTITION BY series_id ORDER BY ano_mes)
-               AS variacao_mensal_pp,
-           lag(ano_mes) OVER (PARTITION BY series_id ORDER BY ano_mes) AS prev_ano_mes
-    FROM monthly0
-),
-annual AS (
-    SELECT series_id, ano, avg(valor) AS media_diaria_anual,
-           (product(1 + valor / 100) - 1) * 100 AS taxa_acumulada_anual, count(valor) AS dias_uteis
-    FROM silver GROUP BY series_id, ano
-)
 SELECT series_id, ano, media_diaria_anual, taxa_acumulada_anual, dias_uteis FROM annual

@@ -1,59 +1,2 @@
 -- First failing ingest check of every landed response.
-WITH resp AS (
-    SELECT DISTINCT * FROM fetch_responses
-),
-p0 AS (
-    SELECT request_id, fetched_at, http_status, body,
-           http_status BETWEEN 200 AND 299 AS ok,
-           try_cast(CASE WHEN coalesce(json_valid(body), false) THEN body END AS JSON) AS j
-    FROM resp
-),
-p AS (
-    SELECT *, json_type(j) AS kind,
-           CASE WHEN json_type(j) = 'ARRAY' THEN CAST(json_array_length(j) AS INTEGER) END AS n,
-           CASE WHEN json_type(j) = 'ARRAY' THEN json_extract(j, '$[*]') END AS elems
-    FROM p0
-),
-pp AS (
-    SELECT *,
-           kind = 'ARRAY' AND coalesce(list_bool_and(list_transform(elems, lambda e: json_type(e) = 'OBJECT')), true)
-               AS objects,
-           CASE WHEN kind = 'ARRAY' THEN list_filter(['data', 'valor'],
-                lambda k: NOT list_contains(flatten(list_transform(elems, lambda e: json_keys(e))), k)) END AS missing
-    FROM p
-),
-win AS (
-    SELECT request_id, series_id, date_from, date_to,
-           CAST(CASE WHEN regexp_full_match(date_from, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-                THEN try_strptime(date_from, '%d/%m/%Y') END AS DATE) AS window_start,
-           CAST(CASE WHEN regexp_full_match(date_to, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-                THEN try_strptime(date_to, '%d/%m/%Y') END AS DATE) AS window_end
-    FROM fetch_requests
-),
-wd AS (
-    SELECT win.*,
-           CAST(coalesce((SELECT count(*) FROM range(window_start, window_end + INTERVAL 1 DAY, INTERVAL 1 DAY) r(d)
-                          WHERE isodow(r.d) <= 5), 0) AS INTEGER) AS weekdays
-    FROM win
-),
-bounds AS (
-    SELECT *, CAST(floor(weekdays * 0.95 * (1 - 0.1)) AS INTEGER) AS lower_bound,
-              CAST(floor(weekdays * 0.95 * (1 + 0.1)) AS INTEGER) AS upper_bound
-    FROM wd
-),
-audit AS (
-    SELECT pp.request_id, b.series_id, pp.http_status, pp.n AS records, b.lower_bound, b.upper_bound,
-           pp.fetched_at, pp.body,
-           CASE
-               WHEN NOT pp.ok THEN 'http_error'
-               WHEN pp.j IS NULL THEN 'invalid_json'
-               WHEN pp.kind = 'NULL' OR (pp.kind = 'ARRAY' AND pp.n = 0)
-                    OR (pp.kind = 'OBJECT' AND json_keys(pp.j) = []) THEN 'empty_payload'
-               WHEN NOT pp.objects THEN 'invalid_json'
-               WHEN len(pp.missing) > 0 THEN 'missing_columns'
-               WHEN NOT (pp.n BETWEEN b.lower_bound AND b.upper_bound) THEN 'row_count'
-               ELSE 'accepted'
-           END AS outcome
-    FROM pp LEFT JOIN bounds b USING (request_id)
-)
 SELECT request_id, series_id, http_status, records, lower_bound, upper_bound, outcome FROM audit

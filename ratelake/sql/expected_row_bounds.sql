@@ -1,21 +1,2 @@
 -- Accepted record-count range of each request window.
-WITH win AS (
-    SELECT request_id, series_id, date_from, date_to,
-           CAST(CASE WHEN regexp_full_match(date_from, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-                THEN try_strptime(date_from, '%d/%m/%Y') END AS DATE) AS window_start,
-           CAST(CASE WHEN regexp_full_match(date_to, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-                THEN try_strptime(date_to, '%d/%m/%Y') END AS DATE) AS window_end
-    FROM fetch_requests
-),
-wd AS (
-    SELECT win.*,
-           CAST(coalesce((SELECT count(*) FROM range(window_start, window_end + INTERVAL 1 DAY, INTERVAL 1 DAY) r(d)
-                          WHERE isodow(r.d) <= 5), 0) AS INTEGER) AS weekdays
-    FROM win
-),
-bounds AS (
-    SELECT *, CAST(floor(weekdays * 0.95 * (1 - 0.1)) AS INTEGER) AS lower_bound,
-              CAST(floor(weekdays * 0.95 * (1 + 0.1)) AS INTEGER) AS upper_bound
-    FROM wd
-)
 SELECT request_id, weekdays, lower_bound, upper_bound FROM bounds

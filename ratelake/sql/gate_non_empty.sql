@@ -1,27 +1,4 @@
 -- Whether each successful valid-JSON payload holds a record.
-WITH resp AS (
-    SELECT DISTINCT * FROM fetch_responses
-),
-p0 AS (
-    SELECT request_id, fetched_at, http_status, body,
-           http_status BETWEEN 200 AND 299 AS ok,
-           try_cast(CASE WHEN coalesce(json_valid(body), false) THEN body END AS JSON) AS j
-    FROM resp
-),
-p AS (
-    SELECT *, json_type(j) AS kind,
-           CASE WHEN json_type(j) = 'ARRAY' THEN CAST(json_array_length(j) AS INTEGER) END AS n,
-           CASE WHEN json_type(j) = 'ARRAY' THEN json_extract(j, '$[*]') END AS elems
-    FROM p0
-),
-pp AS (
-    SELECT *,
-           kind = 'ARRAY' AND coalesce(list_bool_and(list_transform(elems, lambda e: json_type(e) = 'OBJECT')), true)
-               AS objects,
-           CASE WHEN kind = 'ARRAY' THEN list_filter(['data', 'valor'],
-                lambda k: NOT list_contains(flatten(list_transform(elems, lambda e: json_keys(e))), k)) END AS missing
-    FROM p
-)
 SELECT request_id, 'non_empty' AS gate, CAST(obs AS DOUBLE) AS observed, obs > 0 AS passed FROM (
     SELECT request_id,
            CASE WHEN kind = 'ARRAY' THEN n

@@ -1,58 +1,5 @@
 -- Gold rows from each series' last good Silver load.
-WITH recs AS (
-    SELECT DISTINCT series_id, load_id, record_no, data, valor, loaded_at FROM bronze_observations
-),
-typed AS (
-    SELECT
-        series_id, load_id, record_no, data AS data_text, valor AS valor_text, loaded_at,
-        CASE
-            WHEN data IS NULL OR data IN ('', 'NaT', 'nan') THEN 'missing'
-            WHEN regexp_full_match(data, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-                 AND try_strptime(data, '%d/%m/%Y') IS NOT NULL THEN 'valid'
-            ELSE 'malformed'
-        END AS status,
-        CASE WHEN regexp_full_match(data, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-             THEN CAST(try_strptime(data, '%d/%m/%Y') AS DATE) END AS d,
-        CASE WHEN regexp_full_match(regexp_replace(valor, '^\s+|\s+$', '', 'g'),
-                                    '(?i)[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf(inity)?)')
-             THEN CAST(regexp_replace(valor, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS v
-    FROM recs
-),
-lclean AS (
-    SELECT series_id, load_id, loaded_at, record_no, d AS data, v AS valor,
-           CAST(year(d) AS INTEGER) AS ano, CAST(month(d) AS INTEGER) AS mes, strftime(d, '%Y-%m') AS ano_mes,
-           (['Segunda', 'Terça', 'Quarta', 'Quinta', 'Sexta', 'Sábado', 'Domingo'])[isodow(d)] AS dia_semana
-    FROM typed WHERE status = 'valid' AND v IS NOT NULL
-),
-lgaps AS (
-    SELECT series_id, load_id,
-           max(datediff('day', prev, data)) AS max_gap
-    FROM (SELECT series_id, load_id, data, lag(data) OVER (PARTITION BY series_id, load_id ORDER BY data) AS prev
-          FROM (SELECT DISTINCT series_id, load_id, data FROM lclean))
-    GROUP BY series_id, load_id
-),
-lall AS (
-    SELECT series_id, load_id, any_value(loaded_at) AS loaded_at,
-           count(*) FILTER (WHERE status = 'malformed') AS malformed,
-           count(*) FILTER (WHERE status = 'missing') + count(*) FILTER (WHERE v IS NULL) AS cells,
-           count(*) AS n
-    FROM typed GROUP BY series_id, load_id
-),
-lcl AS (
-    SELECT series_id, load_id,
-           count(*) FILTER (WHERE valor < 0 OR valor > 0.2) AS out_of_range,
-           count(DISTINCT ano) FILTER (WHERE ano NOT BETWEEN 2020 AND 2024) AS bad_years,
-           count(*) - count(DISTINCT data) AS repeats
-    FROM lclean GROUP BY series_id, load_id
-),
-lgood AS (
-    SELECT a.series_id, a.load_id
-    FROM lall a LEFT JOIN lcl c USING (series_id, load_id) LEFT JOIN lgaps g USING (series_id, load_id)
-    WHERE a.malformed = 0 AND CAST(a.cells AS DOUBLE) / a.n <= 0.01 AND coalesce(c.out_of_range, 0) = 0
-      AND coalesce(c.bad_years, 0) = 0 AND coalesce(c.repeats, 0) = 0 AND coalesce(g.max_gap <= 12, true)
-    QUALIFY row_number() OVER (PARTITION BY a.series_id ORDER BY a.loaded_at DESC, a.load_id DESC) = 1
-),
-silver AS (
+WITH silver AS (
     SELECT c.series_id, c.load_id, c.data, c.valor, c.ano, c.mes, c.ano_mes, c.dia_semana
     FROM lclean c JOIN lgood USING (series_id, load_id)
 ),

@@ -1,7 +1,4 @@
 -- Delay between each load's request and its append.
-WITH recs AS (
-    SELECT DISTINCT series_id, load_id, record_no, data, valor, loaded_at FROM bronze_observations
-)
 SELECT l.load_id, l.series_id, r.requested_at, l.loaded_at,
        CAST(floor(epoch_us(l.loaded_at - r.requested_at) / 1e6) AS BIGINT) AS delay_seconds,
        floor(epoch_us(l.loaded_at - r.requested_at) / 1e6) > 86400 AS late,

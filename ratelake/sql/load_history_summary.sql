@@ -1,7 +1,4 @@
 -- Each series' load history.
-WITH recs AS (
-    SELECT DISTINCT series_id, load_id, record_no, data, valor, loaded_at FROM bronze_observations
-)
 SELECT b.series_id, count(DISTINCT b.load_id) AS loads, count(*) AS raw_rows,
        count(DISTINCT (b.load_id, b.record_no)) AS records, min(b.loaded_at) AS first_loaded_at,
        max(b.loaded_at) AS last_loaded_at,

@@ -1,33 +1,2 @@
 -- One observation per series and date; the latest load wins.
-WITH recs AS (
-    SELECT DISTINCT series_id, load_id, record_no, data, valor, loaded_at FROM bronze_observations
-),
-typed AS (
-    SELECT
-        series_id, load_id, record_no, data AS data_text, valor AS valor_text, loaded_at,
-        CASE
-            WHEN data IS NULL OR data IN ('', 'NaT', 'nan') THEN 'missing'
-            WHEN regexp_full_match(data, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-                 AND try_strptime(data, '%d/%m/%Y') IS NOT NULL THEN 'valid'
-            ELSE 'malformed'
-        END AS status,
-        CASE WHEN regexp_full_match(data, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-             THEN CAST(try_strptime(data, '%d/%m/%Y') AS DATE) END AS d,
-        CASE WHEN regexp_full_match(regexp_replace(valor, '^\s+|\s+$', '', 'g'),
-                                    '(?i)[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf(inity)?)')
-             THEN CAST(regexp_replace(valor, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS v
-    FROM recs
-),
-complete AS (
-    SELECT series_id, load_id, loaded_at, record_no, d AS data, v AS valor FROM typed
-    WHERE status = 'valid' AND v IS NOT NULL
-),
-per_load AS (
-    SELECT * FROM complete
-    QUALIFY row_number() OVER (PARTITION BY series_id, load_id, data ORDER BY record_no DESC) = 1
-),
-latest AS (
-    SELECT series_id, data, valor, load_id, loaded_at FROM per_load
-    QUALIFY row_number() OVER (PARTITION BY series_id, data ORDER BY loaded_at DESC, load_id DESC) = 1
-)
 SELECT series_id, data, valor, load_id, loaded_at FROM latest

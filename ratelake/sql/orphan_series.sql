@@ -1,7 +1,4 @@
 -- Requested or loaded series missing from the catalogue.
-WITH recs AS (
-    SELECT DISTINCT series_id, load_id, record_no, data, valor, loaded_at FROM bronze_observations
-)
 SELECT s.series_id,
        (SELECT count(*) FROM fetch_requests r WHERE r.series_id = s.series_id) AS requests,
        (SELECT count(DISTINCT load_id) FROM bronze_observations b WHERE b.series_id = s.series_id) AS loads,

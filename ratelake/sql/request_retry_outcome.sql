@@ -1,7 +1,4 @@
 -- Retry chains of request attempts and how each ended.
-WITH recs AS (
-    SELECT DISTINCT series_id, load_id, record_no, data, valor, loaded_at FROM bronze_observations
-)
 SELECT c.request_id AS first_request_id, c.series_id, c.date_from, c.date_to,
        CAST(count(*) AS INTEGER) AS attempts,
        arg_max(m.request_id, (m.attempt, m.requested_at)) AS final_request_id,

@@ -1,7 +1,4 @@
 -- Service address of every request attempt under the default base.
-WITH recs AS (
-    SELECT DISTINCT series_id, load_id, record_no, data, valor, loaded_at FROM bronze_observations
-)
 SELECT request_id,
        replace('https://api.example.org/series/{series}/values', '{series}',
                CAST(series_id AS VARCHAR))

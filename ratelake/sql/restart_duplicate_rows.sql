@@ -1,7 +1,4 @@
 -- Loads whose rows were appended more than once.
-WITH recs AS (
-    SELECT DISTINCT series_id, load_id, record_no, data, valor, loaded_at FROM bronze_observations
-)
 SELECT load_id, any_value(series_id) AS series_id, count(*) AS rows, count(DISTINCT record_no) AS records,
        count(*) - count(DISTINCT record_no) AS surplus_rows
 FROM bronze_observations GROUP BY load_id HAVING count(*) > count(DISTINCT record_no)

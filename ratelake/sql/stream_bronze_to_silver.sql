@@ -1,23 +1,4 @@
 -- Typed complete records of every load once the whole log is read.
-WITH recs AS (
-    SELECT DISTINCT series_id, load_id, record_no, data, valor, loaded_at FROM bronze_observations
-),
-typed AS (
-    SELECT
-        series_id, load_id, record_no, data AS data_text, valor AS valor_text, loaded_at,
-        CASE
-            WHEN data IS NULL OR data IN ('', 'NaT', 'nan') THEN 'missing'
-            WHEN regexp_full_match(data, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-                 AND try_strptime(data, '%d/%m/%Y') IS NOT NULL THEN 'valid'
-            ELSE 'malformed'
-        END AS status,
-        CASE WHEN regexp_full_match(data, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-             THEN CAST(try_strptime(data, '%d/%m/%Y') AS DATE) END AS d,
-        CASE WHEN regexp_full_match(regexp_replace(valor, '^\s+|\s+$', '', 'g'),
-                                    '(?i)[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf(inity)?)')
-             THEN CAST(regexp_replace(valor, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS v
-    FROM recs
-)
 SELECT series_id, load_id, record_no, d AS data, v AS valor,
        CAST(year(d) AS INTEGER) AS ano, CAST(month(d) AS INTEGER) AS mes, strftime(d, '%Y-%m') AS ano_mes,
        (['Segunda', 'Terça', 'Quarta', 'Quinta', 'Sexta', 'Sábado', 'Domingo'])[isodow(d)] AS dia_semana
