@@ -4,9 +4,8 @@ The Bronze log is read as a file stream in append order.  Progress lives in a
 checkpoint folder, so a restarted query resumes where it stopped, neither
 skipping nor repeating input files.  Sinks are written with ``foreachBatch``
 into one folder per micro-batch id, replaced if a batch is replayed, so a
-replay after a failure never duplicates rows.  Readers take, per key, the
-row of the newest batch (a merge-on-read table), so no stream has to keep
-every record it has seen in its state.
+replay after a failure never duplicates rows.  Readers merge the folders, so no
+stream keeps state; ``compact_latest_values`` merges them for good now and then.
 """
 
 from __future__ import annotations
@@ -51,8 +50,8 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
-def _start(df: DataFrame, fn, checkpoint: str, available_now: bool, mode: str = "append") -> StreamingQuery:
-    w = df.writeStream.outputMode(mode).foreachBatch(fn).option("checkpointLocation", checkpoint)
+def _start(df: DataFrame, fn, checkpoint: str, available_now: bool) -> StreamingQuery:
+    w = df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
 
@@ -98,25 +97,17 @@ def start_latest_values(
 ) -> StreamingQuery:
     """Upsert the latest value per series and date, and refresh the months it touches.
 
-    A streaming aggregation keeps, per ``(series_id, data)``, the record of the
-    latest load (by ``loaded_at``, then ``load_id``, then ``record_no``) in the
-    state store; a late load with an older ``loaded_at`` cannot win.  Each
-    micro-batch writes the keys it changed, partitioned by month, then
-    recomputes only the months those keys fall in: the list of touched months
-    is bounded by the calendar, so it prunes the merged table's partitions and
-    a refresh reads those months only, not the whole history.
+    Each micro-batch is reduced on its own to one record per ``(series_id, data)`` and written, partitioned by
+    month.  Readers take the record of the latest load (by ``loaded_at``, then ``load_id``, then ``record_no``),
+    whichever batch brought it, so a load that arrives late cannot win.  Then only the months that the batch
+    touches are computed again: their list is bounded by the calendar and prunes the table's partitions.
     """
-    t = type_records(stream).where(is_complete())
-    latest = t.groupBy("series_id", "data").agg(
-        F.max(F.struct("loaded_at", "load_id", "record_no", "valor")).alias("best")
-    ).select(
-        "series_id", "data", "best.valor", "best.load_id", "best.loaded_at", "best.record_no"
-    )
+    typed = type_records(stream).where(is_complete())
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         (
-            batch.withColumns({"ano_mes": F.date_format("data", "yyyy-MM"), "batch_id": F.lit(batch_id)})
+            _latest_record(batch).withColumns({"ano_mes": F.date_format("data", "yyyy-MM"), "batch_id": F.lit(batch_id)})
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("ano_mes", "batch_id")
@@ -130,10 +121,17 @@ def start_latest_values(
             .where(F.col("ano_mes").isin(months))
             .join(changed, ["series_id", "ano_mes"], "left_semi")
         )
-        monthly = monthly_from_latest(_newest(touched.drop("ano_mes"), ["series_id", "data"]))
+        monthly = monthly_from_latest(_latest_record(touched))
         monthly.write.mode("overwrite").parquet(_batch_path(monthly_sink, batch_id))
 
-    return _start(latest, write, checkpoint, available_now, mode="update")
+    return _start(typed, write, checkpoint, available_now)
+
+
+def _latest_record(df: DataFrame) -> DataFrame:
+    best = F.max(F.struct("loaded_at", "load_id", "record_no", "valor")).alias("best")
+    return df.groupBy("series_id", "data").agg(best).select(
+        "series_id", "data", "best.valor", "best.load_id", "best.loaded_at", "best.record_no"
+    )
 
 
 def _newest(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -147,8 +145,18 @@ def _read_latest_raw(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def read_latest_values(spark: SparkSession, sink: str) -> DataFrame:
-    """The merged latest-value table: the newest batch's row per series and date."""
-    return _newest(_read_latest_raw(spark, sink).drop("ano_mes"), ["series_id", "data"])
+    """The merged latest-value table: one row per series and date."""
+    return _latest_record(_read_latest_raw(spark, sink))
+
+
+def compact_latest_values(spark: SparkSession, sink: str, target: str) -> None:
+    """Write the merged latest-value table to ``target``, a folder not in use, as a sink of its own.
+
+    Run it while the stream is stopped, then start the stream again with the same checkpoint and ``target`` as its
+    sink.  The old folder is left to its owner.
+    """
+    merged = read_latest_values(spark, sink).withColumns({"ano_mes": F.date_format("data", "yyyy-MM"), "batch_id": F.lit(-1)})
+    merged.repartitionByRange("ano_mes", "series_id").write.partitionBy("ano_mes", "batch_id").parquet(target)
 
 
 def monthly_from_latest(latest: DataFrame) -> DataFrame:

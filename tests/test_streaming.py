@@ -29,25 +29,27 @@ def test_stream_over_many_files_resumes_and_matches_batch(spark, data_dir):
     early, late = bronze.where(F.col("loaded_at") <= cut), bronze.where(F.col("loaded_at") > cut)
     early.repartition(4, "load_id").write.parquet(log + "/part=1")
 
-    def run():
+    def run(sink):
         q = jobs.start_latest_values(
-            jobs.bronze_stream(spark, log), store.path("latest"), store.path("monthly"), store.path("cp")
+            jobs.bronze_stream(spark, log), sink, store.path("monthly"), store.path("cp")
         )
         q.awaitTermination()
         return q
 
-    first = run()
+    first = run(store.path("latest"))
     assert len(first.recentProgress) >= 4
     assert rows(jobs.read_latest_values(spark, store.path("latest")).drop("record_no")) == rows(
         merge_latest_observations(early)
     )
 
     late.repartition(2, "load_id").write.parquet(log + "/part=2")
-    second = run()
+    # The stream goes on from the compacted table.
+    jobs.compact_latest_values(spark, store.path("latest"), store.path("compacted"))
+    second = run(store.path("compacted"))
     processed = sum(p["numInputRows"] for p in second.recentProgress)
     assert processed == late.count()
     latest = merge_latest_observations(bronze)
-    assert rows(jobs.read_latest_values(spark, store.path("latest")).drop("record_no")) == rows(latest)
+    assert rows(jobs.read_latest_values(spark, store.path("compacted")).drop("record_no")) == rows(latest)
     got = rows(jobs.read_monthly(spark, store.path("monthly")))
     want = rows(jobs.monthly_from_latest(latest).select(*jobs.MONTHLY_STREAM_COLUMNS))
     assert len(got) == len(want)
