@@ -164,19 +164,17 @@ def merge_latest_observations(bronze: DataFrame) -> DataFrame:
     )
 
 
-def revised_observations(bronze: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
-    """Values a later load changed for a date an earlier load delivered.
-
-    Each load holding a date is compared with the load before it (by
-    ``loaded_at``, then ``load_id``).  A hot series is reloaded so often that
-    the loads of one date would crowd a single window, so they are split into
-    buckets of append time: loads are ordered within their bucket, and the
-    first load of a bucket takes its predecessor from the last load of the
-    previous non-empty bucket, which a partial aggregate gives as one row per
-    bucket.
+def with_previous_value(recs: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Complete load records with the value that the load before gave the same date.
+
+    Adds ``previous_load_id`` and ``previous_valor``, null where no earlier load (by ``loaded_at``, then
+    ``load_id``) holds the date.  A hot series is reloaded so often that the loads of one date would crowd a
+    single window, so they are split into buckets of append time: loads are ordered within their bucket, and the
+    first load of a bucket takes its predecessor from the last load of the previous non-empty bucket, which a
+    partial aggregate gives as one row per bucket.
     """
     keys = ["series_id", "data"]
-    recs = complete_load_records(bronze).withColumn("_b", _time_bucket("loaded_at", bucket_seconds))
+    recs = recs.withColumn("_b", _time_bucket("loaded_at", bucket_seconds))
     in_bucket = Window.partitionBy(*keys, "_b").orderBy("loaded_at", "load_id")
     prev = recs.withColumns(
         {"_prev_id": F.lag("load_id").over(in_bucket), "_prev_valor": F.lag("valor").over(in_bucket)}
@@ -186,12 +184,17 @@ def revised_observations(bronze: DataFrame, bucket_seconds: int = 3600) -> DataF
     before = last.select(*keys, "_b", F.lag("_last").over(buckets).alias("_before"))
     prev = prev.join(before, [*keys, "_b"], "left")
     first_in_bucket = F.col("_prev_id").isNull()
-    prev = prev.withColumns(
+    return prev.withColumns(
         {
             "previous_load_id": F.when(first_in_bucket, F.col("_before.load_id")).otherwise(F.col("_prev_id")),
             "previous_valor": F.when(first_in_bucket, F.col("_before.valor")).otherwise(F.col("_prev_valor")),
         }
-    )
+    ).drop("_b", "_prev_id", "_prev_valor", "_before")
+
+
+def revised_observations(bronze: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Values a later load changed for a date an earlier load delivered."""
+    prev = with_previous_value(complete_load_records(bronze), bucket_seconds)
     changed = prev.where(
         F.col("previous_load_id").isNotNull() & ~F.col("valor").eqNullSafe(F.col("previous_valor"))
     )
@@ -217,6 +220,12 @@ def orphan_series(catalog: DataFrame, requests: DataFrame, bronze: DataFrame) ->
     )
 
 
+def passing_loads(records: DataFrame) -> DataFrame:
+    """``series_id, load_id`` of the loads that pass every Silver gate on their own; ``records`` holds no copies."""
+    keys = ("series_id", "load_id")
+    return silver_verdict(silver_audit(records, keys=keys), keys=keys).where("passed").select(*keys)
+
+
 def last_good_silver(bronze: DataFrame) -> DataFrame:
     """Silver rows of each series' latest load that passes every Silver gate on its own.
 
@@ -225,8 +234,7 @@ def last_good_silver(bronze: DataFrame) -> DataFrame:
     give no rows; a later failing load changes nothing.
     """
     recs = distinct_records(bronze)
-    keys = ("series_id", "load_id")
-    verdict = silver_verdict(silver_audit(recs, keys=keys), keys=keys).where("passed")
+    verdict = passing_loads(recs)
     times = bronze.groupBy("series_id", "load_id").agg(F.max("loaded_at").alias("loaded_at"))
     best = verdict.join(times, ["series_id", "load_id"]).groupBy("series_id").agg(
         F.max(F.struct("loaded_at", "load_id")).getField("load_id").alias("load_id")

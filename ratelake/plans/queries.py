@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelake.operators import analytics, ingest, loads, quality, rollups, typed
+from ratelake.operators import analytics, ingest, loads, quality, rollups, typed, vintages
 from ratelake.plans.gold_job import gated_gold, read_gold, run_gold
 from ratelake.plans.layers import new_run_store
 from ratelake.plans.medallion import run_medallion
@@ -330,6 +330,11 @@ def late_loads(spark, root):
     return loads.late_loads(t.bronze, t.requests)
 
 
+def monthly_rate_vintages(spark, root):
+    """Every version of each monthly rate, with the time in which it was in force."""
+    return vintages.monthly_rate_vintages(_t(spark, root).bronze)
+
+
 def load_history_summary(spark, root):
     return loads.load_history_summary(_t(spark, root).bronze)
 
@@ -502,7 +507,9 @@ def _run_stream(spark, root, kind: str):
 
     store = new_run_store(spark, f"stream-{kind}")
     stream = bs.bronze_stream(spark, _bronze_file(root))
-    if kind == "typed":
+    if kind == "quality":
+        q = bs.start_series_quality(stream, store.path("records"), store.path("report"), store.path("_cp"))
+    elif kind == "typed":
         q = bs.start_typed_records(stream, store.path("typed"), store.path("quarantine"), store.path("_cp"))
     else:
         q = bs.start_latest_values(stream, store.path("latest"), store.path("monthly"), store.path("_cp"))
@@ -527,3 +534,10 @@ def stream_monthly_compound(spark, root):
     from ratelake.streaming import read_monthly
 
     return read_monthly(spark, _run_stream(spark, root, "monthly").path("monthly"))
+
+
+def stream_series_quality(spark, root):
+    """The six Silver gates per series, kept current while the log streams in."""
+    from ratelake.streaming import read_series_quality
+
+    return read_series_quality(spark, _run_stream(spark, root, "quality").path("report"))

@@ -226,12 +226,15 @@ lcl AS (
            count(*) - count(DISTINCT data) AS repeats
     FROM lclean GROUP BY series_id, load_id
 ),
-lgood AS (
-    SELECT a.series_id, a.load_id
+lpass AS (
+    SELECT a.series_id, a.load_id, a.loaded_at
     FROM lall a LEFT JOIN lcl c USING (series_id, load_id) LEFT JOIN lgaps g USING (series_id, load_id)
     WHERE a.malformed = 0 AND CAST(a.cells AS DOUBLE) / a.n <= 0.01 AND coalesce(c.out_of_range, 0) = 0
       AND coalesce(c.bad_years, 0) = 0 AND coalesce(c.repeats, 0) = 0 AND coalesce(g.max_gap <= 12, true)
-    QUALIFY row_number() OVER (PARTITION BY a.series_id ORDER BY a.loaded_at DESC, a.load_id DESC) = 1
+),
+lgood AS (
+    SELECT series_id, load_id FROM lpass
+    QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY loaded_at DESC, load_id DESC) = 1
 ),
 complete AS (
     SELECT series_id, load_id, loaded_at, record_no, d AS data, v AS valor FROM typed

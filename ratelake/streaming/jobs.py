@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ratelake.operators.loads import current_load_records, current_loads
+from ratelake.operators.quality import series_quality_report, silver_audit
 from ratelake.operators.typed import add_calendar, is_complete, type_records
 from ratelake.functions.rates import compound_rate
+from ratelake.plans.layers import series_bucket
 from ratelake.sources.tables import BRONZE_SCHEMA
 
 TYPED_COLUMNS = ["series_id", "load_id", "record_no", "data", "valor", "ano", "mes", "ano_mes", "dia_semana"]
@@ -174,3 +177,61 @@ def read_monthly(spark: SparkSession, sink: str) -> DataFrame:
     """Current monthly rates: the newest batch's row per series and month."""
     raw = spark.read.parquet(sink)
     return _newest(raw, ["series_id", "ano_mes"]).select(*MONTHLY_STREAM_COLUMNS)
+
+
+# ----------------------------------------------------------------- quality gates
+
+
+def start_series_quality(
+    stream: DataFrame, records_sink: str, report_sink: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep the six Silver gates of each series' current load up to date as loads arrive, whole or in pieces.
+
+    A micro-batch keeps the records of the newest load that it brings for each series, as an older one can never
+    become current.  The series that it touches are then judged again on all stored pieces of their current load;
+    their buckets prune the table of records.  An older load that arrives late, and records appended again, leave
+    the report as it is.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        _write_records(_of_current_loads(batch), records_sink, batch_id)
+        written = _read_records(spark, records_sink).where(F.col("batch_id") == batch_id)
+        touched = written.select("series_id", "series_bucket").distinct()
+        # At most one row for each bucket of the table.
+        buckets = [r["series_bucket"] for r in touched.select("series_bucket").distinct().collect()]
+        stored = _read_records(spark, records_sink).where(F.col("series_bucket").isin(buckets))
+        current = current_load_records(stored.join(touched.select("series_id"), "series_id", "left_semi").drop("batch_id"))
+        series_quality_report(silver_audit(current)).write.mode("overwrite").parquet(_batch_path(report_sink, batch_id))
+
+    return _start(stream, write, checkpoint, available_now)
+
+
+def _of_current_loads(records: DataFrame) -> DataFrame:
+    return records.join(current_loads(records).select("series_id", "load_id"), ["series_id", "load_id"], "left_semi").distinct()
+
+
+def _write_records(records: DataFrame, sink: str, batch_id: int) -> None:
+    (
+        records.withColumns({"series_bucket": series_bucket(), "batch_id": F.lit(batch_id)})
+        .repartitionByRange("series_bucket", "series_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("series_bucket", "batch_id")
+        .parquet(sink)
+    )
+
+
+def _read_records(spark: SparkSession, sink: str) -> DataFrame:
+    return spark.read.schema(f"{BRONZE_SCHEMA}, series_bucket int, batch_id bigint").parquet(sink)
+
+
+def read_series_quality(spark: SparkSession, sink: str) -> DataFrame:
+    """The gates of each series as its newest micro-batch left them."""
+    columns = ["series_id", "gate", "gate_order", "observed", "passed", "first_failure"]
+    return _newest(spark.read.parquet(sink), ["series_id", "gate"]).select(*columns)
+
+
+def compact_quality_records(spark: SparkSession, sink: str, target: str) -> None:
+    """Write the records of the current loads to ``target``, a folder not in use, for the stopped stream to go on from."""
+    _write_records(_of_current_loads(_read_records(spark, sink).drop("series_bucket", "batch_id")), target, -1)

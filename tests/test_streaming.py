@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ratelake.operators.loads import merge_latest_observations
+from ratelake.operators.loads import current_load_records, merge_latest_observations
+from ratelake.operators.quality import series_quality_report, silver_audit
 from ratelake.plans.layers import new_run_store
 from ratelake.sources.tables import RateTables
 from ratelake.streaming import jobs
@@ -76,3 +77,23 @@ def test_typed_stream_collapses_repeated_appends(spark, data_dir):
         typed.select("load_id", "record_no"), ["load_id", "record_no"], "left_semi"
     )
     assert typed.count() == complete.count() > 0
+
+
+def test_streamed_gates_follow_the_current_load_however_it_arrives(spark, data_dir):
+    bronze = RateTables(spark, f"{data_dir}/sf0.001").bronze
+    store = new_run_store(spark, "test-quality")
+    log = store.path("log")
+    cut = bronze.agg(F.percentile_approx("loaded_at", 0.7)).first()[0]
+
+    def run(records):
+        jobs.start_series_quality(jobs.bronze_stream(spark, log), records, store.path("report"), store.path("cp")).awaitTermination()
+        return rows(jobs.read_series_quality(spark, store.path("report")))
+
+    # Dealt by record, so that every load arrives in pieces; the newer loads come first.
+    newer = bronze.where(F.col("loaded_at") > cut)
+    newer.repartition(2, "record_no").write.parquet(log + "/part=1")
+    assert run(store.path("records")) == rows(series_quality_report(silver_audit(current_load_records(newer))))
+    jobs.compact_quality_records(spark, store.path("records"), store.path("compacted"))
+    # Late older loads, and some records again.
+    bronze.where(F.col("loaded_at") <= cut).union(newer.limit(200)).coalesce(1).write.parquet(log + "/part=2")
+    assert run(store.path("compacted")) == rows(series_quality_report(silver_audit(current_load_records(bronze))))
