@@ -137,7 +137,7 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     )
     return (
         visits.select("visit.range", "visit.borrowed", "doc_id", "place", "text")
-        .repartition(max(len(ranges), 1), "range")
+        .repartitionById(len(bounds) + 1, "range")
         .sortWithinPartitions("range", "borrowed", F.desc("place"), F.desc("text"))
         .mapInArrow(
             _compare_with_next,
