@@ -1,10 +1,11 @@
-"""Find personal data, and the words around it that give it away.
-
-E-mail and network addresses, card and phone numbers are protected entities. A term that stands next to one may
-reveal it even when the entity itself is masked: a nickname, an account name. How strongly it does is estimated from
-the whole corpus. Of the documents with the term, the share that has it beside the entity, against the entity's
-share of all documents, is the information that the term discloses. Terms above the thresholds are reported and
-generalised with the entity. Common words stand beside many things, and disclose nothing.
+"""Find personal data, and the terms that give it away.
+
+E-mail and network addresses, card and phone numbers are protected entities. A term that occurs in the same texts may
+reveal one even when the entity itself is masked: a nickname, an account name. How strongly it does is estimated from
+the whole corpus. Of the texts with the term, the share that has the entity too, against the entity's share of all
+texts, is the information that the term discloses. Terms above the thresholds are reported and generalised wherever
+they occur, as a text without the entity is where they give it away. Common words occur with many things, and disclose
+nothing. Exact copies of a text count once.
 """
 
 from __future__ import annotations
@@ -20,13 +21,12 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-WORD = r"[^\x20\x09-\x0D]++"
+#: Letters and digits, joined by single other characters: a comma or bracket beside a term isn't part of it.
+TERM = r"[\p{L}\p{M}\p{N}_]++(?:[^\p{L}\p{M}\p{N}_\x20\x09-\x0D\[\]][\p{L}\p{M}\p{N}_]++)*+"
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-#: Characters on either side of an entity whose words are its context.
-CONTEXT = 60
-#: Different contexts in which a term stands beside the entity.
-LEAST_CONTEXTS = 3
-#: Share of the term's documents that have it beside the entity, and information disclosed in bits.
+#: Different texts in which a term occurs with the entity.
+LEAST_TEXTS = 3
+#: Share of the term's texts that have the entity, and information disclosed in bits.
 LEAST_SHARE = 0.5
 LEAST_BITS = 4.0
 #: Candidate terms up to this many are broadcast.
@@ -64,70 +64,74 @@ def _any(match: Column, group: Column | None = None) -> Column:
 RULES = ((EMAIL, _any), (IP, _is_ip), (CARD, _is_card), (PHONE, _is_phone))
 
 
+def _blanked(text: Column) -> Column:
+    """``text`` with spaces in place of the entities, so that other words keep their positions."""
+    for pattern, keep in RULES:
+        text = replace_matches(text, pattern, keep, lambda m: F.repeat(F.lit(" "), F.length(m)))
+    return text
+
+
+def _revealing_terms(found: DataFrame, scratch: Scratch) -> DataFrame:
+    """``term``: the words that disclose an entity."""
+    total = found.select("text_id").distinct().count()
+    held = found.select("text_id", F.explode("entities.value").alias("entity")).select("text_id", F.lower("entity").alias("entity")).distinct()
+    # Entities in the same texts disclose alike, so they are counted as one. None in more texts can reach LEAST_BITS.
+    alike = held.groupBy("entity").agg(F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("text_id")).alias("texts"))
+    alike = alike.where(F.col("with_entity").between(LEAST_TEXTS, int(total / 2**LEAST_BITS)))
+    held = scratch.write(held.join(alike, "entity").select("text_id", "texts", "with_entity").distinct(), "held")
+    words = found.join(held, "text_id", "left_semi").select("text_id", F.explode("words").alias("term")).distinct()
+    together = (
+        words.join(held, "text_id").groupBy("texts", "with_entity", "term").agg(F.count("*").alias("both"))
+        .where(F.col("both") >= LEAST_TEXTS)
+    )
+    together = scratch.write(together, "together")
+    asked = together.select("term").distinct()
+    if together.count() <= BROADCAST_ROWS:
+        asked = F.broadcast(asked)
+    occurs = (
+        found.select("text_id", F.explode("words").alias("term")).join(asked, "term").distinct()
+        .groupBy("term").agg(F.count("*").alias("with_term"))
+    )
+    share = F.col("both") / F.col("with_term")
+    disclosed = together.join(occurs, "term").where(
+        (share >= LEAST_SHARE) & (F.log2(share * F.lit(float(total)) / F.col("with_entity")) >= LEAST_BITS)
+    )
+    return scratch.write(disclosed.select("term").distinct(), "disclosed")
+
+
 def find_personal_data(docs: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """``doc_id``, ``text_id`` (a hash of the text), ``entities`` and ``terms`` of each row of ``docs``, as spans.
 
+    ``terms`` has every occurrence of a revealing term outside the entities, whether or not the text has the entity.
     A null text counts as empty. Rows with equal ``doc_id`` and text get the same spans.
     """
     scratch = scratch or Scratch(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+    entities = F.concat(*(find_spans(F.col("text"), p, k, keep) for k, (p, keep) in enumerate(RULES)))
+    rest = F.when(F.size("entities") > 0, _blanked(F.col("text"))).otherwise(F.col("text"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower(rest), F.lit(TERM), F.lit(0)))
     found = scratch.write(
-        docs.select(
-            "doc_id",
-            F.xxhash64("text").alias("text_id"),
-            F.concat(*(find_spans(F.col("text"), p, k, keep, around=CONTEXT) for k, (p, keep) in enumerate(RULES))).alias("entities"),
+        docs.withColumn("entities", entities).select(
+            "doc_id", F.xxhash64("text").alias("text_id"), "entities", F.filter(words, lambda w: F.length(w) >= 3).alias("words")
         ),
         "found",
     )
-    beside = found.select("doc_id", "text_id", F.explode("entities").alias("e"))
-    # A word cut off by the edge of the context doesn't count.
-    before = F.when(F.length("e.before") < CONTEXT, F.col("e.before")).otherwise(F.regexp_replace("e.before", r"^[^\x20\x09-\x0D]+", ""))
-    after = F.when(F.length("e.after") < CONTEXT, F.col("e.after")).otherwise(F.regexp_replace("e.after", r"[^\x20\x09-\x0D]+$", ""))
-
-    def words(context: Column, start: Column) -> Column:
-        spans = find_spans(context, WORD, 4, lambda word, group: F.length(word) >= 3)
-        return F.transform(spans, lambda s: F.struct((s["start"] + start).alias("start"), (s["end"] + start).alias("end"), F.lower(s["value"]).alias("term")))
-
-    terms = beside.select(
-        "doc_id",
-        "text_id",
-        F.lower("e.value").alias("entity"),
-        F.xxhash64("e.before", "e.after").alias("context"),
-        F.explode(F.concat(words(before, F.col("e.start") - F.length(before)), words(after, F.col("e.end")))).alias("t"),
-    )
-    terms = scratch.write(terms.select("doc_id", "text_id", "entity", "context", "t.*"), "terms")
-    together = (
-        terms.select("entity", "term", "context").distinct().groupBy("entity", "term").agg(F.count("*").alias("contexts"))
-        .where(F.col("contexts") >= LEAST_CONTEXTS)
-    )
-    together = together.join(
-        terms.select("entity", "term", "text_id").distinct().groupBy("entity", "term").agg(F.count("*").alias("both")), ["entity", "term"]
-    )
-    together = scratch.write(together, "together")
-    asked = together.select("term").distinct()
-    if together.count() <= BROADCAST_ROWS:
-        asked = F.broadcast(asked)
-    occurs = (
-        docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"))).alias("term"))
-        .join(asked, "term")
-        .groupBy("term")
-        .agg(F.count("*").alias("with_term"))
-    )
-    entities = beside.select(F.lower("e.value").alias("entity"), "text_id").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    total = F.lit(float(max(found.count(), 1)))
-    share = F.col("both") / F.greatest("with_term", "both")
-    disclosed = (
-        together.join(occurs, "term")
-        .join(entities, "entity")
-        .where((share >= LEAST_SHARE) & (F.log2(share * total / F.col("with_entity")) >= LEAST_BITS))
-        .select("entity", "term")
+    disclosed = _revealing_terms(found, scratch)
+    if disclosed.count() <= BROADCAST_ROWS:
+        disclosed = F.broadcast(disclosed)
+    sought = (
+        found.select(F.col("doc_id").alias("in_doc"), F.col("text_id").alias("in_text"), F.explode("words").alias("term"))
+        .join(disclosed, "term")
+        .groupBy("in_doc", "in_text")
+        .agg(F.collect_set("term").alias("sought"))
     )
-    span = F.struct("start", "end", F.lit(4).alias("kind"), F.col("term").alias("value"), F.lit("").alias("before"), F.lit("").alias("after"))
+    sought = scratch.write(sought, "sought")
+    places = find_spans(_blanked(F.col("text")), TERM, 4, lambda word, group: F.array_contains("sought", F.lower(word)))
     revealing = (
-        terms.join(disclosed, ["entity", "term"])
-        .groupBy(F.col("doc_id").alias("in_doc"), F.col("text_id").alias("in_text"))
-        .agg(F.collect_set(span).cast(SPAN).alias("terms"))
+        docs.join(sought, F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.xxhash64("text") == F.col("in_text")))
+        .select("in_doc", "in_text", places.alias("terms"))
+        .dropDuplicates(["in_doc", "in_text"])
     )
     return found.join(revealing, F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_id") == F.col("in_text")), "left").select(
         "doc_id", "text_id", "entities", F.coalesce("terms", F.array().cast(SPAN)).alias("terms")
@@ -151,14 +155,16 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     """
     found = find_personal_data(docs).where(F.size("terms") > 0)
     terms = found.groupBy("doc_id", "text_id").agg(
-        F.array_distinct(F.flatten(F.collect_list(F.transform("terms", lambda s: s["value"])))).alias("_terms")
+        F.array_distinct(F.flatten(F.collect_list(F.transform("terms", lambda s: F.lower(s["value"]))))).alias("_terms")
     )
     terms = terms.select(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text"), "_terms")
     same = docs.doc_id.eqNullSafe(F.col("_id")) & (F.xxhash64(docs.text) == F.col("_text"))
     clean = docs.join(terms, same, "left")
     for kind, (pattern, keep) in enumerate(RULES):
         clean = clean.withColumn("text", replace_matches(F.col("text"), pattern, keep, f"[{KINDS[kind].upper()}]"))
-    masked = replace_matches(F.col("text"), WORD, lambda w: F.array_contains("_terms", F.lower(w)), "[TERM]")
+    # The marks of entities match first, so no term is found in them.
+    marks = "|".join(kind.upper() for kind in KINDS[:4])
+    masked = replace_matches(F.col("text"), rf"\[(?:{marks})\]|{TERM}", lambda w: F.array_contains("_terms", F.lower(w)), "[TERM]")
     clean = clean.withColumn("text", F.when(F.col("_terms").isNull(), F.col("text")).otherwise(masked))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))

@@ -51,10 +51,10 @@ def find_spans(
     return F.when(text.rlike(pattern), bind(gaps, spans)).otherwise(F.array().cast(SPAN))
 
 
-def replace_matches(text: Column, pattern: str, keep: Callable[[Column], Column], by: str) -> Column:
-    """``text`` with every match that ``keep`` accepts replaced."""
+def replace_matches(text: Column, pattern: str, keep: Callable[[Column], Column], by: str | Callable[[Column], Column]) -> Column:
+    """``text`` with every match that ``keep`` accepts replaced by ``by``, or by what it makes of the match."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    swapped = F.transform(matches, lambda m: F.when(keep(m), F.lit(by)).otherwise(m))
+    swapped = F.transform(matches, lambda m: F.when(keep(m), by(m) if callable(by) else F.lit(by)).otherwise(m))
     pieces = F.zip_with(F.split(text, pattern, -1), swapped, lambda gap, m: F.concat(gap, F.coalesce(m, F.lit(""))))
     return F.when(text.rlike(pattern), F.array_join(pieces, "")).otherwise(text)
 
