@@ -4,6 +4,9 @@ A paragraph is hashed to a wide vector, and a document's fingerprint is the sum
 powers of two. The order of paragraphs doesn't matter, and a fingerprint can be updated by adding or subtracting
 the vector of a paragraph that is inserted or deleted.
 
+Line breaks separate paragraphs and belong to none. They are counted in a vector of their own, which also tells how
+many paragraphs are empty. So texts have equal fingerprints when their lines are the same in any order.
+
 The vector has two parts. ``EXACT`` lanes hold random 64-bit numbers: sums that are equal mean, but for an
 infinitesimal chance, equal multisets. ``SIGNS`` lanes hold +1 or -1 modulo 2**32: the cosine of two such sums
 estimates how much the multisets have in common, to about 1 / sqrt(SIGNS).
@@ -30,6 +33,8 @@ SIGNS = 128
 PHRASE = 8
 #: Text bytes in one range of documents.
 RANGE_BYTES = 32_000_000
+#: What a line break adds to the exact lanes. It adds no signs, or texts with many lines would all be alike.
+_BREAK = np.random.default_rng(7_044).integers(1, 2**63, EXACT, dtype=np.uint64) | np.uint64(1)
 _SEEDS = np.random.default_rng(7_043).integers(1, 2**63, EXACT + SIGNS // 64, dtype=np.uint64)
 
 
@@ -47,14 +52,22 @@ def fingerprints(texts: pa.Array) -> np.ndarray:
     out = np.zeros((len(texts), EXACT), np.uint64), np.zeros((len(texts), SIGNS), np.int32)
     filled = np.flatnonzero(np.diff(at))
     if len(filled):
-        lines = np.flatnonzero(data[at[0] : at[-1]] == 10) + at[0] + 1
-        # A cut comes before the word that follows one, so white space stays with the paragraph before it.
-        cut = np.flatnonzero(words.hashes() % np.uint64(PHRASE) == 0) + 1
-        starts = np.unique(np.concatenate([at[filled], lines[lines < at[-1]], words.start[cut[cut < len(words.start)]]]))
-        place = np.arange(at[0], at[-1]) - np.repeat(starts, np.diff(np.append(starts, at[-1])))
+        body = data[at[0] : at[-1]]
+        lines = np.unique(np.concatenate([at, np.flatnonzero(body == 10) + at[0] + 1]))
+        # A cut comes before the word that follows one in the same line, so white space stays with the part before it.
+        cut = np.flatnonzero(words.hashes()[:-1] % np.uint64(PHRASE) == 0)
+        cut = cut[np.searchsorted(lines, words.end[cut]) == np.searchsorted(lines, words.start[cut + 1], "right")]
+        starts = np.unique(np.concatenate([lines[lines < at[-1]], words.start[cut + 1]]))
+        ends = np.append(starts[1:], at[-1])
+        place = np.arange(at[0], at[-1]) - np.repeat(starts, ends - starts)
         powers = np.cumprod(np.full(int(place.max()) + 1, 0x9E3779B97F4A7C15, np.uint64), dtype=np.uint64)
-        sums = np.add.reduceat((data[at[0] : at[-1]].astype(np.uint64) + np.uint64(1)) * powers[place], starts - at[0])
-        exact, signs = paragraph_vectors(mix(sums))
+        value = (body.astype(np.uint64) + np.uint64(1)) * powers[place]
+        value[body == 10] = 0
+        exact, signs = paragraph_vectors(mix(np.add.reduceat(value, starts - at[0])))
+        broken = data[ends - 1] == 10
+        empty = broken & (ends - starts == 1)
+        exact[empty], signs[empty] = 0, 0
+        exact[broken] += _BREAK
         first = np.searchsorted(starts, at[filled])
         out[0][filled] = np.add.reduceat(exact, first, axis=0)
         out[1][filled] = np.add.reduceat(signs, first, axis=0, dtype=np.int32)

@@ -7,7 +7,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from rows import WORD, documents, texts
+from rows import WORD, documents, texts, words
 
 from ratelake.llm.multiset_hash import compare_edits, fingerprints, likeness
 from ratelake.llm.ngram_join import one_of_each_group, similar_documents
@@ -74,6 +74,14 @@ def test_fingerprints_add_up_and_ignore_order():
     assert np.array_equal(likeness(both[None], turned[None]), [1.0])
 
 
+def test_fingerprints_ignore_which_paragraph_is_last():
+    lines = ["", "  indented line", "", *(" ".join(words(k, 40)) for k in range(6))]
+    prints = fingerprints(pa.array(["\n".join(lines[k:] + lines[:k]) for k in range(len(lines))]))
+    assert (prints == prints[0]).all()
+    fewer, more, apart = fingerprints(pa.array(["a\nb", "a\n\nb", "ab"]))
+    assert (fewer != more).any() and (fewer != apart).any()
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     for operator in (similar_documents, remove_repeated_passages, compare_edits, one_of_each_group):
