@@ -62,14 +62,19 @@ def find_secrets(docs: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     key = [F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("doc"), "text_id"]
     role = F.element_at(F.array(*map(F.lit, ROLES)), F.col("part.kind") + 1)
     parts = found.where(F.size("weak") > 0).select(*key, F.explode(F.concat("strong", "weak")).alias("part")).distinct()
-    parts = parts.withColumns({"role": role, "cell": F.floor(F.col("part.start") / SCOPE)})
-    # A part meets what starts in its own stretch of text and in those that it can reach.
-    reach = F.sequence(F.col("cell") - 1, F.floor((F.col("part.end") + SCOPE) / SCOPE))
-    weak = parts.where("part.kind >= 3").select("doc", "text_id", F.col("part").alias("own"), F.col("role").alias("own_role"), F.explode(reach).alias("cell"))
+    parts = parts.withColumns({"role": role, "first": F.floor(F.col("part.start") / SCOPE)})
+    # A part lies in all stretches of text from its start to its end, and meets what lies in those that it can reach.
+    reach = F.sequence(F.col("first") - 1, F.floor((F.col("part.end") + SCOPE) / SCOPE))
+    weak = parts.where("part.kind >= 3").select(
+        "doc", "text_id", F.col("part").alias("own"), F.col("role").alias("own_role"), (F.col("first") - 1).alias("own_first"), F.explode(reach).alias("cell")
+    )
+    parts = parts.withColumn("cell", F.explode(F.sequence("first", F.floor(F.col("part.end") / SCOPE))))
+    # Two parts may share many stretches; the first of those counts.
+    once = F.col("cell") == F.greatest("first", "own_first")
     near = (F.col("part.start") - F.col("own.end") < SCOPE) & (F.col("own.start") - F.col("part.end") < SCOPE)
     with_roles = (
         weak.join(parts, ["doc", "text_id", "cell"])
-        .where(near)
+        .where(once & near)
         .groupBy("doc", "text_id", "own", "own_role")
         .agg(F.bit_or("role").alias("near"))
     )
