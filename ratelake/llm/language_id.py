@@ -154,11 +154,15 @@ def languages_identified(spark: SparkSession, root: str) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text has a language; where ``lang`` is null, the predicted one is filled in."""
-    found = identify_languages(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.min("lang_pred").alias("_lang"))
+    """The rows of ``docs`` whose text has a letter; where ``lang`` is null, the predicted one is filled in.
+
+    If there are no labels to learn from, nothing is predicted and ``lang`` stays null.
+    """
+    predicted = F.when(F.col("lang_pred") != UNDETERMINED, F.col("lang_pred"))
+    found = identify_languages(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.min(predicted).alias("_lang"))
     return (
         docs.join(found, docs.doc_id.eqNullSafe(F.col("_id")))
-        .where((F.col("_lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
+        .where(F.col("text").rlike(r"\p{L}"))
         .withColumn("lang", F.coalesce("lang", "_lang"))
         .select(docs.columns)
     )

@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from rows import documents, texts
 
 from ratelake.llm.curriculum import in_training_order, mix_sources, source_targets
@@ -81,6 +82,12 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert identify_languages(documents(spark, [])).count() == 0
 
 
+def test_texts_stay_where_no_language_is_labelled(spark):
+    docs = documents(spark, [(1, None), (2, "12 34 !?"), *((k, f"plain words {k}") for k in range(3, 20))])
+    docs = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {(r.doc_id, r.lang) for r in in_known_language(docs).collect()} == {(k, None) for k in range(3, 20)}
+
+
 def test_quality_of_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
