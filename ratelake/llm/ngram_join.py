@@ -263,7 +263,15 @@ def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near copies: of each component the document with the smallest ``doc_id`` stays.
 
-    Of repeated rows of one ``doc_id``, all stay or go together.
+    Of rows with equal ``doc_id`` and text, one stays. Rows of one ``doc_id`` with different texts stay or go together.
     """
-    dropped = similar_documents(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs.doc_id == dropped.dropped_id, "left_anti")
+    scratch = Scratch(docs.sparkSession)
+    dropped = similar_documents(docs, scratch=scratch).where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
+    kept = docs.join(dropped, docs.doc_id == dropped.dropped_id, "left_anti")
+    key = F.xxhash64(docs.doc_id, docs.text)
+    repeated = scratch.write(docs.groupBy(key.alias("repeated")).agg(F.count("*").alias("rows")).where("rows > 1").select("repeated"), "repeated")
+    if repeated.isEmpty():
+        return kept
+    # Only repeated rows are compared by their texts.
+    again = kept.join(repeated, key == repeated.repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, key == repeated.repeated, "left_anti").union(again)

@@ -42,6 +42,12 @@ def test_components_match_all_pairs(spark):
     assert kept == {d for d, (_, c) in components(rows).items() if d == c}
 
 
+def test_one_row_stays_of_a_document_loaded_twice(spark):
+    rows = [(1, "some words of a text"), (2, None), (3, "other words in this one"), (3, "and a second text of it")]
+    kept = one_of_each_group(documents(spark, rows + rows[:3])).collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == sorted((d, t or "") for d, t in rows)
+
+
 def test_passages_match_all_windows(spark):
     rows = texts()
     seen, want = set(), {}
