@@ -106,9 +106,18 @@ def mix_sources(docs: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     )
 
 
+def _by_position(rows: DataFrame) -> DataFrame:
+    """``rows`` range-sorted by ``_position``, then ``_id``; both are dropped."""
+    return rows.repartitionByRange("_position", "_id").sortWithinPartitions("_position", "_id").drop("_id", "_position")
+
+
 def curriculum_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Every document with its source's target and the words that the mix takes of it."""
-    return mix_sources(read_documents(spark, root))
+    """Every document with its source's target and the words that the mix takes of it, in training order.
+
+    A document stands where its first pass is due; those that the mix doesn't take come at the end.
+    """
+    first = F.coalesce(F.get("positions", F.lit(0)), F.lit(1.0))
+    return _by_position(mix_sources(read_documents(spark, root)).withColumns({"_position": first, "_id": F.col("doc_id")}))
 
 
 def in_training_order(docs: DataFrame) -> DataFrame:
@@ -122,9 +131,4 @@ def in_training_order(docs: DataFrame) -> DataFrame:
         F.col("doc_id").alias("_id"),
         F.explode(F.when(F.col("_size") == 0, F.array(F.lit(1.0))).otherwise(F.col("_positions"))).alias("_position"),
     )
-    return (
-        docs.join(plan, docs.doc_id.eqNullSafe(F.col("_id")))
-        .repartitionByRange("_position", "_id")
-        .sortWithinPartitions("_position", "_id")
-        .drop("_id", "_position")
-    )
+    return _by_position(docs.join(plan, docs.doc_id.eqNullSafe(F.col("_id"))))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from rows import documents, texts
 
-from ratelake.llm.curriculum import in_training_order, mix_sources, source_targets
+from ratelake.llm.curriculum import curriculum_mix, in_training_order, mix_sources, source_targets
 from ratelake.llm.language_id import identify_languages, in_known_language
 from ratelake.llm.packing import cut_at_spaces, pack_documents, packing_plan
 from ratelake.llm.quality_ranking import rank_documents
@@ -36,6 +36,12 @@ def test_mix_reaches_targets(spark):
     assert mix_sources(documents(spark, [])).count() == 0
 
 
+def test_mix_comes_in_training_order(spark, data_dir):
+    rows = curriculum_mix(spark, f"{data_dir}/sf0.01").collect()
+    places = [(r.positions[0] if r.positions else 1.0, r.doc_id) for r in rows]
+    assert len(places) == 1000 and places == sorted(places)
+
+
 def test_packed_pieces_hold_every_id_once(spark):
     from tokenizers import Tokenizer
 
