@@ -19,6 +19,7 @@ chunks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ LIKE = 75
 SKETCH = 64
 #: A token in more sets than this is common.
 COMMON = 32
+#: Chance to miss a linked pair for which the shares below are lowered when less than LIKE percent link.
+MISS = 1e-10
 #: Share of common tokens from which a set is compared in groups led by common tokens.
 COMMON_SHARE = 0.4
 #: Share of a query's sketch that a group must be able to cover.
@@ -46,6 +49,21 @@ QUERY_CHUNK = 4_096
 BROADCAST_ROWS = 1_000_000
 
 
+def safe_shares(like: int) -> tuple[float, float]:
+    """``BOUND_SHARE`` and ``COMMON_SHARE``, lowered where links of ``like`` percent need it.
+
+    Linked pairs share a binomial number of their ``SKETCH`` hashes; all but ``MISS`` of them share ``least`` or more.
+    """
+    if like >= LIKE:
+        return BOUND_SHARE, COMMON_SHARE
+    least, below, p = 0, 0.0, like / 100
+    while (below := below + comb(SKETCH, least) * p**least * (1 - p) ** (SKETCH - least)) <= MISS:
+        least += 1
+    if not least:
+        raise ValueError(f"sketches of {SKETCH} hashes are too small to find links of {like} percent")
+    return min(BOUND_SHARE, least / SKETCH), min(COMMON_SHARE, (least - 0.5) / SKETCH)
+
+
 def shingle_sets(batch: pa.RecordBatch, width: int) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text; one shingle if it has fewer words, none without words."""
     words = find_words(batch.column("text"))
@@ -151,8 +169,9 @@ def similar_documents(
     ``component_id`` is the smallest ``doc_id`` reachable over links of ``like`` percent Jaccard similarity or
     more, the document's own included. Words are compared without regard to the case of A-Z. A document with fewer
     than ``width`` words has its whole sequence as the one shingle; one without words, or with a null text, has
-    none and links with nothing. Repeated rows give repeated result rows with the same component.
+    none and links with nothing. A ``like`` too low for the sketches is refused. Repeated rows give repeated result rows with the same component.
     """
+    bound_share, common_share = safe_shares(like)
     spark = docs.sparkSession
     scratch = scratch or Scratch(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -191,11 +210,11 @@ def similar_documents(
         queries.join(matrix, "token")
         .groupBy("id", "lead", "part")
         .agg(F.count("*").alias("shared"), F.first("kept").alias("kept"), F.first("free").alias("free"))
-        .where(F.col("shared") + F.col("free") >= BOUND_SHARE * F.col("kept"))
+        .where(F.col("shared") + F.col("free") >= bound_share * F.col("kept"))
         .select(F.lit(False).alias("dense"), "lead", "part", "id")
     )
 
-    dense_sets = sets.where(F.col("common") > COMMON_SHARE * F.col("kept"))
+    dense_sets = sets.where(F.col("common") > common_share * F.col("kept"))
     dense = scratch.write(_grouped(tokens, dense_sets, "common_lead"), "dense")
     unions = (
         tokens.select("id", "token")
@@ -210,7 +229,7 @@ def similar_documents(
         .groupBy("lead", "part", "to_lead", "to_part")
         .agg(F.count("*").alias("shared"))
         .join(least, ["lead", "part"])
-        .where(F.col("shared") >= BOUND_SHARE * F.col("least"))
+        .where(F.col("shared") >= bound_share * F.col("least"))
     )
     routes = routes.union(
         dense.join(bound, ["lead", "part"]).select(F.lit(True), F.col("to_lead"), F.col("to_part"), "id")

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from rows import WORD, documents, texts, words
 
 from ratelake.llm.multiset_hash import compare_edits, fingerprints, likeness
@@ -42,6 +43,15 @@ def test_components_match_all_pairs(spark):
     assert kept == {d for d, (_, c) in components(rows).items() if d == c}
 
 
+def test_weaker_links_are_found_too(spark):
+    # The first of each pair is the start of the second, 200 of its 480 shingles.
+    rows = [(2 * k + half, " ".join(words(k, 204 + 280 * half))) for k in range(60) for half in (0, 1)]
+    got = {r.doc_id: r.component_id for r in similar_documents(documents(spark, rows), like=40).collect()}
+    assert got == {d: d - d % 2 for d, _ in rows}
+    with pytest.raises(ValueError):
+        similar_documents(documents(spark, rows), like=20)
+
+
 def test_one_row_stays_of_a_document_loaded_twice(spark):
     rows = [(1, "some words of a text"), (2, None), (3, "other words in this one"), (3, "and a second text of it")]
     kept = one_of_each_group(documents(spark, rows + rows[:3])).collect()
