@@ -52,14 +52,23 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return at.astype(np.int64), np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
 
 
+def multipliers(n: int) -> np.ndarray:
+    """A random odd number for each place in a word or paragraph. They follow no rule, or texts that do would hash alike."""
+    return mix(np.arange(1, n + 1, dtype=np.uint64) * _STEP) | np.uint64(1)
+
+
 @dataclass
 class Words:
-    """Words of a slice of documents: their byte ranges and the first word of each document."""
+    """Words of a slice of documents: their byte ranges and the first word of each document.
+
+    ``inside`` tells for each byte whether it belongs to words.
+    """
 
     data: np.ndarray
     start: np.ndarray
     end: np.ndarray
     first: np.ndarray
+    inside: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -73,9 +82,8 @@ class Words:
         data = self.data[low:high]
         length = self.end - self.start
         place = np.arange(high - low) - np.repeat(self.start - low, np.diff(np.append(self.start, high)))
-        powers = np.cumprod(np.full(int(place.max()) + 1, _STEP, np.uint64), dtype=np.uint64)
-        value = (_BYTE_LOWER if lower else _BYTE)[data] * powers[place]
-        value[~_IN_WORD[data]] = 0
+        value = (_BYTE_LOWER if lower else _BYTE)[data] * multipliers(int(place.max()) + 1)[place]
+        value[~self.inside[data]] = 0
         return mix(np.add.reduceat(value, self.start - low) + length.astype(np.uint64))
 
     def windows(self, hashes: np.ndarray, width: int) -> np.ndarray:
@@ -89,11 +97,11 @@ class Words:
         return mix(total)
 
 
-def find_words(texts: pa.Array) -> Words:
-    """Words of each text; a null text has none."""
+def find_words(texts: pa.Array, in_word: np.ndarray = _IN_WORD) -> Words:
+    """Words of each text; a null text has none. ``in_word`` tells for each byte whether it belongs to words."""
     at, data = text_bytes(texts)
     low, high = int(at[0]), int(at[-1])
-    inside = _IN_WORD[data[low:high]]
+    inside = in_word[data[low:high]]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
@@ -101,4 +109,4 @@ def find_words(texts: pa.Array) -> Words:
     begins[edge] = inside[edge]
     ends[edge - 1] = inside[edge - 1]
     start = np.flatnonzero(begins) + low
-    return Words(data, start, np.flatnonzero(ends) + low + 1, np.searchsorted(start, at))
+    return Words(data, start, np.flatnonzero(ends) + low + 1, np.searchsorted(start, at), in_word)
