@@ -32,9 +32,9 @@ ABSORBED = 80
 #: A score is this many times the occurrences of a phrase, over those of its parts.
 SCALE = 2_000_000
 #: Words of text whose suffixes are sorted in one task, text bytes read at once, and phrase bytes held before they are sent.
-PART_WORDS = 2_500_000
+PART_WORDS = 1_500_000
 SLICE_BYTES = 4_000_000
-HELD_BYTES = 32_000_000
+HELD_BYTES = 16_000_000
 #: Pairs of words with at least this share of all words can be common, so there are at most 100,000.
 COMMON = 1e-5
 UNKNOWN_LANGUAGE = "und"
@@ -159,7 +159,8 @@ def equal_parts(keys: np.ndarray, weights: np.ndarray, least: int, complete_from
     while stack:
         rows, depth = stack.pop()
         needed = least if depth >= complete_from else 1
-        if not len(rows) or (needed > 1 and weights[rows].sum() < needed):
+        # Each pointer weighs 1 or more.
+        if not len(rows) or (len(rows) < needed and weights[rows].sum() < needed):
             continue
         key = keys[rows, depth]
         pivot = key[len(key) // 2]
@@ -173,6 +174,17 @@ def equal_parts(keys: np.ndarray, weights: np.ndarray, least: int, complete_from
                 stack.append((equal, depth + 1))
 
 
+def _columns(phrases: bytes) -> np.ndarray:
+    """Hashes of the words of each phrase, a phrase to a line, and 0 where it has fewer than ``LONGEST``."""
+    found = Suffixes(pa.array([phrases], pa.binary()))
+    first = found.words.first[:-1]
+    columns = np.zeros((len(first), LONGEST), np.uint64)
+    for k in range(LONGEST):
+        long = found.left[first] > k
+        columns[long, k] = found.hashes[first[long] + k]
+    return columns
+
+
 def _sort_suffixes(least: int):
     """Phrases and their counts in each part. Those of two words that are dealt out apart are counted in full, however rare."""
 
@@ -184,18 +196,12 @@ def _sort_suffixes(least: int):
                 held[part, apart, lang][1].append(counts)
         for key in list(held):
             texts, counts = held.pop(key)
-            found = Suffixes(pa.array([b"".join(texts)], pa.binary()))
-            first, weights = found.words.first[:-1], np.frombuffer(b"".join(counts), "<i4").astype(np.int64)
-            columns = np.zeros((len(first), LONGEST), np.uint64)
-            for k in range(LONGEST):
-                long = found.left[first] > k
-                columns[long, k] = found.hashes[first[long] + k]
-            rows = list(equal_parts(columns, weights, least, 2 if key[1] else 0))
-            del columns, weights
-            phrases = []
-            for depth, row, _ in rows:
-                at = first[row]
-                phrases.append(b" ".join(found.words.data[a:b].tobytes() for a, b in zip(found.words.start[at : at + depth], found.words.end[at : at + depth])))
+            columns = np.concatenate([_columns(text) for text in texts])
+            rows = list(equal_parts(columns, np.frombuffer(b"".join(counts), "<i4").astype(np.int64), least, 2 if key[1] else 0))
+            del columns
+            body = np.frombuffer(b"".join(texts), np.uint8)
+            ends = np.append(-1, np.flatnonzero(body == 10))
+            phrases = [b" ".join(body[ends[row] + 1 : ends[row + 1]].tobytes().split()[:depth]) for depth, row, _ in rows]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([key[2]] * len(rows), pa.string()),

@@ -94,21 +94,28 @@ def _beginnings(root: int):
     return run
 
 
+def _letter_bit(code: Column) -> Column:
+    """One of 64 bits for a letter's code point."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), code % 64)
+
+
 def _trie(words: DataFrame, root: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Start states and edges of the tries of ``words`` (``id``, ``word``) and of their reverses.
 
-    An edge leads from ``node`` to ``child`` by the letters of ``label``; ``ends`` is the id of the word that ends there.
+    An edge leads from ``node`` to ``child`` by the letters of ``label``; ``ends`` is the id of the word that ends there, and
+    ``onward`` has a bit for each letter that goes on from there.
     """
     begun = words.select("id", "word").mapInArrow(_beginnings(root), "id long, backward boolean, depth int, node long, letter int")
     begun = scratch.write(begun, "beginnings")
     # Nodes are the roots, branches and ends of words. One word of each node makes the edge that leads there.
     nodes = begun.where(F.col("depth") > root).groupBy("node").agg(
-        F.min("letter").alias("least"), F.max("letter").alias("most"), F.max(F.when(F.col("letter").isNull(), F.col("id"))).alias("ends"), F.min("id").alias("by")
+        F.min("letter").alias("least"), F.max("letter").alias("most"), F.max(F.when(F.col("letter").isNull(), F.col("id"))).alias("ends"), F.min("id").alias("by"),
+        F.bit_or(_letter_bit(F.col("letter"))).alias("onward"),
     )
     nodes = nodes.where("least <> most OR ends IS NOT NULL").drop("least", "most")
-    stop = F.struct("depth", "node", "ends", "by").alias("stop")
+    stop = F.struct("depth", "node", "ends", "by", "onward").alias("stop")
     none = F.lit(None).cast("long")
-    stops = begun.where(F.col("depth") == root).withColumns({"ends": none, "by": none}).select("id", "backward", stop)
+    stops = begun.where(F.col("depth") == root).withColumns({"ends": none, "by": none, "onward": none}).select("id", "backward", stop)
     stops = stops.union(begun.where(F.col("depth") > root).join(nodes, "node").select("id", "backward", stop))
     walks = stops.groupBy("id", "backward").agg(F.array_sort(F.collect_list("stop")).alias("stops")).join(words.select("id", "word"), "id")
     walks = scratch.write(walks.withColumn("letters", F.when(F.col("backward"), F.reverse("word")).otherwise(F.col("word"))).drop("word"), "walks")
@@ -117,6 +124,7 @@ def _trie(words: DataFrame, root: int, scratch: Scratch) -> tuple[DataFrame, Dat
         F.col("step.a.node").alias("node"),
         F.col("step.b.node").alias("child"),
         "step.b.ends",
+        F.coalesce("step.b.onward", F.lit(0).cast("long")).alias("onward"),
         F.substring("letters", F.col("step.a.depth") + 1, F.col("step.b.depth") - F.col("step.a.depth")).alias("label"),
     )
     kept = F.floor((F.length("letters") + F.col("backward").cast("int")) / 2)
@@ -136,10 +144,13 @@ def _follow(states: DataFrame, edges: DataFrame) -> DataFrame:
         after = F.col("position") + size + longer
         return F.when((after <= F.length("letters")) & same, F.struct(after.alias("position"), (F.col("edits") + edits).alias("edits")))
 
-    ways = F.array_compact(F.array(fits(0, 0), fits(0, 1), fits(1, 1), fits(-1, 1)))
-    return states.join(edges, "node").select("id", "letters", F.col("child").alias("node"), "ends", F.explode(ways).alias("way")).select(
-        "id", "letters", "way.position", "node", "way.edits", "ends"
-    )
+    ways = F.explode(F.array(fits(0, 0), fits(0, 1), fits(1, 1), fits(-1, 1))).alias("way")
+    found = states.join(edges, "node").select("id", "letters", F.col("child").alias("node"), "ends", "onward", ways).where("way IS NOT NULL")
+    found = found.select("id", "letters", "way.position", "node", "way.edits", "ends", "onward")
+    # After an edit, the word must end here or go on with its next letter.
+    rest = F.substring("letters", F.col("position") + 1, F.lit(1))
+    goes_on = F.when(rest == "", F.col("ends").isNotNull()).otherwise(F.col("onward").bitwiseAND(_letter_bit(F.ascii(rest))) != 0)
+    return found.where((F.col("edits") == 0) | goes_on).drop("onward")
 
 
 def near_words(words: DataFrame, scratch: Scratch, least_letters: int = LEAST_LETTERS) -> DataFrame:

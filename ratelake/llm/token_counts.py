@@ -11,7 +11,6 @@ them where the text is read. Only the others are joined by a shuffle, where no k
 from __future__ import annotations
 
 import os
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -28,26 +27,21 @@ TOKEN_LIMIT = 2048
 #: Pre-tokens whose pieces are sent to all tasks, and the length in bytes up to which they are.
 MOST_KNOWN = 200_000
 KNOWN_BYTES = 64
-#: Cuts between an ASCII letter and the punctuation after it, where every token ends.
-_PUNCTUATED = re.compile(rb"(?<=[A-Za-z])(?=[.,;:!?])")
-_SPACES = b" \t\r\n"
+_PUNCTUATION = b".,;:!?"
 
 
 def pretokens(text: bytes) -> Counter[bytes]:
-    """Frequencies of the parts of a UTF-8 text between white space, with punctuation after a word apart.
+    """Frequencies of the parts of a UTF-8 text between white space, with the punctuation that follows a word apart.
 
-    It suits tokenizers that drop white space and never join a letter with punctuation that follows it.
+    It suits tokenizers that drop white space and end every token between an ASCII letter and punctuation after it.
     """
-    for space in _SPACES[1:]:
-        text = text.replace(bytes([space]), b" ")
     found: Counter[bytes] = Counter()
-    for part, n in Counter(text.split(b" ")).items():
-        if part[-1:].isalnum() or len(part) < 2:
-            found[part] += n
-        else:
-            for piece in _PUNCTUATED.split(part):
-                found[piece] += n
-    del found[b""]
+    for part, n in Counter(text.split()).items():
+        word = part.rstrip(_PUNCTUATION)
+        if len(word) < len(part) and word[-1:].isalpha():
+            found[word] += n
+            part = part[len(word) :]
+        found[part] += n
     return found
 
 
