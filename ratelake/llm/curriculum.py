@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.llm.ranking import total_before
-from ratelake.llm.storage import Scratch, read_documents
+from ratelake.llm.storage import Scratch, free_name, read_documents
 
 #: Weights of the sources in their order, repeated.
 WEIGHTS = (1, 2, 3)
@@ -106,9 +106,9 @@ def mix_sources(docs: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     )
 
 
-def _by_position(rows: DataFrame) -> DataFrame:
-    """``rows`` range-sorted by ``_position``, then ``_id``; both are dropped."""
-    return rows.repartitionByRange("_position", "_id").sortWithinPartitions("_position", "_id").drop("_id", "_position")
+def _by_position(rows: DataFrame, *order: str) -> DataFrame:
+    """``rows`` range-sorted by the columns of ``order``, which are dropped."""
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).drop(*order)
 
 
 def curriculum_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -117,7 +117,7 @@ def curriculum_mix(spark: SparkSession, root: str) -> DataFrame:
     A document stands where its first pass is due; those that the mix doesn't take come at the end.
     """
     first = F.coalesce(F.get("positions", F.lit(0)), F.lit(1.0))
-    return _by_position(mix_sources(read_documents(spark, root)).withColumns({"_position": first, "_id": F.col("doc_id")}))
+    return _by_position(mix_sources(read_documents(spark, root)).withColumns({"_position": first, "_id": F.col("doc_id")}), "_position", "_id")
 
 
 def in_training_order(docs: DataFrame) -> DataFrame:
@@ -127,8 +127,9 @@ def in_training_order(docs: DataFrame) -> DataFrame:
     Documents without words stay, at the end.
     """
     mixed = mix_sources(docs).groupBy("doc_id").agg(F.max("size").alias("_size"), F.max("positions").alias("_positions"))
+    of, position = free_name(docs, "of"), free_name(docs, "position")
     plan = mixed.select(
-        F.col("doc_id").alias("_id"),
-        F.explode(F.when(F.col("_size") == 0, F.array(F.lit(1.0))).otherwise(F.col("_positions"))).alias("_position"),
+        F.col("doc_id").alias(of),
+        F.explode(F.when(F.col("_size") == 0, F.array(F.lit(1.0))).otherwise(F.col("_positions"))).alias(position),
     )
-    return _by_position(docs.join(plan, docs.doc_id.eqNullSafe(F.col("_id"))))
+    return _by_position(docs.join(plan, docs.doc_id.eqNullSafe(F.col(of))), position, of)

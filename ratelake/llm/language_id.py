@@ -7,7 +7,6 @@ that wins most pairs is predicted. Related languages are told apart by what diff
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -15,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from ratelake.llm.storage import read_documents
 from ratelake.llm.words import text_bytes, text_slices
@@ -29,7 +29,8 @@ FAMILIES = {
 LEARNED_FROM = 1_000
 UNDETERMINED = "und"
 FEATURES = 2_048
-_LETTER = re.compile(r"[^\W\d_]")
+#: Texts whose features are made at once, so that short ones take no more memory than long ones.
+ROWS = 1_000
 #: Letters without regard to the case of A-Z, bytes of other letters as they are, everything else alike.
 _FOLDED = np.arange(256, dtype=np.uint32)
 _FOLDED[65:91] += 32
@@ -37,28 +38,32 @@ _FOLDED[[*range(65), *range(91, 97), *range(123, 128)]] = 32
 
 
 def trigram_shares(texts: pa.Array) -> np.ndarray:
-    """Square roots of the shares of hashed letter trigrams, one row of length 1 (or 0) for each text."""
+    """Square roots of the shares of hashed letter trigrams, one row for each text, and a last column of ones."""
     at, data = text_bytes(texts)
     body = _FOLDED[data[at[0] : at[-1]]]
-    out = np.zeros((len(texts), FEATURES))
+    out = np.zeros((len(texts), FEATURES + 1), np.float32)
+    out[:, -1] = 1
     if len(body) < 3:
         return out
     doc = np.repeat(np.arange(len(texts)), np.diff(at))
     code = (body[:-2] * 65_536 + body[1:-1] * 256 + body[2:]) * np.uint32(2_654_435_761) >> np.uint32(21)
     whole = (doc[:-2] == doc[2:]) & ((body[:-2] != 32) | (body[1:-1] != 32))
-    counts = np.bincount(doc[:-2][whole] * FEATURES + code[whole], minlength=out.size).reshape(out.shape)
-    return np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1))
+    counts = np.bincount(doc[:-2][whole] * FEATURES + code[whole], minlength=len(out) * FEATURES).reshape(len(out), FEATURES)
+    out[:, :-1] = np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1))
+    return out
 
 
 def fit_svm(x: np.ndarray, side: np.ndarray, ridge: float = 1e-4, steps: int = 150) -> np.ndarray:
-    """Weights, the last one constant, that minimise the squared hinge loss; ``side`` is 1 or -1, weighed evenly."""
-    x = np.hstack([x, np.ones((len(x), 1))])
-    share = np.where(side > 0, 0.5 / max((side > 0).sum(), 1), 0.5 / max((side < 0).sum(), 1))
-    weights = ahead = np.zeros(x.shape[1])
+    """Weights that minimise the squared hinge loss; ``side`` is 1 or -1, weighed evenly, or 0 for rows that don't count.
+
+    ``x`` has 32-bit numbers, as the weights do, so that no step copies it.
+    """
+    share = np.where(side > 0, 0.5 / max((side > 0).sum(), 1), 0.5 / max((side < 0).sum(), 1)) * (side != 0)
+    weights = ahead = np.zeros(x.shape[1], np.float32)
     for k in range(steps):
         slack = np.maximum(0, 1 - side * (x @ ahead))
-        step = ahead + 0.25 * (2 * x.T @ (share * side * slack) - ridge * ahead)
-        weights, ahead = step, step + k / (k + 3) * (step - weights)
+        step = ahead + np.float32(0.25) * (2 * ((share * side * slack).astype(np.float32) @ x) - np.float32(ridge) * ahead)
+        weights, ahead = step, step + np.float32(k / (k + 3)) * (step - weights)
     return weights
 
 
@@ -66,20 +71,20 @@ class LanguageModel:
     """Machines for the families, and for each pair of languages within one."""
 
     def __init__(self, x: np.ndarray, langs: np.ndarray):
+        """Learn from the features of texts and their languages."""
         family_of = {lang: family for family, members in FAMILIES.items() for lang in members}
         own = np.array([family_of.get(lang, lang) for lang in langs])
         self.families = sorted(set(own))
         self.members = {f: sorted(set(langs[own == f])) for f in self.families}
         self.by_family = np.array([fit_svm(x, np.where(own == f, 1, -1)) for f in self.families]).T
         self.by_pair = {
-            pair: fit_svm(x[np.isin(langs, pair)], np.where(langs[np.isin(langs, pair)] == pair[0], 1, -1))
+            pair: fit_svm(x, np.select([langs == pair[0], langs == pair[1]], [1, -1]))
             for members in self.members.values()
             for pair in combinations(members, 2)
         }
 
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Language of each row, and a confidence from 0 to 1 that falls with the closest decision."""
-        x = np.hstack([x, np.ones((len(x), 1))])
         margins = x @ self.by_family
         best = margins.argmax(1)
         sure = margins.max(1)
@@ -98,45 +103,62 @@ class LanguageModel:
         return langs, 1 / (1 + np.exp(-4 * np.clip(sure, -10, 10)))
 
 
-def identify_languages(docs: DataFrame, labelled: DataFrame | None = None, learned_from: int = LEARNED_FROM) -> DataFrame:
-    """``doc_id``, ``held_out``, ``lang_pred`` and ``score`` (confidence, 0 to 1) of each row of ``docs``.
-
-    Learns from about ``learned_from`` documents of each ``lang`` in ``labelled`` (by default ``docs``), chosen by a hash of
-    ``doc_id``, those with ``crc32(doc_id) % 3 = 1`` held out. Only the text counts for a prediction. A text that is
-    null or has no letter is ``UNDETERMINED`` with score 0, and so is every text if there is nothing to learn from.
+def learn_languages(labelled: DataFrame, learned_from: int = LEARNED_FROM) -> LanguageModel | None:
+    """Learn from about ``learned_from`` texts of each ``lang``, chosen by a hash of ``doc_id``; None if there are none.
 
-    The documents counted by language and the features of the chosen ones come to the driver.
+    The documents counted by language and the features of the chosen ones, 8 KB each, come to the driver.
     """
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
-    known = (labelled or docs).where(~held_out & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", F.xxhash64("doc_id").alias("place"), "text")
     counts = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
     share = F.lit(0.0)
     for lang, count in sorted(counts.items()):
         share = F.when(F.col("lang") == lang, min(1.0, learned_from / count)).otherwise(share)
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in text_slices(whole):
-                rows = [r.tobytes() for r in trigram_shares(batch.column("text")).astype(np.float32)]
-                yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(rows, pa.binary())], ["lang", "x"])
-
-    model = None
-    if counts:
-        learned = known.where(place < share).select("lang", "text").mapInArrow(features, "lang string, x binary").toArrow()
-        if learned.num_rows:
-            rows = sorted(zip(learned.column("lang").to_pylist(), learned.column("x").to_pylist()))
-            x = np.frombuffer(b"".join(r[1] for r in rows), np.float32).reshape(-1, FEATURES).astype(float)
-            model = LanguageModel(x, np.array([r[0] for r in rows]))
+            for batch in text_slices(whole, rows=ROWS):
+                rows = pa.array([r.tobytes() for r in trigram_shares(batch.column("text"))], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("place"), rows], ["lang", "place", "x"])
+
+    if not counts:
+        return None
+    chosen = known.where(F.pmod("place", F.lit(1_000_000)) / 1_000_000 < share).mapInArrow(features, "lang string, place long, x binary").toArrow()
+    order = np.lexsort((chosen.column("place").to_numpy(), np.array(chosen.column("lang").to_pylist(), object).astype(str)))
+    x = np.empty((len(order), FEATURES + 1), np.float32)
+    row_of, row = np.argsort(order), 0
+    for chunk in chosen.column("x").chunks:
+        for features_of in chunk:
+            x[row_of[row]] = np.frombuffer(features_of.as_buffer(), np.float32)
+            row += 1
+    langs = np.array(chosen.column("lang").to_pylist())[order]
+    del chosen
+    return LanguageModel(x, langs) if len(langs) else None
+
+
+def _predict(model: LanguageModel | None, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whether each text has a letter, its language, and the confidence."""
+    written = np.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()], bool)
+    langs, scores = np.full(len(written), UNDETERMINED, object), np.zeros(len(written))
+    if model:
+        found, sure = model.predict(trigram_shares(texts))
+        langs[written], scores[written] = found[written], sure[written]
+    return written, langs, scores
+
+
+def identify_languages(docs: DataFrame, labelled: DataFrame | None = None, learned_from: int = LEARNED_FROM) -> DataFrame:
+    """``doc_id``, ``held_out``, ``lang_pred`` and ``score`` (confidence, 0 to 1) of each row of ``docs``.
+
+    Learns from ``labelled`` (by default ``docs``) as ``learn_languages`` does, those with ``crc32(doc_id) % 3 = 1`` held out. Only the text
+    counts for a prediction. A text that is null or has no letter is ``UNDETERMINED`` with score 0, and so is every text if there is
+    nothing to learn from.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = learn_languages((labelled or docs).where(~held_out), learned_from)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in text_slices(whole):
-                written = np.array([bool(t and _LETTER.search(t)) for t in batch.column("text").to_pylist()])
-                langs, scores = np.full(len(written), UNDETERMINED, object), np.zeros(len(written))
-                if model:
-                    found, sure = model.predict(trigram_shares(batch.column("text")))
-                    langs[written], scores[written] = found[written], sure[written]
+            for batch in text_slices(whole, rows=ROWS):
+                _, langs, scores = _predict(model, batch.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"]
                 )
@@ -156,13 +178,19 @@ def languages_identified(spark: SparkSession, root: str) -> DataFrame:
 def in_known_language(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text has a letter; where ``lang`` is null, the predicted one is filled in.
 
-    If there are no labels to learn from, nothing is predicted and ``lang`` stays null.
+    If there are no labels to learn from, nothing is predicted and ``lang`` stays null. Each row is judged where it is read.
     """
-    predicted = F.when(F.col("lang_pred") != UNDETERMINED, F.col("lang_pred"))
-    found = identify_languages(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.min(predicted).alias("_lang"))
-    return (
-        docs.join(found, docs.doc_id.eqNullSafe(F.col("_id")))
-        .where(F.col("text").rlike(r"\p{L}"))
-        .withColumn("lang", F.coalesce("lang", "_lang"))
-        .select(docs.columns)
-    )
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = learn_languages(docs.where(~held_out))
+    at = docs.columns.index("lang")
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in text_slices(whole, rows=ROWS):
+                written, langs, _ = _predict(model, batch.column("text"))
+                given = batch.column("lang").to_pylist()
+                langs = [lang if lang is not None else (None if new == UNDETERMINED else new) for lang, new in zip(given, langs)]
+                filled = batch.set_column(at, batch.schema.field(at), pa.array(langs, batch.column("lang").type))
+                yield filled.filter(pa.array(written))
+
+    return docs.mapInArrow(fill, StructType([StructField(f.name, f.dataType) for f in docs.schema]))

@@ -11,8 +11,8 @@ The vector has two parts. ``EXACT`` lanes hold random 64-bit numbers: sums that
 infinitesimal chance, equal multisets. ``SIGNS`` lanes hold +1 or -1 modulo 2**32: the cosine of two such sums
 estimates how much the multisets have in common, to about 1 / sqrt(SIGNS).
 
-Long paragraphs are cut further after words whose hash is a multiple of ``PHRASE``, so a text with few line breaks
-has parts too, and the same words are cut alike everywhere.
+For the signs, long paragraphs are cut further after words whose hash is a multiple of ``PHRASE``, so a text with few line
+breaks has parts too, and the same words are cut alike everywhere. The exact part takes paragraphs whole.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.llm.storage import read_documents
-from ratelake.llm.words import find_words, mix, text_bytes, text_slices
+from ratelake.llm.words import find_words, mix, multipliers, text_bytes, text_slices
 
 EXACT = 4
 SIGNS = 128
@@ -38,11 +38,22 @@ _BREAK = np.random.default_rng(7_044).integers(1, 2**63, EXACT, dtype=np.uint64)
 _SEEDS = np.random.default_rng(7_043).integers(1, 2**63, EXACT + SIGNS // 64, dtype=np.uint64)
 
 
-def paragraph_vectors(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The two parts of each paragraph's vector: 64-bit numbers, and signs."""
-    lanes = mix(hashes[:, None] ^ _SEEDS)
-    bits = np.unpackbits(np.ascontiguousarray(lanes[:, EXACT:]).view(np.uint8), axis=1)
-    return lanes[:, :EXACT], bits.astype(np.int8) * 2 - 1
+def exact_vectors(hashes: np.ndarray) -> np.ndarray:
+    """A vector of 64-bit numbers for each hash."""
+    return mix(hashes[:, None] ^ _SEEDS[:EXACT])
+
+
+def sign_vectors(hashes: np.ndarray) -> np.ndarray:
+    """A vector of signs for each hash."""
+    return np.unpackbits(mix(hashes[:, None] ^ _SEEDS[EXACT:]).view(np.uint8), axis=1).astype(np.int8) * 2 - 1
+
+
+def _hashes(body: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each start to the next, line breaks left out."""
+    place = np.arange(len(body)) - np.repeat(starts, np.diff(np.append(starts, len(body))))
+    value = (body.astype(np.uint64) + np.uint64(1)) * multipliers(int(place.max()) + 1)[place]
+    value[body == 10] = 0
+    return mix(np.add.reduceat(value, starts))
 
 
 def fingerprints(texts: pa.Array) -> np.ndarray:
@@ -57,20 +68,14 @@ def fingerprints(texts: pa.Array) -> np.ndarray:
         # A cut comes before the word that follows one in the same line, so white space stays with the part before it.
         cut = np.flatnonzero(words.hashes()[:-1] % np.uint64(PHRASE) == 0)
         cut = cut[np.searchsorted(lines, words.end[cut]) == np.searchsorted(lines, words.start[cut + 1], "right")]
-        starts = np.unique(np.concatenate([lines[lines < at[-1]], words.start[cut + 1]]))
-        ends = np.append(starts[1:], at[-1])
-        place = np.arange(at[0], at[-1]) - np.repeat(starts, ends - starts)
-        powers = np.cumprod(np.full(int(place.max()) + 1, 0x9E3779B97F4A7C15, np.uint64), dtype=np.uint64)
-        value = (body.astype(np.uint64) + np.uint64(1)) * powers[place]
-        value[body == 10] = 0
-        exact, signs = paragraph_vectors(mix(np.add.reduceat(value, starts - at[0])))
-        broken = data[ends - 1] == 10
-        empty = broken & (ends - starts == 1)
-        exact[empty], signs[empty] = 0, 0
-        exact[broken] += _BREAK
-        first = np.searchsorted(starts, at[filled])
-        out[0][filled] = np.add.reduceat(exact, first, axis=0)
-        out[1][filled] = np.add.reduceat(signs, first, axis=0, dtype=np.int32)
+        lines = lines[lines < at[-1]]
+        starts = np.unique(np.concatenate([lines, words.start[cut + 1]]))
+        exact, signs = exact_vectors(_hashes(body, lines - at[0])), sign_vectors(_hashes(body, starts - at[0]))
+        for vectors, begin in ((exact, lines), (signs, starts)):
+            vectors[(data[begin] == 10)] = 0
+        exact[data[np.append(lines[1:], at[-1]) - 1] == 10] += _BREAK
+        out[0][filled] = np.add.reduceat(exact, np.searchsorted(lines, at[filled]), axis=0)
+        out[1][filled] = np.add.reduceat(signs, np.searchsorted(starts, at[filled]), axis=0, dtype=np.int32)
     return np.hstack([out[0], out[1].view(np.uint64)])
 
 

@@ -8,6 +8,7 @@ counted as one pattern. Pieces then find their places by their rank among the pi
 from __future__ import annotations
 
 import base64
+import json
 import math
 import os
 import re
@@ -20,6 +21,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ratelake.llm.ranking import total_before
 from ratelake.llm.storage import Scratch, read_documents
@@ -33,6 +35,9 @@ SPARE = (0.0, 0.0005, 0.001, 0.002, 0.005, 0.01, 0.02, 0.05)
 REMEMBERED = 400_000
 #: How the byte-level vocabulary's tokenizer splits a text before it merges bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Letters of white space in a row from which on the tokenizer's own library is used, which is slower but takes any number.
+LONG_SPACE = 10_000
+_LONG_SPACE = re.compile(rf"\s{{{LONG_SPACE}}}")
 _TWO_SPACES = re.compile(r"\s\s")
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 
@@ -84,19 +89,31 @@ def _shortest_first(histogram: dict[int, int], opened: int, room: int) -> list[t
     return [pack for fill in sorted(packs) if fill for pack in packs[fill]]
 
 
-def _pieces(ranks: bytes, room: int):
+def _pieces(tokenizer: str, ranks: bytes, room: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = (line.split() for line in ranks.splitlines())
         encoder = tiktoken.Encoding(
             "byte-level", pat_str=WORD_PATTERN, mergeable_ranks={base64.b64decode(w): int(r) for w, r in lines}, special_tokens={}
         )
+        special = {token["content"]: token["id"] for token in json.loads(tokenizer)["added_tokens"]}
+        # The empty group keeps the pattern from matching anything if there are no special tokens.
+        spelled = re.compile(f"({'|'.join(map(re.escape, sorted(special, key=len, reverse=True))) or '(?!)'})")
         known: dict[str, bytes] = {}
         end = END_ID.to_bytes(4, "little")
 
-        def ids_of(parts: list[str]) -> bytes:
-            for part in set(parts).difference(known):
-                known[part] = array("I", encoder.encode_ordinary(part)).tobytes()
-            return b"".join(map(known.__getitem__, parts))
+        def ids_of(text: str) -> bytes:
+            if _LONG_SPACE.search(text):
+                return array("I", Tokenizer.from_str(tokenizer).encode(text, add_special_tokens=False).ids).tobytes()
+            found = []
+            for k, between in enumerate(spelled.split(text)):
+                if k % 2:
+                    found.append(special[between].to_bytes(4, "little"))
+                    continue
+                parts = cut_at_spaces(between)
+                for part in set(parts).difference(known):
+                    known[part] = array("I", encoder.encode_ordinary(part)).tobytes()
+                found += map(known.__getitem__, parts)
+            return b"".join(found)
 
         for whole in batches:
             for batch in text_slices(whole):
@@ -104,7 +121,7 @@ def _pieces(ranks: bytes, room: int):
                     known.clear()
                 rows = []
                 for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                    ids = ids_of(cut_at_spaces(text or "")) + end
+                    ids = ids_of(text or "") + end
                     for at in range(0, len(ids), 4 * room):
                         piece = ids[at : at + 4 * room]
                         rows.append((doc, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
@@ -116,11 +133,12 @@ def _pieces(ranks: bytes, room: int):
     return run
 
 
-def pack_documents(docs: DataFrame, ranks_file: str, room: int = SEQUENCE, scratch: Scratch | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, room: int = SEQUENCE, scratch: Scratch | None = None) -> DataFrame:
     """Place the tokens of every row of ``docs`` (``doc_id``, ``text``) in sequences of at most ``room`` ids.
 
-    ``ranks_file`` lists the vocabulary of a byte-level tokenizer, a token in base 64 and its id on each line. A
-    document's ids are those of its text and one ``END_ID``; a null text counts as empty. Returns per piece
+    ``tokenizer_file`` is a byte-level tokenizer in the JSON format of the tokenizers library. Beside it lies its vocabulary with the
+    ending ``.tiktoken``, a token in base 64 and its id on each line. A document's ids are those of its text, in which special
+    tokens count where they are spelled out, and one ``END_ID``; a null text counts as empty. Returns per piece
     ``doc_id``, ``start`` (ids of the document before it), ``length``, ``ids_crc32`` (of the ids as little-endian
     unsigned 32-bit numbers), ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence, gapless from 0.
     Repeated rows are packed as documents of their own.
@@ -129,11 +147,13 @@ def pack_documents(docs: DataFrame, ranks_file: str, room: int = SEQUENCE, scrat
     """
     spark = docs.sparkSession
     scratch = scratch or Scratch(spark)
-    with open(ranks_file, "rb") as file:
+    with open(tokenizer_file, encoding="utf-8") as file:
+        tokenizer = file.read()
+    with open(f"{os.path.splitext(tokenizer_file)[0]}.tiktoken", "rb") as file:
         ranks = file.read()
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     pieces = scratch.write(
-        docs.mapInArrow(_pieces(ranks, room), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"),
+        docs.mapInArrow(_pieces(tokenizer, ranks, room), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"),
         "pieces",
     )
     histogram = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
@@ -155,4 +175,4 @@ def pack_documents(docs: DataFrame, ranks_file: str, room: int = SEQUENCE, scrat
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document in packed sequences, tokenized by the byte-level vocabulary in ``TOKENIZER_DIR``."""
-    return pack_documents(read_documents(spark, root), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return pack_documents(read_documents(spark, root), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.llm.spans import SPAN, bind, count_kind, find_spans, replace_matches, span_list
-from ratelake.llm.storage import Scratch, read_documents
+from ratelake.llm.storage import Scratch, free_name, read_documents
 
 KINDS = ("email", "ip", "card", "phone", "term")
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -29,8 +29,10 @@ LEAST_TEXTS = 3
 #: Share of the term's texts that have the entity, and information disclosed in bits.
 LEAST_SHARE = 0.5
 LEAST_BITS = 4.0
-#: Candidate terms up to this many are broadcast.
+#: Tables of terms or texts up to this many rows are broadcast.
 BROADCAST_ROWS = 500_000
+#: The most frequent terms, about so many, are known to all tasks.
+FREQUENT_TERMS = 100_000
 
 
 def _digits(match: Column) -> Column:
@@ -71,26 +73,46 @@ def _blanked(text: Column) -> Column:
     return text
 
 
+def _broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """A written table, marked for broadcast if it has few rows."""
+    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
+
+
+def _frequent(occurs: DataFrame) -> DataFrame:
+    """The most frequent terms, at most ``FREQUENT_TERMS``."""
+    sizes = occurs.groupBy(F.floor(F.log2("with_term")).alias("power")).count().collect()
+    least, total = 64, 0
+    for row in sorted(sizes, reverse=True):
+        total += row["count"]
+        if total > FREQUENT_TERMS:
+            break
+        least = row.power
+    return occurs.where(F.col("with_term") >= F.lit(2.0) ** least)
+
+
 def _revealing_terms(found: DataFrame, scratch: Scratch) -> DataFrame:
     """``term``: the words that disclose an entity."""
-    total = found.select("text_id").distinct().count()
-    held = found.select("text_id", F.explode("entities.value").alias("entity")).select("text_id", F.lower("entity").alias("entity")).distinct()
+    # One row stands for all copies of a text.
+    first = found.groupBy("text_id").agg(F.min("row").alias("first"))
+    copies = found.select("text_id", "row").join(first, "text_id").where("row <> first").select("row")
+    texts = found.join(_broadcast_if_small(scratch.write(copies, "copies")), "row", "left_anti")
+    total = texts.count()
+    occurs = texts.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    occurs = scratch.write(occurs.where(F.col("with_term") >= LEAST_TEXTS), "occurs")
+
+    held = texts.select("row", F.explode(F.array_distinct(F.transform("entities.value", F.lower))).alias("entity"))
     # Entities in the same texts disclose alike, so they are counted as one. None in more texts can reach LEAST_BITS.
-    alike = held.groupBy("entity").agg(F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("text_id")).alias("texts"))
+    alike = held.groupBy("entity").agg(F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("row")).alias("texts"))
     alike = alike.where(F.col("with_entity").between(LEAST_TEXTS, int(total / 2**LEAST_BITS)))
-    held = scratch.write(held.join(alike, "entity").select("text_id", "texts", "with_entity").distinct(), "held")
-    words = found.join(held, "text_id", "left_semi").select("text_id", F.explode("words").alias("term")).distinct()
+    held = held.join(alike, "entity").groupBy("row").agg(F.collect_set(F.struct("texts", "with_entity")).alias("groups"))
+    held = _broadcast_if_small(scratch.write(held, "held"))
+    # Most words are frequent, and a term in many more texts than the entity can't reach LEAST_SHARE.
+    frequent = F.broadcast(_frequent(occurs))
     together = (
-        words.join(held, "text_id").groupBy("texts", "with_entity", "term").agg(F.count("*").alias("both"))
-        .where(F.col("both") >= LEAST_TEXTS)
-    )
-    together = scratch.write(together, "together")
-    asked = together.select("term").distinct()
-    if together.count() <= BROADCAST_ROWS:
-        asked = F.broadcast(asked)
-    occurs = (
-        found.select("text_id", F.explode("words").alias("term")).join(asked, "term").distinct()
-        .groupBy("term").agg(F.count("*").alias("with_term"))
+        texts.select("row", "words").join(held, "row").select(F.explode("words").alias("term"), "groups").join(frequent, "term", "left")
+        .select("term", "with_term", F.explode("groups").alias("group")).select("term", "with_term", "group.*")
+        .where((F.coalesce("with_term", F.lit(0)) * LEAST_SHARE <= F.col("with_entity")))
+        .groupBy("texts", "with_entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= LEAST_TEXTS)
     )
     share = F.col("both") / F.col("with_term")
     disclosed = together.join(occurs, "term").where(
@@ -113,13 +135,15 @@ def find_personal_data(docs: DataFrame, scratch: Scratch | None = None) -> DataF
     words = F.array_distinct(F.regexp_extract_all(F.lower(rest), F.lit(TERM), F.lit(0)))
     found = scratch.write(
         docs.withColumn("entities", entities).select(
-            "doc_id", F.xxhash64("text").alias("text_id"), "entities", F.filter(words, lambda w: F.length(w) >= 3).alias("words")
+            "doc_id",
+            F.monotonically_increasing_id().alias("row"),
+            F.xxhash64("text").alias("text_id"),
+            "entities",
+            F.filter(words, lambda w: F.length(w) >= 3).alias("words"),
         ),
         "found",
     )
-    disclosed = _revealing_terms(found, scratch)
-    if disclosed.count() <= BROADCAST_ROWS:
-        disclosed = F.broadcast(disclosed)
+    disclosed = _broadcast_if_small(_revealing_terms(found, scratch))
     sought = (
         found.select(F.col("doc_id").alias("in_doc"), F.col("text_id").alias("in_text"), F.explode("words").alias("term"))
         .join(disclosed, "term")
@@ -153,19 +177,20 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
 
     A column ``n_chars`` is updated. Texts without findings stay as they are, null ones too.
     """
-    found = find_personal_data(docs).where(F.size("terms") > 0)
+    scratch = Scratch(docs.sparkSession)
+    found = find_personal_data(docs, scratch).where(F.size("terms") > 0)
     terms = found.groupBy("doc_id", "text_id").agg(
-        F.array_distinct(F.flatten(F.collect_list(F.transform("terms", lambda s: F.lower(s["value"]))))).alias("_terms")
+        F.array_distinct(F.flatten(F.collect_list(F.transform("terms", lambda s: F.lower(s["value"]))))).alias("terms")
     )
-    terms = terms.select(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text"), "_terms")
-    same = docs.doc_id.eqNullSafe(F.col("_id")) & (F.xxhash64(docs.text) == F.col("_text"))
-    clean = docs.join(terms, same, "left")
+    doc, text, sought = (free_name(docs, name) for name in ("of_doc", "of_text", "terms"))
+    terms = _broadcast_if_small(scratch.write(terms.toDF(doc, text, sought), "masked"))
+    clean = docs.join(terms, docs.doc_id.eqNullSafe(F.col(doc)) & (F.xxhash64(docs.text) == F.col(text)), "left")
     for kind, (pattern, keep) in enumerate(RULES):
         clean = clean.withColumn("text", replace_matches(F.col("text"), pattern, keep, f"[{KINDS[kind].upper()}]"))
     # The marks of entities match first, so no term is found in them.
     marks = "|".join(kind.upper() for kind in KINDS[:4])
-    masked = replace_matches(F.col("text"), rf"\[(?:{marks})\]|{TERM}", lambda w: F.array_contains("_terms", F.lower(w)), "[TERM]")
-    clean = clean.withColumn("text", F.when(F.col("_terms").isNull(), F.col("text")).otherwise(masked))
+    masked = replace_matches(F.col("text"), rf"\[(?:{marks})\]|{TERM}", lambda w: F.array_contains(sought, F.lower(w)), "[TERM]")
+    clean = clean.withColumn("text", F.when(F.col(sought).isNull(), F.col("text")).otherwise(masked))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
     return clean.select(docs.columns)

@@ -7,7 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPAN = "array<struct<start:long,end:long,kind:int,value:string,before:string,after:string>>"
+SPAN = "array<struct<start:long,end:long,kind:int,value:string>>"
+#: Matches whose lengths are summed at once.
+BLOCK = 128
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -15,40 +17,39 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def find_spans(
-    text: Column, pattern: str, kind: int, keep: Callable[[Column, Column], Column], group: int = 0, around: int = 0
-) -> Column:
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda a, b: a + b)
+
+
+def find_spans(text: Column, pattern: str, kind: int, keep: Callable[[Column, Column], Column], group: int = 0) -> Column:
     """Leftmost non-overlapping matches of ``pattern`` that ``keep(match, group)`` accepts, as ``SPAN``.
 
-    Positions count code points, the end is exclusive. ``value`` is the match; ``before`` and ``after`` hold up to
-    ``around`` characters next to it. The pattern must not match the empty string.
+    Positions count code points, the end is exclusive. The pattern must not match the empty string.
+
+    A match ends after all gaps and matches up to it. Their lengths are summed for whole blocks first, so time grows with the matches, not
+    with their square.
     """
-    gaps = F.split(text, pattern, -1)
-    rows = F.arrays_zip(
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("m"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("g"),
-    )
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    groups = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else None
+
+    def spans(found: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(found["m"]) - 1) / BLOCK)), lambda k: _total(F.slice(found["sizes"], k * BLOCK + 1, BLOCK)))
+        return bind(blocks, lambda sums: bind(F.transform(sums, lambda _, k: _total(F.slice(sums, F.lit(1), k))), lambda before: placed(found, before)))
+
+    def placed(found: Column, before: Column) -> Column:
+        def span(match: Column, k: Column) -> Column:
+            block = F.floor(k / BLOCK).cast("int")
+            end = before[block] + _total(F.slice(found["sizes"], block * BLOCK + 1, k % BLOCK + 1))
+            kept = keep(match, match if groups is None else found["g"][k])
+            return F.when(kept, bind(end, lambda e: F.struct((e - F.length(match)).alias("start"), e.alias("end"), F.lit(kind).alias("kind"), match.alias("value"))))
+
+        return F.filter(F.transform(found["m"], span), lambda s: s.isNotNull()).cast(SPAN)
+
+    def with_sizes(m: Column) -> Column:
+        sizes = F.zip_with(m, F.split(text, pattern, -1), lambda a, gap: F.coalesce(F.length(a), F.lit(0)) + F.length(gap))
+        return F.struct(m.alias("m"), sizes.alias("sizes"), *([] if groups is None else [groups.alias("g")]))
 
-    def spans(gaps: Column) -> Column:
-        def add(so_far: Column, row: Column) -> Column:
-            gap, no = gaps[so_far["no"]], so_far["no"]
-            start = so_far["at"] + F.length(gap)
-            end = start + F.length(row["m"])
-            span = F.struct(
-                start.alias("start"),
-                end.alias("end"),
-                F.lit(kind).alias("kind"),
-                row["m"].alias("value"),
-                F.right(gap, F.lit(around)).alias("before"),
-                F.left(gaps[no + 1], F.lit(around)).alias("after"),
-            )
-            found = F.when(keep(row["m"], row["g"]), F.concat(so_far["spans"], F.array(span))).otherwise(so_far["spans"])
-            return F.struct(end.alias("at"), (no + 1).alias("no"), found.cast(SPAN).alias("spans"))
-
-        start = F.struct(F.lit(0).cast("long").alias("at"), F.lit(0).alias("no"), F.array().cast(SPAN).alias("spans"))
-        return F.aggregate(rows, start, add, lambda x: x["spans"])
-
-    return F.when(text.rlike(pattern), bind(gaps, spans)).otherwise(F.array().cast(SPAN))
+    return F.when(text.rlike(pattern), bind(bind(matches, with_sizes), spans)).otherwise(F.array().cast(SPAN))
 
 
 def replace_matches(text: Column, pattern: str, keep: Callable[[Column], Column], by: str | Callable[[Column], Column]) -> Column:

@@ -33,6 +33,14 @@ class Scratch:
                 path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def free_name(frame: DataFrame, name: str) -> str:
+    """``name``, after as many underscores as it takes to differ from the columns of ``frame``."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
     """The documents table of a data folder."""
     return spark.read.parquet(f"{root}/documents.parquet")

@@ -32,14 +32,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batch in consecutive slices of about ``limit`` text bytes."""
+def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES, rows: int | None = None) -> Iterator[pa.RecordBatch]:
+    """The batch in consecutive slices of about ``limit`` text bytes, and at most ``rows`` rows."""
     if not batch.num_rows:
         return
     at, _ = text_bytes(batch.column(column))
     first = 0
     while first < batch.num_rows:
         last = max(first + 1, int(np.searchsorted(at, at[first] + limit, "right")) - 1)
+        last = min(last, first + rows) if rows else last
         yield batch.slice(first, last - first)
         first = last
 

@@ -13,6 +13,7 @@ from rows import WORD, documents, texts, words
 from ratelake.llm.multiset_hash import compare_edits, fingerprints, likeness
 from ratelake.llm.ngram_join import one_of_each_group, similar_documents
 from ratelake.llm.repeated_passages import remove_repeated_passages
+from ratelake.llm.words import find_words
 
 
 def shingles(text):
@@ -98,6 +99,20 @@ def test_fingerprints_ignore_which_paragraph_is_last():
     assert (fewer != more).any() and (fewer != apart).any()
 
 
+def test_fingerprints_tell_the_order_within_a_paragraph():
+    """Parts of a long paragraph may not change places unnoticed, whatever parts the likeness is estimated from."""
+    parts = [" ".join(words(k, 30)) for k in range(5)]
+    one, other = fingerprints(pa.array([" ".join(parts), " ".join(parts[::-1])]))
+    assert (one[:4] != other[:4]).all()
+
+
+def test_words_that_follow_a_pattern_hash_apart():
+    a, b = "a", "b"
+    for _ in range(11):
+        a, b = a + b, b + a
+    assert len(set(find_words(pa.array([f"{a} {b}"])).hashes())) == 2
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     for operator in (similar_documents, remove_repeated_passages, compare_edits, one_of_each_group):

@@ -14,6 +14,7 @@ from rows import documents, texts
 from ratelake.llm.curriculum import curriculum_mix, in_training_order, mix_sources, source_targets
 from ratelake.llm.language_id import identify_languages, in_known_language
 from ratelake.llm.packing import cut_at_spaces, pack_documents, packing_plan
+from ratelake.llm.personal_data import without_personal_data
 from ratelake.llm.quality_ranking import rank_documents
 
 
@@ -48,7 +49,8 @@ def test_packed_pieces_hold_every_id_once(spark):
     folder = os.environ["TOKENIZER_DIR"]
     encoder = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     rows = texts() + [(500, " two  spaces \n and\tmore   "), (501, "it's 12 o'clock!? ")]
-    pieces = pack_documents(documents(spark, rows), os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
+    rows += [(502, "hello <|endoftext|> world<|endoftext|>"), (503, "a" + " " * 2_000_000 + "b <|endoftext|>")]
+    pieces = pack_documents(documents(spark, rows), os.path.join(folder, "byte_bpe_50k.json")).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
         by_doc[p.doc_id].append(p)
@@ -82,12 +84,19 @@ def test_languages_of_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     found = identify_languages(docs).where("held_out").join(docs.select("doc_id", "lang"), "doc_id").toPandas()
     assert (found.lang == found.lang_pred).mean() > 0.95
-    odd = documents(spark, [(1, None), (2, "12 34 !?"), *((k, f"plain words {k}") for k in range(3, 20))])
+    odd = documents(spark, [(1, None), (2, "12 34 !? 5² ½"), *((k, f"plain words {k}") for k in range(3, 20))])
     assert {r.doc_id for r in identify_languages(odd).where("lang_pred = 'und'").collect()} == {1, 2}
     assert {r.doc_id for r in in_known_language(odd).collect()} == set(range(3, 20))
     assert identify_languages(documents(spark, [])).count() == 0
 
 
+def test_columns_may_have_any_names(spark):
+    # Document databases export an _id; it and the other columns stay as they are.
+    docs = documents(spark, texts()[:12]).withColumnsRenamed({"id": "_id", "token": "_position", "part": "_terms"})
+    for operator in (in_known_language, without_personal_data, in_training_order):
+        assert operator(docs).select("_id", "_position", "_terms").distinct().collect() == [("x", "y", 1)]
+
+
 def test_texts_stay_where_no_language_is_labelled(spark):
     docs = documents(spark, [(1, None), (2, "12 34 !?"), *((k, f"plain words {k}") for k in range(3, 20))])
     docs = docs.withColumn("lang", F.lit(None).cast("string"))
