@@ -339,3 +339,22 @@ def catalog_unit_profile(catalog: DataFrame, latest: DataFrame, accuracy: int =
         F.coalesce(expected != scale, F.lit(False)).alias("unit_conflict"),
         F.coalesce((F.col("_min") == 0) & (F.col("_max") == 0), F.lit(False)).alias("constant_zero"),
     )
+
+
+def robust_rate_outliers(silver: DataFrame, around: int = 10, limit: float = 3.5) -> DataFrame:
+    """Rates far from the median of their neighbourhood: the ``around`` observations before, the row and as many after.
+
+    A rate is listed if 0.6745 times its distance from the median exceeds ``limit`` times the median distance
+    (``desvio``).  The first and last ``around`` rows of a series are not judged: a lasting new rate cannot be told from an
+    error there.  Each row holds its own small neighbourhood, so memory does not grow with the series.
+    """
+    size = 2 * around + 1
+    near = Window.partitionBy("series_id").orderBy("data").rowsBetween(-around, around)
+    seen = silver.select("series_id", "data", "valor", F.collect_list("valor").over(near).alias("near")).where(F.size("near") == size)
+    # A constant neighbourhood needs no sorting.
+    seen = seen.where(F.array_min("near") < F.array_max("near"))
+    middle = around + 1
+    seen = seen.withColumn("mediana", F.element_at(F.array_sort("near"), middle))
+    distances = F.transform("near", lambda v: F.abs(v - F.col("mediana")))
+    seen = seen.withColumn("desvio", F.element_at(F.array_sort(distances), middle))
+    return seen.where(0.6745 * F.abs(F.col("valor") - F.col("mediana")) > limit * F.col("desvio")).drop("near")

@@ -164,6 +164,43 @@ def merge_latest_observations(bronze: DataFrame) -> DataFrame:
     )
 
 
+def as_log(records: DataFrame) -> DataFrame:
+    """Records stored with the ``fields`` they came with, as rows of a log with columns ``data`` and ``valor``.
+
+    A column takes the record's first field of exactly that name, and is null if there is none.
+    """
+
+    def first(name: str):
+        return F.get(F.filter("fields", lambda f: f["name"] == name), F.lit(0))["value"].alias(name)
+
+    return records.select("series_id", "load_id", "record_no", *map(first, REQUIRED_COLUMNS), "loaded_at")
+
+
+def reconcile_feeds(bronze: DataFrame, records: DataFrame) -> DataFrame:
+    """One history of two feeds: each merged alone, then the value with the later ``loaded_at`` for each series and date.
+
+    ``status`` tells whether both feeds 'agree', are in 'conflict', or only one has the date ('only_log',
+    'only_records').  At equal times the log counts.
+    """
+    keys = ["series_id", "data"]
+    log = merge_latest_observations(bronze).select(*keys, F.col("valor").alias("log_valor"), F.col("loaded_at").alias("_log_at"))
+    other = merge_latest_observations(as_log(records)).select(*keys, F.col("valor").alias("records_valor"), F.col("loaded_at").alias("_records_at"))
+    in_log, in_records = F.col("_log_at").isNotNull(), F.col("_records_at").isNotNull()
+    from_log = in_log & (~in_records | (F.col("_log_at") >= F.col("_records_at")))
+    status = (
+        F.when(~in_records, "only_log").when(~in_log, "only_records")
+        .when(F.col("log_valor") == F.col("records_valor"), "agree").otherwise("conflict")
+    )
+    return log.join(other, keys, "full").select(
+        *keys,
+        F.when(from_log, F.col("log_valor")).otherwise(F.col("records_valor")).alias("valor"),
+        F.when(from_log, "bronze_observations").otherwise("bronze_records").alias("source"),
+        "log_valor",
+        "records_valor",
+        status.alias("status"),
+    )
+
+
 def with_previous_value(recs: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Complete load records with the value that the load before gave the same date.
 

@@ -45,6 +45,11 @@ def month_over_month(monthly: DataFrame, rate: str = "taxa_acumulada_mensal") ->
     ).withColumn("is_base_month", F.col("prev_ano_mes").isNull())
 
 
+def monthly_rates(silver: DataFrame) -> DataFrame:
+    """Mean, compounded rate, count, first and last date of each series and month."""
+    return silver.groupBy("series_id", "ano_mes").agg(*_period_aggregates("media_diaria_mensal", "taxa_acumulada_mensal"))
+
+
 def monthly_rollup(silver: DataFrame, extra: Mapping[str, Column] | None = None) -> DataFrame:
     """Per series and month: mean, compounded rate, count, first and last date, change.
 

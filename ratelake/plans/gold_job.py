@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ratelake.errors import QualityGateError
 from ratelake.operators.quality import gold_audit, gold_quality_report, gold_verdict
 from ratelake.operators.rollups import ANNUAL_COLUMNS, MONTHLY_COLUMNS, annual_rollup, gold_rows, monthly_rollup
-from ratelake.plans.layers import ANNUAL_SCHEMA, MONTHLY_SCHEMA, LayerStore, Staging, overwrite_series, write_table
+from ratelake.plans.layers import ANNUAL_SCHEMA, MONTHLY_SCHEMA, LayerStore, Staging, overwrite_series, read_layer, write_table
 from ratelake.spec import GoldRules
 
 
@@ -27,6 +27,11 @@ def gated_gold(monthly: DataFrame, annual: DataFrame, verdict: DataFrame) -> Dat
     return gold_rows(monthly, annual).join(passing, "series_id", "left_semi")
 
 
+def with_year(monthly: DataFrame) -> DataFrame:
+    """Monthly rows with the year that they are stored under."""
+    return monthly.withColumn("ano", F.substring("ano_mes", 1, 4).cast("int"))
+
+
 @dataclass
 class GoldResult:
     """Outcome of a Gold run."""
@@ -60,7 +65,7 @@ def run_gold(
 
     passing = verdict.where("passed").select("series_id")
     overwrite_series(
-        monthly.join(passing, "series_id", "left_semi").select(*MONTHLY_COLUMNS),
+        with_year(monthly.join(passing, "series_id", "left_semi").select(*MONTHLY_COLUMNS)),
         store.gold_monthly,
         ["data_inicio"],
         written=passing,
@@ -99,6 +104,6 @@ def run_gold(
 
 def read_gold(spark: SparkSession, store: LayerStore) -> tuple[DataFrame, DataFrame]:
     """The monthly and annual Gold tables as written."""
-    m = spark.read.schema(MONTHLY_SCHEMA).parquet(store.gold_monthly).select(*MONTHLY_COLUMNS)
-    a = spark.read.schema(ANNUAL_SCHEMA).parquet(store.gold_annual).select(*ANNUAL_COLUMNS)
+    m = read_layer(spark, store.gold_monthly, MONTHLY_SCHEMA).select(*MONTHLY_COLUMNS)
+    a = read_layer(spark, store.gold_annual, ANNUAL_SCHEMA).select(*ANNUAL_COLUMNS)
     return m, a

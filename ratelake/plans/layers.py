@@ -1,11 +1,14 @@
 """Where layers live and how they are written.
 
-Layer tables are Parquet datasets partitioned by ``series_bucket``, a hash of
-``series_id`` into a fixed number of buckets: a million series make that many
-buckets of well-sized files, not a million folders of tiny ones.  A gated
-write rewrites only the buckets that hold a written series, carrying over the
-previous rows of every other series in them, so a series that fails a gate
-keeps its previous output exactly while the others are refreshed.
+Layer tables are Parquet datasets partitioned by year (``ano``) and
+``series_bucket``, a hash of ``series_id`` into a fixed number of buckets: a
+million series make that many well-sized files a year, not a million folders
+of tiny ones, and a reader of one year lists and opens only that year's.
+
+A gated write replaces whole series.  It compares what it brings with what is
+stored and rewrites only the partitions in which a series changed, with the
+previous rows of every other series there.  So a series that fails a gate keeps
+its previous output exactly, and a rerun that changes nothing writes nothing.
 """
 
 from __future__ import annotations
@@ -24,17 +27,21 @@ SILVER_SCHEMA = (
 MONTHLY_SCHEMA = (
     "series_id bigint, ano_mes string, media_diaria_mensal double, taxa_acumulada_mensal double, "
     "dias_uteis bigint, data_inicio date, data_fim date, variacao_mensal_pp double, is_base_month boolean, "
-    "series_bucket int"
+    "ano int, series_bucket int"
 )
 ANNUAL_SCHEMA = (
     "series_id bigint, ano int, media_diaria_anual double, taxa_acumulada_anual double, dias_uteis bigint, "
     "series_bucket int"
 )
 
-# Buckets of series_id in a layer table.  A layer holds one row per series and
-# date at most, so buckets stay balanced whatever share of the raw log a
+HISTORY_SCHEMA = (
+    "series_id bigint, data date, valor double, load_id bigint, loaded_at timestamp, ano int, series_bucket int"
+)
+
+# Buckets of series_id in each year of a layer table.  A layer holds one row per
+# series and date at most, so buckets stay balanced whatever share of the raw log a
 # series has.
-SERIES_BUCKETS = 64
+SERIES_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -66,6 +73,20 @@ class LayerStore:
     def silver(self) -> str:
         return self.path("silver/daily")
 
+    @property
+    def history(self) -> str:
+        """The latest value of each series and date, with the load that brought it."""
+        return self.path("silver/history")
+
+    @property
+    def all_months(self) -> str:
+        """Monthly rates of all series with a history, published or not."""
+        return self.path("gold/all_months")
+
+    @property
+    def all_years(self) -> str:
+        return self.path("gold/all_years")
+
     @property
     def silver_report(self) -> str:
         return self.path("silver/quality_report")
@@ -146,6 +167,36 @@ def series_bucket(buckets: int = SERIES_BUCKETS) -> Column:
     return F.pmod(F.xxhash64("series_id"), F.lit(buckets)).cast("int")
 
 
+def read_layer(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A layer table, without its bucket column; empty if it was never written."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema).drop("series_bucket")
+    rows = spark.read.schema(schema).parquet(path)
+    return rows.where(_is_filled(rows)).drop("series_bucket")
+
+
+def _is_filled(rows: DataFrame) -> Column:
+    """False for the rows that only keep a partition in place after its last series left.
+
+    Only the key and the partition columns of those are set.
+    """
+    first = next(c for c in rows.columns if c not in ("series_id", "ano", "series_bucket"))
+    return F.col(first).isNotNull()
+
+
+def _write_partitions(rows: DataFrame, path: str, order: list[str]) -> None:
+    # By range: a partition may spread over several tasks, a series never does.
+    place = ["ano", "series_bucket", "series_id"]
+    (
+        rows.repartitionByRange(*place)
+        .sortWithinPartitions(*place, *order)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("ano", "series_bucket")
+        .parquet(path)
+    )
+
+
 def overwrite_series(
     df: DataFrame,
     path: str,
@@ -153,37 +204,44 @@ def overwrite_series(
     written: DataFrame,
     staging: Staging,
     buckets: int = SERIES_BUCKETS,
-) -> None:
-    """Replace the rows of the ``written`` series by ``df``; every other series keeps its rows.
-
-    ``written`` lists the series that have rows in ``df``.  Only buckets holding a written series are
-    rebuilt: new rows plus the previous rows of the bucket's other series.  The
-    rebuilt buckets are staged first, because a table cannot be overwritten
-    while it is being read, then swapped in with dynamic partition overwrite;
-    the first write of a table goes straight to it.
-    Rows are sorted by series and ``order`` inside each bucket.
+) -> int:
+    """Replace all rows of the ``written`` series by ``df``, which has a column ``ano``; return the partitions written.
+
+    Every other series keeps its rows.  New rows are staged and compared with the stored ones by series and year.
+    Only partitions where a series differs are rebuilt: staged, because a table cannot be overwritten while it is
+    being read, then swapped in with dynamic partition overwrite.  That never removes a partition, so a series that
+    leaves a year leaves a row without values there, which readers skip.  The first write of a table goes straight
+    to it.  Rows are sorted by series and ``order`` inside each partition.
     """
     spark = df.sparkSession
-    w = written.select("series_id").distinct().withColumn("series_bucket", series_bucket(buckets))
     rows = df.withColumn("series_bucket", series_bucket(buckets))
-    if table_exists(spark, path):
-        old = spark.read.parquet(path)
-        carry = (
-            old.join(w.select("series_bucket").distinct(), "series_bucket", "left_semi")
-            .join(w.select("series_id"), "series_id", "left_anti")
-            .select(*rows.columns)
-        )
-        rows = staging.write(rows.unionByName(carry), "rows")
-    # A table written for the first time has nothing to carry and is not being read: no staging.
-    (
-        # By range: a bucket may spread over several tasks, a series never does.
-        rows.repartitionByRange("series_bucket", "series_id")
-        .sortWithinPartitions("series_bucket", "series_id", *order)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("series_bucket")
-        .parquet(path)
-    )
+    if not table_exists(spark, path):
+        _write_partitions(rows, path, order)
+        return -1
+    rows = staging.write(rows, "rows")
+    stored = spark.read.schema(rows.schema).parquet(path)
+    stored = stored.where(_is_filled(stored))
+    series = written.select("series_id").distinct()
+    place = ["ano", "series_bucket", "series_id"]
+
+    def content(table: DataFrame, name: str) -> DataFrame:
+        return table.groupBy(*place).agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias(name))
+
+    own = stored.join(series, "series_id", "left_semi")
+    changed = content(rows, "new").join(content(own, "old"), place, "full").where(~F.col("new").eqNullSafe(F.col("old")))
+    changed = staging.write(changed, "changed")
+    # Years times buckets at most.
+    touched = changed.groupBy("ano").agg(F.collect_set("series_bucket").alias("buckets")).collect()
+    if not touched:
+        return 0
+    where = F.lit(False)
+    for r in touched:
+        where |= (F.col("ano") == r.ano) & F.col("series_bucket").isin(r.buckets)
+    left = changed.where("new IS NULL").select(*place)
+    rebuilt = rows.where(where).unionByName(stored.where(where).join(series, "series_id", "left_anti"))
+    _write_partitions(staging.write(rebuilt.unionByName(left, allowMissingColumns=True), "rebuilt"), path, order)
+    return sum(len(r.buckets) for r in touched)
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Has a table been written to ``path``?  Errors other than a missing or empty folder are raised."""

@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 
 from ratelake.operators import analytics, ingest, loads, quality, rollups, typed, vintages
 from ratelake.plans.gold_job import gated_gold, read_gold, run_gold
-from ratelake.plans.layers import new_run_store
+from ratelake.plans.gold_update import update_gold
+from ratelake.plans.layers import Staging, new_run_store, write_table
 from ratelake.plans.medallion import run_medallion
+from ratelake.plans.scheduler import judge_runs
 from ratelake.plans.silver_job import SILVER_OUTPUT, gated_silver, read_silver, run_silver
 from ratelake.sources.tables import RateTables
 
 # Base location of the statistics service; {series} is the series number.
 DEFAULT_BASE_URL = "https://api.example.org/series/{series}/values"
 
-# Fixed load time of appended loads in the chained run, so reruns give the same layers.
+# Fixed load time of loads appended to an empty log, so reruns give the same layers.
 RUN_LOADED_AT = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
 
@@ -150,6 +152,11 @@ def refetch_plan(spark, root):
     return analytics.refetch_plan(_latest(spark, root))
 
 
+def robust_rate_outliers(spark, root):
+    """Rates that pass the fixed range gate but stand out from their neighbours."""
+    return analytics.robust_rate_outliers(_silver(spark, root))
+
+
 def trailing_12m_compound(spark, root):
     return analytics.trailing_12m_compound(_monthly(spark, root))
 
@@ -371,6 +378,41 @@ def silver_transform_job(spark, root):
     return read_silver(spark, store)
 
 
+def silver_year_slice(spark, root, first_year: int = 2022, last_year: int = 2023):
+    """Silver rows of all series in a range of years, both included, read from the stored years alone."""
+    store = new_run_store(spark, "years")
+    run_silver(spark, _t(spark, root).bronze, store)
+    return read_silver(spark, store, first_year, last_year)
+
+
+def incremental_gold_months(spark, root):
+    """Gold kept current as each series' newest good load arrives; return the months that this changes.
+
+    The loads that pass every Silver gate on their own count.  All but the newest of each series are there first.
+    """
+    records = loads.distinct_records(_t(spark, root).bronze)
+    store = new_run_store(spark, "months")
+    passing = Staging(spark, store).write(loads.passing_loads(records), "passing")
+    good = records.join(passing, ["series_id", "load_id"], "left_semi")
+    newest = loads.current_loads(good).select("series_id", "load_id")
+    update_gold(spark, good.join(newest, ["series_id", "load_id"], "left_anti"), store)
+    return update_gold(spark, good.join(newest, ["series_id", "load_id"], "left_semi"), store)
+
+
+def scheduler_run_job(spark, root):
+    """Every scheduler run's loads judged layer by layer; one row per run."""
+    t = _t(spark, root)
+    return judge_runs(spark, t.requests, t.responses, t.bronze, new_run_store(spark, "scheduler"), RUN_LOADED_AT).report
+
+
+def feed_reconciliation_job(spark, root):
+    """Merge both Bronze feeds into one stored history; return it with what each feed says."""
+    t = _t(spark, root)
+    path = new_run_store(spark, "feeds").path("silver/both_feeds")
+    write_table(loads.reconcile_feeds(t.bronze, t.records), path)
+    return spark.read.parquet(path)
+
+
 def _published_gold(spark, bronze, store):
     _, gold = _run_layers(spark, bronze, store)
     m, a = read_gold(spark, store)
@@ -398,7 +440,9 @@ def medallion_run_job(spark, root):
     """Run ingest, Silver and Gold in sequence; return the per-series run report."""
     t = _t(spark, root)
     store = new_run_store(spark, "medallion")
-    return run_medallion(spark, t.requests, t.responses, t.bronze, store, loaded_at=RUN_LOADED_AT).report
+    newest = t.bronze.agg(F.max("loaded_at")).first()[0]
+    after = RUN_LOADED_AT if newest is None else newest.astimezone(dt.timezone.utc) + dt.timedelta(seconds=1)
+    return run_medallion(spark, t.requests, t.responses, t.bronze, store, loaded_at=after).report
 
 
 def bronze_ingest_job(spark, root):

@@ -4,7 +4,7 @@
    lineage, so a lost executor recomputes from it, not from the whole log).
 2. All six Silver gates are evaluated in one audit and the report is written.
 3. Only then are the passing series written, each in date order, replacing
-   their previous Silver partitions.  Failing series keep their previous
+   their previous rows in every year.  Failing series keep their previous
    output, and their rejected records go to a quarantine table.
 """
 
@@ -19,7 +19,7 @@ from ratelake.errors import QualityGateError
 from ratelake.operators.loads import current_load_records
 from ratelake.operators.quality import series_quality_report, silver_audit, silver_verdict
 from ratelake.operators.typed import require_columns, silver_clean, unparseable_values
-from ratelake.plans.layers import SILVER_SCHEMA, LayerStore, Staging, overwrite_series, write_table
+from ratelake.plans.layers import SILVER_SCHEMA, LayerStore, Staging, overwrite_series, read_layer, write_table
 from ratelake.spec import SilverRules
 
 SILVER_OUTPUT = ["series_id", "data", "valor", "ano", "mes", "ano_mes", "dia_semana"]
@@ -98,6 +98,12 @@ def run_silver(
     return result
 
 
-def read_silver(spark: SparkSession, store: LayerStore) -> DataFrame:
-    """The Silver table as written, columns in output order."""
-    return spark.read.schema(SILVER_SCHEMA).parquet(store.silver).select(*SILVER_OUTPUT)
+def read_silver(spark: SparkSession, store: LayerStore, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
+    """The Silver table as written, columns in output order.
+
+    With a first or last year, both included, only the stored data of those years is read.
+    """
+    silver = read_layer(spark, store.silver, SILVER_SCHEMA).select(*SILVER_OUTPUT)
+    if first_year is not None:
+        silver = silver.where(F.col("ano") >= first_year)
+    return silver if last_year is None else silver.where(F.col("ano") <= last_year)

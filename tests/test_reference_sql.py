@@ -16,7 +16,7 @@ from ratelake.plans import queries
 from ratelake.sql import reference_queries
 from tests.compare import assert_same_rows
 
-TABLES = ("rate_series", "fetch_requests", "fetch_responses", "bronze_observations")
+TABLES = ("rate_series", "fetch_requests", "fetch_responses", "bronze_observations", "bronze_records")
 SQL = reference_queries()
 
 
