@@ -73,15 +73,19 @@ class Suffixes:
         _, first, count = np.unique(own, return_index=True, return_counts=True)
         return where[first], count
 
-    def texts(self, where: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """First ``width`` words of the suffixes at ``where``, in lower case: their bytes, each with a line break, and offsets."""
+    def texts(self, where: np.ndarray, width: int, apart: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """First ``width`` words of the suffixes at ``where``, in lower case: their bytes, each with ``apart`` line breaks, and offsets."""
         start = self.words.start[where]
-        length = self.words.end[where + np.minimum(self.left[where], width) - 1] - start + 1
-        at = np.append(0, np.cumsum(length))
-        letters = np.arange(at[-1]) - np.repeat(at[:-1] - start, length)
-        letters[at[1:] - 1] = start
-        body = _LOWER[self.words.data[letters]]
-        body[at[1:] - 1] = 10
+        length = self.words.end[where + np.minimum(self.left[where], width) - 1] - start
+        at = np.append(0, np.cumsum(length + apart))
+        body = np.full(at[-1], 10, np.uint8)
+        # In small parts, whose indices stay in the processor's cache.
+        for k in range(0, len(where), 8_192):
+            size = length[k : k + 8_192]
+            first = np.append(0, np.cumsum(size))
+            step = np.arange(first[-1])
+            letters = _LOWER[self.words.data[step + np.repeat(start[k : k + 8_192] - first[:-1], size)]]
+            body[step + np.repeat(at[k : k + len(size)] - first[:-1], size)] = letters
         return body, at
 
 
@@ -91,8 +95,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(whole, limit=SLICE_BYTES):
             found = Suffixes(batch.column("text"), batch.column("lang").to_pylist())
             where, count = found.distinct(found.hashes, np.arange(len(found.left)))
-            body, at = found.texts(where, 1)
-            words = [body[a : b - 1].tobytes() for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
+            body, at = found.texts(where, 1, apart=0)
+            words = pa.Array.from_buffers(pa.binary(), len(where), [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(body)])
             pairs, often = np.unique(found.beginning(2)[found.left > 1], return_counts=True)
             common = often >= max(10, COMMON / 2 * len(found.left))
             per_lang = np.bincount(found.lang, minlength=len(found.names))
@@ -101,7 +105,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [
                     pa.array(langs, pa.string()),
                     pa.array(np.repeat([0, 1, 2], [len(found.names), len(words), common.sum()]), pa.int32()),
-                    pa.array([b""] * len(found.names) + words + [b""] * int(common.sum()), pa.binary()),
+                    pa.concat_arrays([pa.array([b""] * len(found.names), pa.binary()), words, pa.array([b""] * int(common.sum()), pa.binary())]),
                     pa.array(np.concatenate([np.zeros(len(langs) - common.sum(), np.int64), pairs[common].view(np.int64)])),
                     pa.array(np.concatenate([per_lang, count, often[common]]), pa.int64()),
                 ],
@@ -155,6 +159,7 @@ def equal_parts(keys: np.ndarray, weights: np.ndarray, least: int, complete_from
     Parts that weigh less than ``least`` are abandoned, but those equal in fewer than ``complete_from`` columns are not. A key of 0 ends
     a row.
     """
+    columns = [np.ascontiguousarray(column) for column in keys.T]
     stack = [(np.arange(len(keys)), 0)]
     while stack:
         rows, depth = stack.pop()
@@ -162,7 +167,7 @@ def equal_parts(keys: np.ndarray, weights: np.ndarray, least: int, complete_from
         # Each pointer weighs 1 or more.
         if not len(rows) or (len(rows) < needed and weights[rows].sum() < needed):
             continue
-        key = keys[rows, depth]
+        key = columns[depth][rows]
         pivot = key[len(key) // 2]
         stack += [(rows[key < pivot], depth), (rows[key > pivot], depth)]
         equal = rows[key == pivot]
@@ -170,7 +175,7 @@ def equal_parts(keys: np.ndarray, weights: np.ndarray, least: int, complete_from
         if pivot and weight >= (least if depth + 1 > complete_from else 1):
             if depth:
                 yield depth + 1, int(equal[0]), weight
-            if depth + 1 < keys.shape[1]:
+            if depth + 1 < len(columns):
                 stack.append((equal, depth + 1))
 
 
