@@ -28,29 +28,27 @@ TOKEN_LIMIT = 2048
 MOST_KNOWN = 200_000
 KNOWN_BYTES = 64
 _PUNCTUATION = b".,;:!?"
+#: Text bytes whose pre-tokens are collected at once, and parts of texts whose pieces a Python worker remembers.
+SLICE_BYTES = 8_000_000
+REMEMBERED = 1_000_000
 
 
-def pretokens(text: bytes) -> Counter[bytes]:
-    """Frequencies of the parts of a UTF-8 text between white space, with the punctuation that follows a word apart.
+def pretokens(part: bytes) -> tuple[bytes, ...]:
+    """The pre-tokens of a part of a UTF-8 text between white space: the punctuation that follows a word stands apart.
 
     It suits tokenizers that drop white space and end every token between an ASCII letter and punctuation after it.
     """
-    found: Counter[bytes] = Counter()
-    for part, n in Counter(text.split()).items():
-        word = part.rstrip(_PUNCTUATION)
-        if len(word) < len(part) and word[-1:].isalpha():
-            found[word] += n
-            part = part[len(word) :]
-        found[part] += n
-    return found
+    word = part.rstrip(_PUNCTUATION)
+    return (word, part[len(word) :]) if len(word) < len(part) and word[-1:].isalpha() else (part,)
 
 
 def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for batch in text_slices(whole):
+        for batch in text_slices(whole, limit=SLICE_BYTES):
             found: Counter[bytes] = Counter()
-            for text in batch.column("text"):
-                found.update(pretokens(text.as_py()))
+            for part, n in Counter(b" ".join(batch.column("text").to_pylist()).split()).items():
+                for pretoken in pretokens(part):
+                    found[pretoken] += n
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["pretoken", "n"])
 
 
@@ -77,21 +75,42 @@ def _sum_known(known):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces_of = known.value
+        # Pieces of the parts whose pre-tokens are all known.
+        seen: dict[bytes, int] = {}
+
         for whole in batches:
             for batch in text_slices(whole):
-                rows, rest = [], []
+                if len(seen) > REMEMBERED:
+                    seen.clear()
+                totals, of_row, others, counts = [], [], [], []
                 for row, text in zip(batch.column("row").to_pylist(), batch.column("text")):
                     total = 0
-                    for part, n in pretokens(text.as_py()).items():
-                        pieces = pieces_of.get(part)
+                    for part, n in Counter(text.as_py().split()).items():
+                        pieces = seen.get(part)
                         if pieces is None:
-                            rest.append((row, part, n))
-                        else:
-                            total += n * pieces
-                    rows.append((row, None, total))
-                columns = [pa.array(c, t) for c, t in zip(zip(*(rows + rest)), (pa.int64(), pa.binary(), pa.int64()))]
-                own = [pa.concat_arrays([c, pa.nulls(len(rest), c.type)]) for c in (batch.column("doc_id"), batch.column("n_bytes"))]
-                yield pa.RecordBatch.from_arrays([*own, *columns], ["doc_id", "n_bytes", "row", "pretoken", "n"])
+                            pieces, before = 0, len(others)
+                            for pretoken in pretokens(part):
+                                if pretoken in pieces_of:
+                                    pieces += pieces_of[pretoken]
+                                else:
+                                    of_row.append(row)
+                                    others.append(pretoken)
+                                    counts.append(n)
+                            if len(others) == before:
+                                seen[part] = pieces
+                        total += n * pieces
+                    totals.append(total)
+                none = [pa.nulls(len(others), batch.column(name).type) for name in ("doc_id", "n_bytes")]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.concat_arrays([batch.column("doc_id"), none[0]]),
+                        pa.concat_arrays([batch.column("n_bytes"), none[1]]),
+                        pa.concat_arrays([batch.column("row"), pa.array(of_row, pa.int64())]),
+                        pa.array([None] * len(totals) + others, pa.binary()),
+                        pa.array(totals + counts, pa.int64()),
+                    ],
+                    ["doc_id", "n_bytes", "row", "pretoken", "n"],
+                )
 
     return run
 
