@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 class Scratch:
     """A folder of this run for tables that are written once and read again, which also cuts their lineage.
 
-    It lies in ``spark.checkpoint.dir``, or in the warehouse where that is unset. ``drop`` deletes a table
-    that this object wrote; the tables behind a returned DataFrame stay until their owner clears the folder.
+    It lies in ``spark.checkpoint.dir``; a session without one is refused, as executors do not see each other's disks.
+    ``drop`` deletes a table that this object wrote; the tables behind a returned DataFrame stay until their owner clears the folder.
     """
 
     def __init__(self, spark: SparkSession):
-        root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+        root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        if not root:
+            raise ValueError("start the session with spark.checkpoint.dir set to a folder that all executors share")
         self.spark = spark
         self.path = f"{root.rstrip('/')}/text-{uuid.uuid4().hex}"
         self._written: set[str] = set()
