@@ -423,5 +423,5 @@ def test_series_absent_from_a_run_keeps_its_rows_in_a_shared_bucket(spark):
     after = read_silver(spark, store)
     assert sorted(map(tuple, after.groupBy("series_id").count().collect())) == sorted(map(tuple, before))
     assert after.where("series_id = 1").agg(F.max("valor")).first()[0] == pytest.approx(0.02)
-    folders = [d for d in os.listdir(store.silver.replace("file:", "")) if d.startswith("series_bucket=")]
-    assert 0 < len(folders) <= SERIES_BUCKETS
+    years = [os.path.join(store.silver.replace("file:", ""), d) for d in os.listdir(store.silver.replace("file:", "")) if d.startswith("ano=")]
+    assert years and all(0 < len(os.listdir(year)) <= SERIES_BUCKETS for year in years)
