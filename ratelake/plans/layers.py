@@ -69,6 +69,11 @@ class LayerStore:
     def ingest_audit(self) -> str:
         return self.path("bronze/ingest_audit")
 
+    @property
+    def archive(self) -> str:
+        """Loads taken out of the Bronze log."""
+        return self.path("bronze/archive")
+
     @property
     def silver(self) -> str:
         return self.path("silver/daily")

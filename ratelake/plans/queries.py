@@ -13,14 +13,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelake.operators import analytics, ingest, loads, quality, rollups, typed, vintages
+from ratelake.operators import analytics, asof, duplicates, ingest, loads, quality, rollups, sketches, typed, vintages
 from ratelake.plans.gold_job import gated_gold, read_gold, run_gold
 from ratelake.plans.gold_update import update_gold
 from ratelake.plans.layers import Staging, new_run_store, write_table
 from ratelake.plans.medallion import run_medallion
+from ratelake.plans.retention import clear_log
 from ratelake.plans.scheduler import judge_runs
 from ratelake.plans.silver_job import SILVER_OUTPUT, gated_silver, read_silver, run_silver
-from ratelake.sources.tables import RateTables
+from ratelake.sources.tables import REQUESTS_SCHEMA, RateTables
 
 # Base location of the statistics service; {series} is the series number.
 DEFAULT_BASE_URL = "https://api.example.org/series/{series}/values"
@@ -342,6 +343,23 @@ def monthly_rate_vintages(spark, root):
     return vintages.monthly_rate_vintages(_t(spark, root).bronze)
 
 
+def rate_known_at_request(spark, root):
+    """The monthly rates known when each request was sent, and their revision since."""
+    t = _t(spark, root)
+    # Stored, as the versions are read both to find those in force and the latest ones.
+    path = new_run_store(spark, "vintages").path("gold/vintages")
+    write_table(vintages.monthly_rate_vintages(t.bronze), path)
+    return asof.rates_known_at_request(t.requests, spark.read.parquet(path))
+
+
+def duplicate_series(spark, root):
+    """Series published under two numbers or in both feeds."""
+    t = _t(spark, root)
+    path = new_run_store(spark, "publications").path("silver/publications")
+    write_table(duplicates.both_publications(t.bronze, t.records), path)
+    return duplicates.duplicate_series(spark.read.parquet(path))
+
+
 def load_history_summary(spark, root):
     return loads.load_history_summary(_t(spark, root).bronze)
 
@@ -413,6 +431,19 @@ def feed_reconciliation_job(spark, root):
     return spark.read.parquet(path)
 
 
+def bronze_retention_job(spark, root):
+    """Clear a copy of the Bronze log of loads that nothing needs; return the verdict on each load."""
+    store = new_run_store(spark, "retention")
+    return clear_log(spark, _t(spark, root).bronze, store, store.bronze)
+
+
+def period_rate_sketches(spark, root):
+    """Quantiles of the daily rates of all series over every range of months, from stored monthly sketches."""
+    path = new_run_store(spark, "sketches").path("gold/rate_sketches")
+    write_table(sketches.monthly_sketches(_silver(spark, root)), path)
+    return sketches.period_quantiles(spark.read.parquet(path))
+
+
 def _published_gold(spark, bronze, store):
     _, gold = _run_layers(spark, bronze, store)
     m, a = read_gold(spark, store)
@@ -585,3 +616,28 @@ def stream_series_quality(spark, root):
     from ratelake.streaming import read_series_quality
 
     return read_series_quality(spark, _run_stream(spark, root, "quality").path("report"))
+
+
+def stream_silent_series(spark, root):
+    """Silences of more than 12 days per series, kept current while the log streams in."""
+    from ratelake.streaming import jobs, silence
+
+    store = new_run_store(spark, "stream-silence")
+    stream = jobs.bronze_stream(spark, _bronze_file(root))
+    silence.start_silence_reports(stream, store.path("spans"), store.path("reports"), store.path("_cp")).awaitTermination()
+    return silence.read_silences(spark, store.path("spans"))
+
+
+def stream_rate_windows(spark, root):
+    """Requests taken up as they arrive, each answered by its stored response; one row per request."""
+    from ratelake.streaming import jobs, windows
+
+    t = _t(spark, root)
+    store = new_run_store(spark, "stream-windows")
+    stream = jobs.table_stream(spark, f"{root.rstrip('/')}/fetch_requests.parquet", REQUESTS_SCHEMA)
+
+    def stored_answers(due: DataFrame) -> DataFrame:
+        return t.responses.join(due.select("request_id"), "request_id", "left_semi")
+
+    windows.start_rate_windows(stream, stored_answers, store, store.path("_cp"), t.bronze).awaitTermination()
+    return windows.read_window_report(spark, store)

@@ -11,6 +11,10 @@ BRONZE_SCHEMA = (
     "series_id bigint, load_id bigint, record_no int, data string, valor string, loaded_at timestamp"
 )
 
+REQUESTS_SCHEMA = (
+    "series_id bigint, date_from string, date_to string, request_id bigint, requested_at timestamp, run_id string, attempt int"
+)
+
 
 @dataclass
 class RateTables:

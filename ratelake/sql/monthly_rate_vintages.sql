@@ -1,23 +1,2 @@
 -- Versions of each monthly rate: the month as merged right after each load that changed it.
-WITH good AS (
-    SELECT c.series_id, c.load_id, c.loaded_at, c.data, c.ano_mes, c.valor
-    FROM lclean c JOIN lpass USING (series_id, load_id)
-),
-changed AS (
-    SELECT *, lag(valor) OVER (PARTITION BY series_id, data ORDER BY loaded_at, load_id) AS earlier
-    FROM good QUALIFY earlier IS NULL OR earlier <> valor
-),
-versions AS (
-    SELECT DISTINCT series_id, ano_mes, load_id, loaded_at FROM changed
-),
-merged AS (
-    SELECT v.series_id, v.ano_mes, v.load_id, v.loaded_at, g.valor
-    FROM versions v JOIN good g
-      ON g.series_id = v.series_id AND g.ano_mes = v.ano_mes
-     AND (g.loaded_at < v.loaded_at OR (g.loaded_at = v.loaded_at AND g.load_id <= v.load_id))
-    QUALIFY row_number() OVER (PARTITION BY v.series_id, v.load_id, g.data ORDER BY g.loaded_at DESC, g.load_id DESC) = 1
-)
-SELECT series_id, ano_mes, load_id, (product(1 + valor / 100) - 1) * 100 AS taxa_acumulada_mensal,
-       count(*) AS dias_uteis, loaded_at AS valid_from,
-       lead(loaded_at) OVER (PARTITION BY series_id, ano_mes ORDER BY loaded_at, load_id) AS valid_to
-FROM merged GROUP BY series_id, ano_mes, load_id, loaded_at
+SELECT * FROM vintages

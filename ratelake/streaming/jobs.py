@@ -35,7 +35,12 @@ def bronze_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1
     A log stored as one Parquet file is streamed from its parent folder,
     filtered to that file's name.
     """
-    reader = spark.readStream.schema(BRONZE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    return table_stream(spark, path, BRONZE_SCHEMA, max_files_per_trigger)
+
+
+def table_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Any append-only table as a stream of its files."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_file(spark, path):
         parent, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(parent)

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from ratelake.errors import QualityGateError
 from ratelake.operators.analytics import annual_as_daily, refetch_plan
+from ratelake.operators.loads import current_loads, last_good_silver, merge_latest_observations
 from ratelake.operators.typed import add_calendar
 from ratelake.plans.bronze_job import fetch_and_ingest, load_times, read_bronze
 from ratelake.plans.gold_job import read_gold, run_gold
 from ratelake.plans.layers import new_run_store
+from ratelake.plans.retention import clear_log
 from ratelake.sources.extract import Answer
+from ratelake.sources.service import read_service
+from ratelake.sources.tables import RateTables
 
 BASE = "https://api.example.org/series/{series}"
 GOOD = '[{"data": "02/01/2020", "valor": "0.0100"}, {"data": "03/01/2020", "valor": 0.0200}]'
@@ -111,3 +115,48 @@ def test_holes_are_business_days_of_other_series(spark):
         (2, "03/01/2024", "04/01/2024", 2), (2, "08/01/2024", "09/01/2024", 2),
         (3, "08/01/2024", "08/01/2024", 1), (3, "10/01/2024", "12/01/2024", 3),
     ]
+
+
+def test_the_service_is_asked_only_for_windows_that_meet_the_filter(spark, tmp_path):
+    # Made-up windows: asked for twice, in another year, reversed, and of another series.
+    windows = [
+        (1, 1, "01/01/2020", "2/1/2020"), (2, 1, "01/01/2020", "2/1/2020"), (3, 1, "03/01/2020", "31/12/2020"),
+        (4, 1, "01/01/2021", "31/12/2021"), (5, 1, "31/12/2020", "01/01/2020"), (6, 2, "01/01/2020", "31/12/2020"),
+    ]
+    requests = spark.createDataFrame(windows, "request_id bigint, series_id bigint, date_from string, date_to string")
+    log = str(tmp_path / "calls")
+
+    def ask(**where):
+        open(log, "w").close()
+        read = read_service(requests, BASE, new_run_store(spark, "test-service").landed, service(log), **where)
+        rows = sorted(map(tuple, read.records.collect()))
+        # Reading the records does not ask again.
+        assert read.asked == len(open(log, encoding="utf-8").read().split())
+        return read.asked, rows
+
+    second, third = dt.date(2020, 1, 2), dt.date(2020, 1, 3)
+    both = [(1, "01/01/2020", "2/1/2020", 0, second, "0.0100"), (1, "03/01/2020", "31/12/2020", 1, third, "0.0200")]
+    assert ask() == (4, both)
+    assert ask(first=third, last=dt.date(2020, 12, 31)) == (2, both[1:])
+    assert ask(series=[1], last=second) == (1, both[:1])
+
+
+def test_clearing_the_log_changes_no_current_result(spark, data_dir):
+    bronze = RateTables(spark, f"{data_dir}/sf0.01").bronze
+    store = new_run_store(spark, "test-retention")
+    loads = clear_log(spark, bronze, store, store.path("cleared"))
+    cleared = spark.read.parquet(store.path("cleared"))
+    archived = spark.read.parquet(store.archive)
+    gone = loads.where("NOT kept").count()
+    assert gone > 0 and archived.select("load_id").distinct().count() == gone
+    assert cleared.count() + archived.count() == bronze.distinct().count()
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=str)
+
+    for result in (current_loads, merge_latest_observations, last_good_silver):
+        assert rows(result(cleared)) == rows(result(bronze))
+    # A second run finds nothing to remove, and a repeated first run archives nothing twice.
+    assert clear_log(spark, cleared, store, store.path("again")).where("NOT kept").count() == 0
+    clear_log(spark, bronze, store, store.path("repeated"))
+    assert spark.read.parquet(store.archive).count() == archived.count()

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from ratelake.operators.loads import current_load_records, merge_latest_observations
 from ratelake.operators.quality import series_quality_report, silver_audit
 from ratelake.plans.layers import new_run_store
-from ratelake.sources.tables import RateTables
+from ratelake.sources.tables import BRONZE_SCHEMA, REQUESTS_SCHEMA, RateTables
 from ratelake.streaming import jobs
+from ratelake.streaming.silence import read_silences, start_silence_reports
+from ratelake.streaming.windows import read_window_report, start_rate_windows
 
 
 def rows(df):
@@ -97,3 +99,48 @@ def test_streamed_gates_follow_the_current_load_however_it_arrives(spark, data_d
     # Late older loads, and some records again.
     bronze.where(F.col("loaded_at") <= cut).union(newer.limit(200)).coalesce(1).write.parquet(log + "/part=2")
     assert run(store.path("compacted")) == rows(series_quality_report(silver_audit(current_load_records(bronze))))
+
+
+def test_silences_are_reported_once_and_follow_late_loads(spark):
+    store = new_run_store(spark, "test-silence")
+    log = store.path("log")
+
+    def arrive(part, *loads):
+        df = spark.createDataFrame([(s, i, 0, None, None, day) for s, i, day in loads], BRONZE_SCHEMA.replace("loaded_at timestamp", "day int"))
+        df = df.withColumn("loaded_at", F.timestamp_seconds(F.col("day") * 86400)).drop("day")
+        df.union(df.limit(1)).coalesce(1).write.parquet(f"{log}/part={part}")
+        start_silence_reports(jobs.bronze_stream(spark, log), store.path("spans"), store.path("reports"), store.path("cp")).awaitTermination()
+        found = read_silences(spark, store.path("spans")).selectExpr(
+            "series_id", "unix_seconds(silent_from) DIV 86400", "last_load_id", "unix_seconds(resumed_at) DIV 86400"
+        )
+        return rows(found), spark.read.parquet(store.path("reports")).count()
+
+    # Exactly 12 days are no silence; load 12 shares its time with 11.
+    assert arrive(1, (1, 11, 100), (1, 12, 100), (2, 21, 112)) == ([], 0)
+    # Series 1 is silent, though it sends nothing.
+    assert arrive(2, (2, 22, 120)) == ([(1, 100, 12, None)], 1)
+    assert arrive(3, (2, 23, 121), (1, 13, 140)) == ([(1, 100, 12, 140), (2, 121, 23, None)], 2)
+    # A late load splits the silence, and the part after it is new.
+    assert arrive(4, (1, 14, 113)) == ([(1, 100, 12, 113), (1, 113, 14, 140), (2, 121, 23, None)], 3)
+
+
+def test_due_windows_are_asked_for_once(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    t = RateTables(spark, root)
+    store = new_run_store(spark, "test-windows")
+    t.requests.repartition(3, "request_id").write.parquet(store.path("log"))
+    asked = []
+
+    def ask(due):
+        asked.extend(r.request_id for r in due.select("request_id").collect())
+        return t.responses.join(due.select("request_id"), "request_id", "left_semi")
+
+    def run(checkpoint):
+        stream = jobs.table_stream(spark, store.path("log"), REQUESTS_SCHEMA)
+        start_rate_windows(stream, ask, store, store.path(checkpoint), t.bronze).awaitTermination()
+        return rows(read_window_report(spark, store))
+
+    first = run("cp")
+    assert len(asked) == len(set(asked)) == len(first) and any(r[4] for r in first)
+    # As after a stop in which the stream lost its progress: every batch comes again.
+    assert run("lost") == first and len(asked) == len(first)
