@@ -44,7 +44,8 @@ def rates_known_at_request(requests: DataFrame, vintages: DataFrame) -> DataFram
         request_windows(requests).where("window_start <= window_end")
         .select("request_id", "series_id", "requested_at", F.explode(months).alias("month"))
         .withColumn("ano_mes", year_month_label("month")).drop("month")
-        .join(latest, ["series_id", "ano_mes"])
+        # A small table of requests has many months: its size tells nothing about their number, so neither side is broadcast.
+        .join(latest.hint("merge"), ["series_id", "ano_mes"])
     )
     versions = vintages.select("series_id", "ano_mes", "valid_from", "load_id", "taxa_acumulada_mensal")
     known = newest_at(asked, versions, ["series_id", "ano_mes"], "requested_at", ["valid_from", "load_id"])

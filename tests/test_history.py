@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from ratelake.operators.asof import newest_at
+from ratelake.operators.asof import newest_at, rates_known_at_request
 from ratelake.operators.balances import balance_statements
 from ratelake.operators.duplicates import duplicate_series
 from ratelake.operators.sketches import monthly_sketches, period_quantiles
@@ -36,6 +36,23 @@ def test_newest_fact_at_a_time_equals_a_search(spark):
     assert len(rows) == len(asked) and {r.no: r.id for r in rows} == want
 
 
+def test_the_many_months_of_few_requests_are_not_broadcast(spark):
+    start = dt.datetime(2025, 1, 1)
+    requests = spark.createDataFrame(
+        [(1, 5, "01/01/2020", "31/12/2024", start + DAY)],
+        "request_id bigint, series_id bigint, date_from string, date_to string, requested_at timestamp",
+    )
+    versions = spark.createDataFrame(
+        [(5, "2024-02", 3, 1.5, start, None)],
+        "series_id bigint, ano_mes string, load_id bigint, taxa_acumulada_mensal double, valid_from timestamp, valid_to timestamp",
+    )
+    known = rates_known_at_request(requests, versions)
+    plan = known._jdf.queryExecution().sparkPlan().toString().splitlines()
+    on_month = [line for line in plan if "Join" in line and "ano_mes" in line and "_bucket" not in line]
+    assert on_month and all("SortMergeJoin" in line for line in on_month)
+    assert [(r.ano_mes, r.known_load_id, r.revisao_pp) for r in known.collect()] == [("2024-02", 3, 0.0)]
+
+
 def test_statements_equal_a_day_by_day_account(spark):
     draw = random.Random(7)
     first, last = dt.date(2020, 2, 3), dt.date(2020, 8, 14)
