@@ -28,19 +28,34 @@ MONTHLY_STREAM_COLUMNS = [
 ]
 
 
-def bronze_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+#: Bytes of files in one micro-batch of a stream that has a long log to catch up with.
+BACKLOG_BYTES = 1 << 30
+
+
+def bronze_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Bronze log as a stream, with its schema, one or more files per micro-batch.
 
     ``path`` is the log's folder, into which loads are appended as new files.
     A log stored as one Parquet file is streamed from its parent folder,
     filtered to that file's name.
     """
-    return table_stream(spark, path, BRONZE_SCHEMA, max_files_per_trigger)
+    return table_stream(spark, path, BRONZE_SCHEMA, max_files_per_trigger, max_bytes_per_trigger)
 
 
-def table_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Any append-only table as a stream of its files."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+def table_stream(
+    spark: SparkSession, path: str, schema: str, max_files_per_trigger: int = 1, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """Any append-only table as a stream of its files.
+
+    Every micro-batch has a fixed cost and looks at what earlier ones stored.  To catch up with a log of many files, give
+    ``max_bytes_per_trigger``, which takes the place of the number of files: then the micro-batches grow with the
+    log, not in number with its files.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_bytes_per_trigger is None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if _is_file(spark, path):
         parent, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(parent)

@@ -62,6 +62,20 @@ def test_stream_over_many_files_resumes_and_matches_batch(spark, data_dir):
         assert g[3] == w[3] or abs(g[3] - w[3]) <= 1e-9 * max(1.0, abs(w[3]))
 
 
+def test_a_long_log_is_caught_up_with_in_one_batch(spark):
+    store = new_run_store(spark, "test-backlog")
+    records = spark.range(60).selectExpr(
+        "id % 3 AS series_id", "id % 6 AS load_id", "CAST(id AS int) AS record_no", "'02/01/2024' AS data", "'0.04' AS valor",
+        "timestamp_seconds(id % 6) AS loaded_at",
+    )
+    records.repartition(6, "record_no").write.parquet(store.path("log"))
+    stream = jobs.bronze_stream(spark, store.path("log"), max_bytes_per_trigger=jobs.BACKLOG_BYTES)
+    query = jobs.start_latest_values(stream, store.path("latest"), store.path("monthly"), store.path("cp"))
+    query.awaitTermination()
+    assert [p["numInputRows"] > 0 for p in query.recentProgress].count(True) == 1
+    assert rows(jobs.read_latest_values(spark, store.path("latest")).drop("record_no")) == rows(merge_latest_observations(records))
+
+
 def test_typed_stream_collapses_repeated_appends(spark, data_dir):
     bronze = RateTables(spark, f"{data_dir}/sf0.01").bronze
     store = new_run_store(spark, "test-typed")
