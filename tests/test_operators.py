@@ -234,6 +234,19 @@ def test_current_load_is_latest_append_not_latest_id(spark):
 # ----------------------------------------------------------------- Gold
 
 
+@pytest.mark.parametrize("step", [loads.distinct_records, loads.current_load_records])
+def test_copies_are_dropped_where_their_load_is(spark, step):
+    log = spark.range(40).selectExpr(
+        "id % 2 AS series_id", "id % 4 AS load_id", "CAST(id % 20 AS int) AS record_no", "'02/01/2024' AS data", "'0.04' AS valor",
+        "timestamp_seconds(id % 4) AS loaded_at",
+    )
+    found = step(log)
+    # No task gathers the records of whole files before they are dealt out.
+    first = found._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
+    assert first.count("HashAggregate") == 2
+    assert found.count() == found.select("load_id", "record_no").distinct().count() == (20 if step is loads.distinct_records else 10)
+
+
 def test_month_change_skips_absent_months(spark):
     s = spark.createDataFrame(
         [(1, dt.date(2020, 1, 6), 0.01), (1, dt.date(2020, 3, 2), 0.03)], "series_id bigint, data date, valor double"
