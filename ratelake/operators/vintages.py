@@ -22,8 +22,8 @@ def monthly_rate_vintages(bronze: DataFrame) -> DataFrame:
     last value of each day forward completes it, so the work grows with the changes, not with the square of the
     versions, and reloads that repeat known values are gone before the months are put together.
     """
-    passing = passing_loads(distinct_records(bronze))
-    good = complete_load_records(bronze.join(passing, ["series_id", "load_id"], "left_semi"))
+    records = distinct_records(bronze)
+    good = complete_load_records(records.join(passing_loads(records), ["series_id", "load_id"], "left_semi"))
     changed = with_previous_value(good).where("previous_load_id IS NULL OR valor <> previous_valor")
     versions = changed.groupBy("series_id", F.date_format("data", "yyyy-MM").alias("ano_mes"), "loaded_at", "load_id").agg(
         *(F.max(F.when(F.dayofmonth("data") == day, F.col("valor"))).alias(name) for day, name in enumerate(_DAYS, 1))
