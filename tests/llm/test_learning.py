@@ -15,7 +15,7 @@ from ratelake.llm.curriculum import curriculum_mix, in_training_order, mix_sourc
 from ratelake.llm.language_id import identify_languages, in_known_language
 from ratelake.llm.packing import cut_at_spaces, pack_documents, packing_plan
 from ratelake.llm.personal_data import without_personal_data
-from ratelake.llm.quality_ranking import rank_documents
+from ratelake.llm.quality_ranking import learn_ranking, rank_documents
 
 
 def test_targets_share_all_words_within_limits():
@@ -110,3 +110,21 @@ def test_quality_of_held_out_documents(spark, data_dir):
     assert (found.quality == found.predicted).mean() > 0.97
     same = rank_documents(documents(spark, texts()), labels.limit(0)).select("score").distinct().collect()
     assert [round(r.score, 6) for r in same] == [0.3]
+
+
+def test_quality_is_learned_from_every_labelled_document(spark):
+    # Features and labels made up for the test.
+    draw = np.random.default_rng(3)
+    x = draw.normal(size=(30_000, 14))
+    good = draw.random(30_000) < 1 / (1 + np.exp(-2 * x[:, 0] - 1))
+    rows = spark.createDataFrame([(bool(g), v) for g, v in zip(good, x.tolist())], "good boolean, x array<double>")
+    model = learn_ranking(rows)
+    z = model.features(x)
+    assert model.mean == pytest.approx(x.mean(0), abs=1e-8) and model.spread == pytest.approx(x.std(0), abs=1e-5)
+    assert model.threshold == pytest.approx(np.quantile(z @ model.weights, (~good).mean()), abs=1e-9)
+    # At the best weights no change lowers the loss over all pairs, here counted one by one.
+    s, slope = z @ model.weights, np.zeros(z.shape[1])
+    for part in np.array_split(np.flatnonzero(good), 100):
+        lost = 1 / (1 + np.exp(s[part][:, None] - s[~good]))
+        slope += lost.sum(1) @ z[part] - lost.sum(0) @ z[~good]
+    assert np.abs(slope / good.sum() / (~good).sum() - 1e-3 * model.weights).max() < 1e-3
