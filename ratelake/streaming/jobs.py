@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratelake.operators.loads import current_load_records, current_loads
+from ratelake.operators.loads import current_load_records, current_loads, dealt_out
 from ratelake.operators.quality import series_quality_report, silver_audit
 from ratelake.operators.typed import add_calendar, is_complete, type_records
 from ratelake.functions.rates import compound_rate
 from ratelake.plans.layers import series_bucket
 from ratelake.sources.tables import BRONZE_SCHEMA
 
-TYPED_COLUMNS = ["series_id", "load_id", "record_no", "data", "valor", "ano", "mes", "ano_mes", "dia_semana"]
+RECORD_COLUMNS = ["series_id", "load_id", "record_no", "data", "valor"]
+TYPED_COLUMNS = [*RECORD_COLUMNS, "ano", "mes", "ano_mes", "dia_semana"]
 LATEST_SCHEMA = "series_id bigint, data date, valor double, load_id bigint, loaded_at timestamp, record_no int"
 MONTHLY_STREAM_COLUMNS = [
     "series_id", "ano_mes", "media_diaria_mensal", "taxa_acumulada_mensal", "dias_uteis", "data_inicio", "data_fim",
@@ -92,24 +93,31 @@ def start_typed_records(
     collapsed by the reader, so the stream holds no per-record state however
     long it runs.  No gate applies and nothing is dropped for lateness.
     """
-    typed = type_records(stream).withColumn("_complete", is_complete())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["load_id", "record_no"]).persist()
-        add_calendar(batch.where("_complete")).select(*TYPED_COLUMNS).write.mode("overwrite").parquet(
-            _batch_path(sink, batch_id)
-        )
-        batch.where("NOT _complete").select(
-            "series_id", "load_id", "record_no", "data_text", "valor_text", "data_status"
-        ).write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
-        batch.unpersist()
+        add_calendar(_once(batch.where(is_complete()).select(*RECORD_COLUMNS))).select(*TYPED_COLUMNS).write.mode(
+            "overwrite"
+        ).parquet(_batch_path(sink, batch_id))
+        incomplete = batch.where(~is_complete()).dropDuplicates(["load_id", "record_no"])
+        incomplete.select("series_id", "load_id", "record_no", "data_text", "valor_text", "data_status").write.mode(
+            "overwrite"
+        ).parquet(_batch_path(quarantine, batch_id))
 
-    return _start(typed, write, checkpoint, available_now)
+    return _start(type_records(stream), write, checkpoint, available_now)
+
+
+def _once(records: DataFrame) -> DataFrame:
+    """One row per ``(load_id, record_no)``.
+
+    Records come without texts: fixed-width columns are aggregated by hash, texts would have every record sorted.  They are dealt out
+    by load first, so that no task holds the records of whole files.
+    """
+    return dealt_out(records, "load_id").dropDuplicates(["load_id", "record_no"])
 
 
 def read_typed_records(spark: SparkSession, sink: str) -> DataFrame:
     """Typed records written so far, one per ``(load_id, record_no)``."""
-    return spark.read.parquet(sink).select(*TYPED_COLUMNS).dropDuplicates(["load_id", "record_no"])
+    return add_calendar(_once(spark.read.parquet(sink).select(*RECORD_COLUMNS))).select(*TYPED_COLUMNS)
 
 
 # ----------------------------------------------------------------- latest values and monthly rates

@@ -158,3 +158,21 @@ def test_due_windows_are_asked_for_once(spark, data_dir):
     assert len(asked) == len(set(asked)) == len(first) and any(r[4] for r in first)
     # As after a stop in which the stream lost its progress: every batch comes again.
     assert run("lost") == first and len(asked) == len(first)
+
+
+def test_typed_records_count_once_without_being_sorted(spark):
+    store = new_run_store(spark, "test-typed")
+    records = spark.range(60).selectExpr(
+        "id % 3 AS series_id", "id % 6 AS load_id", "CAST(id AS int) AS record_no", "IF(id < 6, '31/02/2024', '2/1/2024') AS data",
+        "' 0.04\t' AS valor", "timestamp_seconds(id % 6) AS loaded_at",
+    )
+    records.union(records).repartition(4, "record_no").write.parquet(store.path("log"))
+    records.write.mode("append").parquet(store.path("log"))
+    stream = jobs.bronze_stream(spark, store.path("log"))
+    jobs.start_typed_records(stream, store.path("typed"), store.path("quarantine"), store.path("cp")).awaitTermination()
+    found = jobs.read_typed_records(spark, store.path("typed"))
+    assert sorted((r.record_no, str(r.data), r.valor, r.ano_mes, r.dia_semana) for r in found.collect()) == [
+        (n, "2024-01-02", 0.04, "2024-01", "Terça") for n in range(6, 60)
+    ]
+    assert {(r.record_no, r.data_status) for r in spark.read.parquet(store.path("quarantine")).collect()} == {(n, "malformed") for n in range(6)}
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
