@@ -11,7 +11,9 @@ import pytest
 from ratelake.operators.asof import newest_at, rates_known_at_request
 from ratelake.operators.balances import balance_statements
 from ratelake.operators.duplicates import duplicate_series
+from ratelake.operators.loads import merge_latest_observations
 from ratelake.operators.sketches import monthly_sketches, period_quantiles
+from ratelake.sources.tables import BRONZE_SCHEMA
 
 DAY = dt.timedelta(days=1)
 
@@ -53,6 +55,18 @@ def test_the_many_months_of_few_requests_are_not_broadcast(spark):
     assert [(r.ano_mes, r.known_load_id, r.revisao_pp) for r in known.collect()] == [("2024-02", 3, 0.0)]
 
 
+def test_latest_values_shuffle_the_log_once(spark):
+    start = dt.datetime(2025, 1, 1)
+    # (load, record, value, days until the load): a repeated date, a copy, and an older load with a greater number.
+    log = [(1, 0, "0.1", 1), (1, 1, "0.2", 1), (1, 1, "0.2", 1), (2, 0, "0.3", 0), (3, 0, "none", 2)]
+    bronze = spark.createDataFrame(
+        [(5, load, no, "02/01/2024", value, start + days * DAY) for load, no, value, days in log], BRONZE_SCHEMA
+    )
+    latest = merge_latest_observations(bronze)
+    assert latest._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [(r.valor, r.load_id) for r in latest.collect()] == [(0.2, 1)]
+
+
 def test_statements_equal_a_day_by_day_account(spark):
     draw = random.Random(7)
     first, last = dt.date(2020, 2, 3), dt.date(2020, 8, 14)
