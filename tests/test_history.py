@@ -7,10 +7,11 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratelake.operators.asof import newest_at, rates_known_at_request
 from ratelake.operators.balances import balance_statements
-from ratelake.operators.duplicates import duplicate_series
+from ratelake.operators.duplicates import duplicate_series, publications_met
 from ratelake.operators.loads import merge_latest_observations
 from ratelake.operators.sketches import monthly_sketches, period_quantiles
 from ratelake.sources.tables import BRONZE_SCHEMA
@@ -146,3 +147,15 @@ def test_series_published_twice_are_found_by_their_values(spark):
             if a < b and len(both) >= 20 and 100 * len(equal) >= 95 * len(both) and len(set(equal)) >= 3:
                 want.add((*a, *b, len(both), len(equal)))
     assert set(map(tuple, got.collect())) == want and ("a", 1, "a", 2, 40, 38) in want
+
+
+def test_series_do_not_meet_on_usual_rates(spark):
+    days = [dt.date(2020, 1, 1) + n * DAY for n in range(40)]
+    # Each series has two rates of its own for most of the time, and all have the usual ones at the end.
+    rates = {n: [10.0 + n] * 17 + [50.0 + n] * 17 + [0.5] * 3 + [0.25] * 3 for n in range(20)}
+    rates |= {20: [1.0, 2.0, *rates[0][2:]], 21: [1.0, 2.0, *rates[0][2:]]}
+    rows = [(f"s{n % 2}", n, d, v) for n, values in rates.items() for d, v in zip(days, values)]
+    values = spark.createDataFrame(rows, "source string, series_id long, data date, valor double")
+    met = publications_met(values.select(F.struct("source", "series_id").alias("pub"), "data", "valor"), 20, 95)
+    assert {frozenset((r.a.series_id, r.b.series_id)) for r in met.collect()} == {frozenset(p) for p in ((0, 20), (0, 21), (20, 21))}
+    assert {(r.series_a, r.series_b, r.equal_dates) for r in duplicate_series(values).collect()} == {(0, 20, 38), (0, 21, 38), (20, 21, 40)}
