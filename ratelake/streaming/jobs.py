@@ -32,6 +32,10 @@ MONTHLY_STREAM_COLUMNS = [
 #: Bytes of files in one micro-batch of a stream that has a long log to catch up with.
 BACKLOG_BYTES = 1 << 30
 
+#: A micro-batch writes the latest values of a month to so many files at most, each with its part of the series.
+FILES_A_MONTH = 8
+MONTH_PLACE = ["ano_mes", "series_bucket"]
+
 
 def bronze_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Bronze log as a stream, with its schema, one or more files per micro-batch.
@@ -138,7 +142,7 @@ def start_latest_values(
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         (
-            _latest_record(batch).withColumns({"ano_mes": F.date_format("data", "yyyy-MM"), "batch_id": F.lit(batch_id)})
+            _latest_record(_by_month(batch), *MONTH_PLACE).drop("series_bucket").withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("ano_mes", "batch_id")
@@ -158,10 +162,18 @@ def start_latest_values(
     return _start(typed, write, checkpoint, available_now)
 
 
-def _latest_record(df: DataFrame) -> DataFrame:
+def _by_month(records: DataFrame) -> DataFrame:
+    """Records dealt out so that a task holds whole months of a part of the series, and a month is written to few files."""
+    place = {"ano_mes": F.date_format("data", "yyyy-MM"), "series_bucket": series_bucket(FILES_A_MONTH)}
+    records = records.select("series_id", "data", "valor", "load_id", "loaded_at", "record_no").withColumns(place)
+    return dealt_out(records, *MONTH_PLACE)
+
+
+def _latest_record(df: DataFrame, *place: str) -> DataFrame:
+    """The record of the latest load for each series and date; columns of ``place`` follow from these two and are kept."""
     best = F.max(F.struct("loaded_at", "load_id", "record_no", "valor")).alias("best")
-    return df.groupBy("series_id", "data").agg(best).select(
-        "series_id", "data", "best.valor", "best.load_id", "best.loaded_at", "best.record_no"
+    return df.groupBy(*place, "series_id", "data").agg(best).select(
+        "series_id", "data", "best.valor", "best.load_id", "best.loaded_at", "best.record_no", *place
     )
 
 
@@ -176,8 +188,14 @@ def _read_latest_raw(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def read_latest_values(spark: SparkSession, sink: str) -> DataFrame:
-    """The merged latest-value table: one row per series and date."""
-    return _latest_record(_read_latest_raw(spark, sink))
+    """The merged latest-value table: one row per series and date.
+
+    A micro-batch has one row for these already, so there is nothing to merge if only one was written.
+    """
+    stored = _read_latest_raw(spark, sink)
+    if stored.select("batch_id").distinct().count() > 1:
+        return _latest_record(stored)
+    return stored.drop("ano_mes", "batch_id")
 
 
 def compact_latest_values(spark: SparkSession, sink: str, target: str) -> None:

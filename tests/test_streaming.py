@@ -76,6 +76,26 @@ def test_a_long_log_is_caught_up_with_in_one_batch(spark):
     assert rows(jobs.read_latest_values(spark, store.path("latest")).drop("record_no")) == rows(merge_latest_observations(records))
 
 
+def _after_each_batch(spark, name):
+    """The table of latest values after a micro-batch with a day of January and four of February, and after one that revises a day."""
+    sink = new_run_store(spark, name).path("latest")
+    for batch_id, days in enumerate((range(5), range(3, 4))):
+        spark.range(days.start, days.stop).selectExpr(
+            "7L AS series_id", "date_add(DATE'2024-01-31', CAST(id AS int)) AS data", f"{batch_id}.04D AS valor", f"{batch_id}L AS load_id",
+            f"timestamp_seconds({batch_id}) AS loaded_at", "CAST(id AS int) AS record_no", f"{batch_id}L AS batch_id",
+        ).withColumn("ano_mes", F.date_format("data", "yyyy-MM")).write.mode("append").partitionBy("ano_mes", "batch_id").parquet(sink)
+        yield sink
+
+
+def test_latest_values_are_merged_only_if_several_batches_wrote(spark, capsys):
+    merged = []
+    for sink in _after_each_batch(spark, "test-merged"):
+        latest = jobs.read_latest_values(spark, sink)
+        latest.explain()
+        merged.append(("Aggregate" in capsys.readouterr().out, latest.count(), latest.agg(F.max("valor")).first()[0]))
+    assert merged == [(False, 5, 0.04), (True, 5, 1.04)]
+
+
 def test_typed_stream_collapses_repeated_appends(spark, data_dir):
     bronze = RateTables(spark, f"{data_dir}/sf0.01").bronze
     store = new_run_store(spark, "test-typed")
