@@ -148,20 +148,25 @@ def start_latest_values(
             .partitionBy("ano_mes", "batch_id")
             .parquet(latest_sink)
         )
-        written = _read_latest_raw(spark, latest_sink).where(F.col("batch_id") == batch_id)
-        changed = written.select("series_id", "ano_mes").distinct()
-        months = [r["ano_mes"] for r in changed.select("ano_mes").distinct().collect()]
-        touched = (
-            _read_latest_raw(spark, latest_sink)
-            .where(F.col("ano_mes").isin(months))
-            .join(changed, ["series_id", "ano_mes"], "left_semi")
-        )
-        monthly = monthly_from_latest(_latest_record(touched))
+        monthly = monthly_from_latest(values_of_changed_months(_read_latest_raw(spark, latest_sink), batch_id))
         monthly.write.mode("overwrite").parquet(_batch_path(monthly_sink, batch_id))
 
     return _start(typed, write, checkpoint, available_now)
 
 
+def values_of_changed_months(stored: DataFrame, batch_id: int) -> DataFrame:
+    """The latest values of the months and series that a micro-batch touched.
+
+    They are merged with what other micro-batches wrote to these months, if there is any.
+    """
+    written = stored.where(F.col("batch_id") == batch_id)
+    months = [r["ano_mes"] for r in written.select("ano_mes").distinct().collect()]
+    stored = stored.where(F.col("ano_mes").isin(months))
+    if stored.where(F.col("batch_id") != batch_id).isEmpty():
+        return written
+    return _latest_record(stored.join(written.select("series_id", "ano_mes").distinct(), ["series_id", "ano_mes"], "left_semi"))
+
+
 def _by_month(records: DataFrame) -> DataFrame:
     """Records dealt out so that a task holds whole months of a part of the series, and a month is written to few files."""
     place = {"ano_mes": F.date_format("data", "yyyy-MM"), "series_bucket": series_bucket(FILES_A_MONTH)}

@@ -96,6 +96,17 @@ def test_latest_values_are_merged_only_if_several_batches_wrote(spark, capsys):
     assert merged == [(False, 5, 0.04), (True, 5, 1.04)]
 
 
+def test_changed_months_are_joined_only_with_earlier_values(spark, capsys):
+    joined = []
+    for batch_id, sink in enumerate(_after_each_batch(spark, "test-months")):
+        values = jobs.values_of_changed_months(
+            spark.read.schema(jobs.LATEST_SCHEMA + ", ano_mes string, batch_id bigint").parquet(sink), batch_id
+        )
+        values.explain()
+        joined.append(("Join" in capsys.readouterr().out, values.count(), values.agg(F.max("valor")).first()[0]))
+    assert joined == [(False, 5, 0.04), (True, 4, 1.04)]
+
+
 def test_typed_stream_collapses_repeated_appends(spark, data_dir):
     bronze = RateTables(spark, f"{data_dir}/sf0.01").bronze
     store = new_run_store(spark, "test-typed")
