@@ -342,6 +342,21 @@ def test_ingest_outcome(spark, status, body, outcome):
     assert audit.first()["outcome"] == outcome
 
 
+@pytest.mark.parametrize("text", ["{}", " {\"data\": 1, \"valor\": 1}", "\t{}", "plain"])
+def test_an_element_that_holds_json_text_is_no_object(spark, text):
+    bodies = [(200, json.dumps([text])), (200, f'["{text}"]' if text == "{}" else json.dumps([text, text]))]
+    parsed = ingest.landed_responses(responses(spark, bodies))
+    assert [r.all_objects for r in parsed.collect()] == [False, False]
+
+
+def test_records_of_accepted_bodies_need_only_the_stored_audit(spark):
+    body = '[{"data": "06/01/2025", "valor": 0.010}, {"data": "07/01/2025", "valor": "0.02"}]'
+    audit = spark.createDataFrame([(1, "accepted", body), (2, "http_error", body)], "request_id bigint, outcome string, body string")
+    times = spark.createDataFrame([(7, 1, T0), (7, 2, T0)], "series_id bigint, load_id bigint, loaded_at timestamp")
+    rows = ingest.accepted_records(audit, times).orderBy("record_no").collect()
+    assert [(r.series_id, r.load_id, r.record_no, r.data, r.valor) for r in rows] == [(7, 1, 0, "06/01/2025", "0.010"), (7, 1, 1, "07/01/2025", "0.02")]
+
+
 # ----------------------------------------------------------------- approximate profiles
 
 
