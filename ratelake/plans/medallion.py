@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelake.operators.loads import current_loads
 from ratelake.plans.bronze_job import run_ingest, read_bronze
 from ratelake.plans.gold_job import GoldResult, run_gold
 from ratelake.plans.layers import LayerStore, write_table
@@ -53,8 +52,8 @@ def run_medallion(
     """
     cols = [c.split()[0] for c in BRONZE_SCHEMA.split(", ")]
     run_ingest(spark, requests, responses, store, existing_bronze=bronze_log, loaded_at=loaded_at, rules=ingest_rules)
-    # The outside log may already hold what an earlier run of this store appended.
-    bronze = bronze_log.select(*cols).unionByName(read_bronze(spark, store).select(*cols)).distinct()
+    # The outside log may already hold what an earlier run of this store appended: copies, which the layers count once.
+    bronze = bronze_log.select(*cols).unionByName(read_bronze(spark, store).select(*cols))
 
     silver = run_silver(spark, bronze, store, silver_rules, raise_on_failure)
     passed = silver.verdict.where("passed").select("series_id")
@@ -71,10 +70,8 @@ def run_medallion(
         "series_id", F.col("passed").alias("g_ok"), F.col("failed_gate").alias("g_gate"),
         F.col("monthly_rows").alias("g_m"), F.col("annual_rows").alias("g_a"),
     )
-    cur = current_loads(bronze).select("series_id", F.col("load_id").alias("current_load_id"))
-    counts = bronze.join(cur.withColumnRenamed("current_load_id", "load_id"), ["series_id", "load_id"], "left_semi")
-    counts = counts.groupBy("series_id").agg(F.count_distinct("record_no").alias("bronze_rows"))
-    j = cur.join(counts, "series_id", "left").join(sv, "series_id", "left").join(gv, "series_id", "left")
+    loads = silver.loads.select("series_id", F.col("load_id").alias("current_load_id"), F.col("records").alias("bronze_rows"))
+    j = loads.join(sv, "series_id", "left").join(gv, "series_id", "left")
     s_ok = F.coalesce(F.col("s_ok"), F.lit(True))
     g_ok = F.coalesce(F.col("g_ok"), F.lit(True))
     report = j.select(

@@ -297,6 +297,26 @@ def test_failed_gate_raises_when_asked(spark):
     assert err.value.failures[0][1] == "value_range"
 
 
+def test_silver_run_counts_the_records_of_current_loads_once(spark):
+    log = bronze(spark, good_load(1, 1, "0.02") + good_load(1, 2, "0.03"))
+    found = run_silver(spark, log.union(log), new_run_store(spark, "test-loads")).loads.collect()
+    assert [(r.series_id, r.load_id, r.records) for r in found] == [(1, 2, len(good_load(1, 2, "0.03")))]
+
+
+def test_records_stored_typed_are_not_typed_again(spark):
+    raw = bronze(spark, [(1, 1, "02/01/2020", " 0.02 "), (1, 1, "31/02/2020", "0.02"), (1, 1, "03/01/2020", "x")])
+    stored = typed.type_records(raw)
+    assert typed.type_records(stored) is stored
+    assert typed.silver_clean(stored).collect() == typed.silver_clean(raw).collect()
+    assert typed.unparseable_values(stored).collect() == typed.unparseable_values(raw).collect()
+
+
+def test_merging_counts_restart_copies_once(spark):
+    log = bronze(spark, [(1, 1, "02/01/2020", "0.02"), (1, 1, "02/01/2020", "0.03"), (1, 2, "03/01/2020", "0.01")])
+    merged = loads.merge_latest_observations(log.union(log)).orderBy("data").collect()
+    assert [(r.data.day, r.valor, r.load_id) for r in merged] == [(2, 0.03, 1), (3, 0.01, 2)]
+
+
 # ----------------------------------------------------------------- payloads
 
 RESPONSES = "request_id bigint, fetched_at timestamp, http_status int, content_type string, body string"
