rate_known_at_request: load history is compared without a self-join

Symptom: the log was shuffled twice by load, and the good records were then shuffled twice more to meet their previous values.
Evidence: on 7.2 million records, 595 MB written to shuffles and 666 MB read, 6083 task seconds a GB, largest task 840 MB.
Fix: passing loads are stored, so Spark knows their size and picks the join by it; the last load of each time bucket is added to the next one instead of being joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1807 -> 1559 s, shuffle 8.12 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 672 -> 454 MB; at 6 GB of input CPU 8196 -> 6774 s, shuffle 49.67 -> 29.16 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.11 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 2988 -> 1947 MB; with hot keys, at 1 GB of input CPU 1710 -> 1367 s, shuffle 7.52 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.62 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 639 -> 454 MB.

@@ -224,26 +224,32 @@ def with_previous_value(recs: DataFrame, bucket_seconds: int = 3600) -> DataFram
     Adds ``previous_load_id`` and ``previous_valor``, null where no earlier load (by ``loaded_at``, then
     ``load_id``) holds the date.  A hot series is reloaded so often that the loads of one date would crowd a
     single window, so they are split into buckets of append time: loads are ordered within their bucket, and the
-    first load of a bucket takes its predecessor from the last load of the previous non-empty bucket, which a
-    partial aggregate gives as one row per bucket.
+    last load of each bucket is added to the next non-empty one, in front of its loads.  Nothing is joined, so
+    records that are dealt out by series and date already stay where they are.
     """
     keys = ["series_id", "data"]
     recs = recs.withColumn("_b", _time_bucket("loaded_at", bucket_seconds))
-    in_bucket = Window.partitionBy(*keys, "_b").orderBy("loaded_at", "load_id")
-    prev = recs.withColumns(
-        {"_prev_id": F.lag("load_id").over(in_bucket), "_prev_valor": F.lag("valor").over(in_bucket)}
-    )
-    last = recs.groupBy(*keys, "_b").agg(F.max(F.struct("loaded_at", "load_id", "valor")).alias("_last"))
-    buckets = Window.partitionBy(*keys).orderBy("_b")
-    before = last.select(*keys, "_b", F.lag("_last").over(buckets).alias("_before"))
-    prev = prev.join(before, [*keys, "_b"], "left")
+    last = recs.groupBy(*keys, "_b").agg(F.max(F.struct("loaded_at", "load_id", "valor")).alias("_before"))
+    following = F.lead("_b").over(Window.partitionBy(*keys).orderBy("_b"))
+    carried = last.withColumn("_b", following).where("_b IS NOT NULL AND series_id IS NOT NULL")
+    rows = recs.unionByName(carried, allowMissingColumns=True)
+    in_bucket = Window.partitionBy(*keys, "_b").orderBy(F.col("_before").isNull(), "loaded_at", "load_id")
+    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev = rows.withColumns(
+        {
+            "_carried": F.col("_before").isNotNull(),
+            "_prev_id": F.lag("load_id").over(in_bucket),
+            "_prev_valor": F.lag("valor").over(in_bucket),
+            "_before": F.first("_before").over(so_far),
+        }
+    ).where("NOT _carried")
     first_in_bucket = F.col("_prev_id").isNull()
     return prev.withColumns(
         {
             "previous_load_id": F.when(first_in_bucket, F.col("_before.load_id")).otherwise(F.col("_prev_id")),
             "previous_valor": F.when(first_in_bucket, F.col("_before.valor")).otherwise(F.col("_prev_valor")),
         }
-    ).drop("_b", "_prev_id", "_prev_valor", "_before")
+    ).drop("_b", "_carried", "_prev_id", "_prev_valor", "_before")
 
 
 def revised_observations(bronze: DataFrame, bucket_seconds: int = 3600) -> DataFrame:

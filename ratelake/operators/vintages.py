@@ -11,7 +11,7 @@ from ratelake.operators.loads import complete_load_records, distinct_records, pa
 _DAYS = [f"day_{day}" for day in range(1, 32)]
 
 
-def monthly_rate_vintages(bronze: DataFrame) -> DataFrame:
+def monthly_rate_vintages(bronze: DataFrame, passing: DataFrame | None = None) -> DataFrame:
     """One row per series, month and load that added a date to the month or changed one of its values.
 
     Loads that pass every Silver gate on their own are merged in the order of ``loaded_at``, then ``load_id``.
@@ -20,10 +20,12 @@ def monthly_rate_vintages(bronze: DataFrame) -> DataFrame:
 
     A version is one row with a column for each day of the month, null where its load changed nothing.  Carrying the
     last value of each day forward completes it, so the work grows with the changes, not with the square of the
-    versions, and reloads that repeat known values are gone before the months are put together.
+    versions, and reloads that repeat known values are gone before the months are put together.  ``passing`` holds the
+    loads that pass, if they are known already.
     """
-    records = distinct_records(bronze)
-    good = complete_load_records(records.join(passing_loads(records), ["series_id", "load_id"], "left_semi"))
+    passing = passing_loads(distinct_records(bronze)) if passing is None else passing
+    # Complete records count restart copies once, so the log is read as it is.
+    good = complete_load_records(bronze.join(passing, ["series_id", "load_id"], "left_semi"))
     changed = with_previous_value(good).where("previous_load_id IS NULL OR valor <> previous_valor")
     versions = changed.groupBy("series_id", F.date_format("data", "yyyy-MM").alias("ano_mes"), "loaded_at", "load_id").agg(
         *(F.max(F.when(F.dayofmonth("data") == day, F.col("valor"))).alias(name) for day, name in enumerate(_DAYS, 1))

@@ -346,9 +346,14 @@ def monthly_rate_vintages(spark, root):
 def rate_known_at_request(spark, root):
     """The monthly rates known when each request was sent, and their revision since."""
     t = _t(spark, root)
+    store = new_run_store(spark, "vintages")
+    staging = Staging(spark, store)
+    # Stored, as Spark then knows their size: few loads are sent to the log, instead of shuffling it to meet them.
+    passing = staging.write(loads.passing_loads(loads.distinct_records(t.bronze)), "passing")
     # Stored, as the versions are read both to find those in force and the latest ones.
-    path = new_run_store(spark, "vintages").path("gold/vintages")
-    write_table(vintages.monthly_rate_vintages(t.bronze), path)
+    path = store.path("gold/vintages")
+    write_table(vintages.monthly_rate_vintages(t.bronze, passing), path)
+    staging.clear()
     return asof.rates_known_at_request(t.requests, spark.read.parquet(path))
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from ratelake.operators.asof import newest_at, rates_known_at_request
 from ratelake.operators.balances import balance_statements
 from ratelake.operators.duplicates import duplicate_series, publications_met
-from ratelake.operators.loads import merge_latest_observations
+from ratelake.operators.loads import complete_load_records, distinct_records, merge_latest_observations, passing_loads, with_previous_value
 from ratelake.operators.sketches import monthly_sketches, period_quantiles
+from ratelake.operators.vintages import monthly_rate_vintages
 from ratelake.sources.tables import BRONZE_SCHEMA
 
 DAY = dt.timedelta(days=1)
@@ -68,6 +69,40 @@ def test_latest_values_shuffle_the_log_once(spark):
     assert [(r.valor, r.load_id) for r in latest.collect()] == [(0.2, 1)]
 
 
+def test_previous_values_equal_a_search_and_leave_records_in_place(spark):
+    draw = random.Random(11)
+    start = dt.datetime(2025, 1, 1)
+    # Series 1 is reloaded most; several loads share a moment, and every fifth comes hours after the one before.
+    loads = [(draw.choice([1, 1, 1, 2]), no, start + dt.timedelta(minutes=20 * (no // 2) + 300 * (no // 5))) for no in range(60)]
+    log = [(series, load, day, f"{day:02}/01/2024", str(draw.randrange(3)), at) for series, load, at in loads for day in (1, 2, 3) if draw.random() < 0.7]
+    # Records without a series have no load before them in another hour; a load without a number is passed over.
+    log += [(None, 70, 0, "01/01/2024", "1", start), (None, 71, 0, "01/01/2024", "2", start + DAY)]
+    log += [(3, 80, 0, "01/01/2024", "1", start), (3, None, 0, "01/01/2024", "2", start + DAY), (3, 81, 0, "01/01/2024", "3", start + DAY)]
+    found = with_previous_value(complete_load_records(spark.createDataFrame(log + log[:9], BRONZE_SCHEMA)))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    got = {(r.series_id, r.load_id, r.data.day): (r.previous_load_id, r.previous_valor) for r in found.collect()}
+    want = {(None, 70, 1): (None, None), (None, 71, 1): (None, None), (3, 80, 1): (None, None), (3, None, 1): (80, 1.0), (3, 81, 1): (80, 1.0)}
+    for series, load, day, _, _, at in log[:-5]:
+        before = [(t, no, float(value)) for s, no, d, _, value, t in log[:-5] if s == series and d == day and (t, no) < (at, load)]
+        want[series, load, day] = max(before, default=(None, None, None))[1:]
+    assert got == want
+    assert "Join" not in plan and all("_b" not in line for line in plan.splitlines() if "Exchange" in line)
+
+
+def test_known_passing_loads_are_not_searched_again(spark):
+    at = dt.datetime(2025, 1, 1)
+    days = [f"{day:02}/01/2024" for day in range(1, 13)]
+    # Load 2 fails a gate, load 3 changes one value, and load 1 was appended twice.
+    values = {1: ["0.1"] * 12, 2: ["9"] * 12, 3: ["0.1"] * 11 + ["0.2"]}
+    log = [(5, load, no, day, value, at + load * DAY) for load, of in values.items() for no, (day, value) in enumerate(zip(days, of))]
+    bronze = spark.createDataFrame(log + log[:12], BRONZE_SCHEMA)
+    passing = spark.createDataFrame(passing_loads(distinct_records(bronze)).collect(), "series_id bigint, load_id bigint")
+    known = monthly_rate_vintages(bronze, passing)
+    assert "RLIKE" in (plan := known._jdf.queryExecution().optimizedPlan().toString()) and "missing_dates" not in plan
+    rows = sorted(known.collect())
+    assert rows == sorted(monthly_rate_vintages(bronze).collect()) and [(r.load_id, r.dias_uteis) for r in rows] == [(1, 12), (3, 12)]
+
+
 def test_statements_equal_a_day_by_day_account(spark):
     draw = random.Random(7)
     first, last = dt.date(2020, 2, 3), dt.date(2020, 8, 14)
