@@ -50,28 +50,28 @@ def update_gold(spark: SparkSession, bronze: DataFrame, store: LayerStore, rules
     """
     staging = Staging(spark, store)
     new = staging.write(merge_latest_observations(bronze), "new")
-    series = new.select("series_id").distinct()
+    series = staging.write(new.select("series_id").distinct(), "series")
     history = read_layer(spark, store.history, HISTORY_SCHEMA).join(series, "series_id", "left_semi")
     merged = staging.write(_merge(history, new).withColumn("ano_mes", year_month_label("data")), "merged")
-    overwrite_series(merged.drop("changed", "ano_mes"), store.history, ["data"], series, staging)
+    overwrite_series(merged.drop("changed", "ano_mes"), store.history, ["data"], series, staging, staged=True)
 
     touched = staging.write(merged.where("changed").groupBy("series_id", "ano_mes").agg(F.count("*").alias("changed_dates")), "touched")
-    series = touched.select("series_id").distinct()
+    series = staging.write(touched.select("series_id").distinct(), "touched_series")
     years = touched.select("series_id", F.substring("ano_mes", 1, 4).cast("int").alias("ano")).distinct()
 
-    def current(path: str, schema: str, columns: list[str], again: DataFrame, keys: list[str]) -> DataFrame:
-        """The stored periods of the touched series, with those computed ``again`` in place."""
+    def current(path: str, schema: str, columns: list[str], again: DataFrame, periods: DataFrame, keys: list[str]) -> DataFrame:
+        """The stored periods of the touched series, with those computed ``again``, the touched ``periods``, in place."""
         stored = read_layer(spark, path, schema).select(*columns).join(series, "series_id", "left_semi")
-        return stored.join(again, keys, "left_anti").unionByName(again)
+        return stored.join(periods, keys, "left_anti").unionByName(again)
 
     rates = monthly_rates(merged.join(touched, ["series_id", "ano_mes"], "left_semi"))
     columns = [c for c in MONTHLY_COLUMNS if c in rates.columns]
-    months = month_over_month(current(store.all_months, MONTHLY_SCHEMA, columns, rates, ["series_id", "ano_mes"]))
+    months = month_over_month(current(store.all_months, MONTHLY_SCHEMA, columns, rates, touched, ["series_id", "ano_mes"]))
     in_order = Window.partitionBy("series_id").orderBy("ano_mes")
     months = months.join(touched, ["series_id", "ano_mes"], "left").withColumn("after", F.lag("changed_dates").over(in_order))
     months = staging.write(months, "months")
     annual = annual_rollup(merged.join(years, ["series_id", "ano"], "left_semi"))
-    annual = staging.write(current(store.all_years, ANNUAL_SCHEMA, ANNUAL_COLUMNS, annual, ["series_id", "ano"]), "years")
+    annual = staging.write(current(store.all_years, ANNUAL_SCHEMA, ANNUAL_COLUMNS, annual, years, ["series_id", "ano"]), "years")
 
     monthly = with_year(months.select(*MONTHLY_COLUMNS))
     verdict = staging.write(gold_verdict(gold_audit(monthly, annual, rules), rules), "verdict")
@@ -80,7 +80,7 @@ def update_gold(spark: SparkSession, bronze: DataFrame, store: LayerStore, rules
         (monthly, store.all_months, store.gold_monthly, ["ano_mes"]),
         (annual, store.all_years, store.gold_annual, []),
     ):
-        overwrite_series(rows, everything, order, series, staging)
+        overwrite_series(rows, everything, order, series, staging, staged=True)
         overwrite_series(rows.join(passing, "series_id", "left_semi"), published, order, passing, staging)
 
     report = months.where("changed_dates IS NOT NULL OR after IS NOT NULL").join(verdict.select("series_id", "passed"), "series_id")

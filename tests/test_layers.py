@@ -96,6 +96,31 @@ def test_gold_changes_only_where_a_load_does(spark):
     assert [r.ano_mes for r in read_gold(spark, store)[0].where("series_id = 2").orderBy("ano_mes").collect()] == ["2022-01", "2022-03"]
 
 
+def test_an_update_computes_touched_periods_once(spark, monkeypatch):
+    store = new_run_store(spark, "test-once")
+    january = dt.date(2022, 1, 1)
+    # One load names no series: it reaches neither the report nor the published tables.
+    update_gold(spark, log(spark, (1, 10, 1, january, 31 + 28, 0.01), (None, 30, 1, january, 31, 0.01)), store)
+    plans, write = [], Staging.write
+
+    def watched(self, df, name):
+        plans.append((name, df._jdf.queryExecution().optimizedPlan().toString()))
+        return write(self, df, name)
+
+    monkeypatch.setattr(Staging, "write", watched)
+    news = log(spark, (1, 11, 2, dt.date(2022, 2, 1), 28, [0.01] * 27 + [0.03]), (None, 31, 2, january, 31, 0.02))
+    report = [(r.series_id, r.ano_mes, r.changed_dates) for r in update_gold(spark, news, store).collect()]
+    assert report == [(1, "2022-02", 1)]
+    assert sorted((r.series_id, r.ano_mes, r.dias_uteis) for r in read_gold(spark, store)[0].collect()) == [(1, "2022-01", 31), (1, "2022-02", 28)]
+    assert [(r.series_id, r.dias_uteis) for r in read_gold(spark, store)[1].collect()] == [(1, 59)]
+
+    # The merged values are the only table with a column "changed".
+    reads = {name: sum("Relation" in line and "changed#" in line for line in plan.splitlines()) for name, plan in plans}
+    assert reads["months"] == 1 and reads["years"] == 1
+    # Only the published tables need a copy of their rows, as their series are chosen by the gates.
+    assert [name for name, _ in plans].count("rows") == 2
+
+
 def test_two_feeds_make_one_history(spark):
     start = dt.date(2022, 1, 3)
     bronze = log(spark, (1, 10, 2, start, 3, [0.01, 0.02, 0.03]))
